@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 BLANK_LINE_PATTERN = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
 
 #: JSON allows only these four characters around a value.
-_OBJECT_TEXT_PATTERN = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+_JSON_SPACE = " \t\n\r"
 
 #: Status values of a decoded line.
 BLANK = "blank"
 VALID = "valid"
+#: Status of a control row (NULL line) that marks the end of a run's input.
+END_OF_INPUT = "end_of_input"
 REASONS = ["not_json", "not_object", "bad_timestamp", "missing_type", "bad_amount"]
 
 #: Microseconds in a second, for epoch conversions.
@@ -49,6 +51,13 @@ def _field_kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
+def _object_text(line: Column) -> Column:
+    """True when the text between JSON white space starts with ``{`` and ends
+    with ``}``, so the parsed value is an object with nothing after it."""
+    body = F.trim(line, F.lit(_JSON_SPACE))
+    return body.startswith("{") & body.endswith("}")
+
+
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
@@ -56,7 +65,8 @@ def _is_number(kind: Column) -> Column:
 def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Append ``line_status`` and the decoded event fields to ``lines``.
 
-    ``line_status`` is ``blank``, ``valid`` or the reason a line is unusable.
+    ``line_status`` is ``blank``, ``valid`` or the reason a line is unusable
+    (``end_of_input`` for a control row whose line is NULL).
     The event fields are filled for valid lines (and NULL otherwise):
 
     * ``event_id`` - the integer value, NULL if absent or not an integer;
@@ -70,7 +80,7 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     v = F.col("_v")
     kinds = parsed.select(
         "*",
-        (v.isNotNull() & line.rlike(_OBJECT_TEXT_PATTERN)).alias("_obj"),
+        (v.isNotNull() & _object_text(line)).alias("_obj"),
         _field_kind(v, "timestamp").alias("_ts_kind"),
         _field_kind(v, "type").alias("_type_kind"),
         _field_kind(v, "amount").alias("_amount_kind"),
@@ -79,7 +89,8 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     type_value = F.try_variant_get(v, "$.type", "string")
     is_purchase = (F.col("_type_kind") == "STRING") & (type_value == F.lit("purchase"))
     amount_ok = _is_number(F.col("_amount_kind"))
-    status = (F.when(is_blank(line), F.lit(BLANK))
+    status = (F.when(line.isNull(), F.lit(END_OF_INPUT))
+              .when(is_blank(line), F.lit(BLANK))
               .when(v.isNull(), F.lit("not_json"))
               .when(~F.col("_obj"), F.lit("not_object"))
               .when(~_is_number(F.col("_ts_kind")) | F.col("_ts_kind").isNull(), F.lit("bad_timestamp"))

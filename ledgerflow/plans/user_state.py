@@ -1,19 +1,11 @@
 """Per-user running totals kept as a table that landed files update in place.
 
-The table lives in a folder of numbered versions.  Applying a batch of rows
-(one landed file, or one streaming micro-batch) aggregates the batch per
-user, merges it into the current version with a full outer join on
-``user_id`` and writes the next version.  A small append-only log records,
-for every version, which landed files (or which micro-batch) it applied;
-the log entry is written last, so it is the commit point:
-
-* a version folder without a log entry is an interrupted attempt and is
-  overwritten by the retry;
-* a file or micro-batch that already has a log entry is skipped, so a
-  restart never applies it twice.
-
-Per-user totals are sums, counts and a maximum, all mergeable, so applying
-files one at a time in any order gives the totals of all files at once.
+Applying landed files aggregates their rows per user and merges the result
+into the current version of a :class:`~ledgerflow.sources.versioned.VersionedTable`
+with a full outer join on ``user_id``.  The table's log records which files
+each version applied, so a file that was already applied is skipped after a
+restart.  Per-user totals are counts, sums and a maximum, all mergeable, so
+applying files one at a time in any order gives the totals of all files.
 """
 
 from __future__ import annotations
@@ -23,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import transactions as txo
+from ledgerflow.sources.versioned import VersionedTable
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -33,74 +26,23 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("last_event_timestamp", T.TimestampNTZType()),
 ])
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
 
-class UserTotalsTable:
-    """A versioned per-user totals table under ``root``."""
+class UserTotalsTable(VersionedTable):
+    """Versioned per-user totals; updates are per-user deltas that add up."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_log"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:09d}"
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as err:  # no log yet: nothing committed
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def current_version(self) -> int:
-        value = self.log().agg(F.max("version")).head()[0]
-        return int(value) if value is not None else 0
-
-    def read(self) -> DataFrame:
-        """The committed totals (empty before the first commit)."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._version_path(version))
-
-    def applied_files(self) -> DataFrame:
-        return self.log().where(F.col("source_file").isNotNull()).select("source_file").distinct()
-
-    def has_batch(self, batch_id: int) -> bool:
-        return self.log().where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
-
-    def _commit(self, rows: DataFrame, log_rows: DataFrame) -> int:
-        version = self.current_version() + 1
-        merged = txo.merge_user_totals(self.read(), txo.user_totals(rows))
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        (log_rows.select(F.lit(version).cast("bigint").alias("version"), "source_file", "batch_id")
-         .write.mode("append").parquet(self.log_path))
-        return version
+        super().__init__(spark, root, TOTALS_SCHEMA, txo.merge_user_totals)
 
     def apply_files(self, tx: DataFrame, files: list[str]) -> bool:
-        """Apply the rows of landed ``files`` that are not applied yet.
-
-        Returns False when every file was already applied.
-        """
-        wanted = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        pending = wanted.join(self.applied_files(), "source_file", "left_anti")
-        if pending.limit(1).count() == 0:
+        """Apply the rows of landed ``files`` not applied yet; False when none is new."""
+        done = {r[0] for r in self.applied_files().collect()}
+        pending = [f for f in files if f not in done]
+        if not pending:
             return False
-        rows = tx.join(pending, "source_file", "left_semi")
-        self._commit(rows, pending.select("source_file", F.lit(None).cast("bigint").alias("batch_id")))
+        rows = tx.where(F.col("source_file").isin(pending))
+        self.commit(txo.user_totals(rows), files=pending)
         return True
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> bool:
-        """Apply one streaming micro-batch once; a replayed ``batch_id`` is skipped."""
-        if self.has_batch(batch_id):
-            return False
-        log_rows = self.spark.createDataFrame([(None, batch_id)], "source_file string, batch_id bigint")
-        self._commit(rows, log_rows)
-        return True
+        """Apply one micro-batch of transaction rows once."""
+        return self.upsert_batch(txo.user_totals(rows), batch_id)

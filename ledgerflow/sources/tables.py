@@ -28,7 +28,22 @@ def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "event_lines")
+    """Received lines, spread over the cluster for the JSON decode.
+
+    Decoding is the CPU-heavy step of every stream metric.  A large landing
+    folder already splits into many more scan tasks than there are cores;
+    a small one (a single file of a few row groups) is spread round-robin
+    first so that all cores decode.
+    """
+    return with_min_parallelism(read_table(spark, base_dir, "event_lines"))
+
+
+def with_min_parallelism(df: DataFrame) -> DataFrame:
+    """``df`` unchanged when its scan already has a task per core, else spread evenly."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_load_runs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,0 +1,220 @@
+"""Per-connection window state for the stream metrics job.
+
+Each load run is one producer connection, and within a run lines arrive in
+order.  Windows therefore close on the run's own arrival clock: a window is
+final as soon as a later line of the same run arrives.  A global event-time
+watermark cannot express this, because runs land days apart and out of
+order, and a watermark taken over all runs would drop whole runs as late.
+
+The state of a run is its one open window: start, latencies, event count and
+purchase total.  It is kept by ``applyInPandasWithState`` in the checkpointed
+state store, so it survives a restart, and every closed window is emitted
+exactly once.  Two window rules share the machinery:
+
+* ``aligned`` - tumbling windows ``[start, start + length)`` aligned to the
+  epoch, as ``window()`` would assign them;
+* ``event_closed`` - the consumer's own rule: a window opens at the run's
+  start, closes on (and includes) the first event at least ``length`` after
+  it opened, and the next window opens at that event's arrival.
+
+Input rows are the valid events of a micro-batch; a row whose ``is_end`` is
+true marks the end of a run's input.  For the aligned rule it closes the open
+window, for the event-closed rule the open window is discarded, as the
+consumer discards it.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+# The state functions run in Python workers.  Shipping this module by value
+# lets executors run them with only numpy, pandas and pyspark installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MICROS = 1_000_000
+PERCENTILES = (0.5, 0.95, 0.99)
+
+INPUT_COLUMNS = ["run_id", "arrival_us", "line_no", "latency_ms", "purchase_amount", "is_end", "started_us"]
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("event_count", T.LongType()),
+    T.StructField("throughput", T.DoubleType()),
+    T.StructField("p50_ms", T.DoubleType()),
+    T.StructField("p95_ms", T.DoubleType()),
+    T.StructField("p99_ms", T.DoubleType()),
+    T.StructField("total_purchase_volume", T.DoubleType()),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("start_us", T.LongType()),
+    T.StructField("latencies", T.ArrayType(T.DoubleType())),
+    T.StructField("purchase", T.DoubleType()),
+    T.StructField("has_purchase", T.BooleanType()),
+    T.StructField("last_arrival_us", T.LongType()),
+    T.StructField("ended", T.BooleanType()),
+])
+
+
+def interpolated(sorted_values: np.ndarray, p: float) -> float | None:
+    """Percentile at position ``(n - 1) p`` of ascending values, linearly interpolated."""
+    n = len(sorted_values)
+    if n == 0:
+        return None
+    h = (n - 1) * p
+    lo = math.floor(h)
+    hi = min(lo + 1, n - 1)
+    frac = h - lo
+    x_lo = float(sorted_values[lo])
+    if frac == 0:
+        return x_lo
+    return x_lo + frac * (float(sorted_values[hi]) - x_lo)
+
+
+class _Window:
+    """An open window being filled."""
+
+    def __init__(self, start_us: int, latencies=(), purchase: float = 0.0, has_purchase: bool = False):
+        self.start_us = int(start_us)
+        self.parts = [np.asarray(latencies, dtype="float64")]
+        self.purchase = float(purchase)
+        self.has_purchase = bool(has_purchase)
+
+    def add(self, latencies: np.ndarray, purchases: np.ndarray) -> None:
+        self.parts.append(latencies)
+        bought = purchases[~np.isnan(purchases)]
+        if len(bought):
+            self.purchase += float(np.sum(bought))
+            self.has_purchase = True
+
+    def latencies(self) -> np.ndarray:
+        return np.concatenate(self.parts) if len(self.parts) > 1 else self.parts[0]
+
+    def row(self, run_id: int, end_us: int, length_s: float) -> dict:
+        lat = np.sort(self.latencies())
+        out = {"run_id": run_id,
+               "window_start": pd.Timestamp(self.start_us, unit="us", tz="UTC"),
+               "window_end": pd.Timestamp(end_us, unit="us", tz="UTC"),
+               "event_count": len(lat),
+               "throughput": len(lat) / length_s,
+               "total_purchase_volume": self.purchase if self.has_purchase else None}
+        for p, name in zip(PERCENTILES, ("p50_ms", "p95_ms", "p99_ms")):
+            out[name] = interpolated(lat, p)
+        return out
+
+
+def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [pdf for pdf in pdfs if len(pdf)]
+    if not frames:
+        return pd.DataFrame(columns=INPUT_COLUMNS)
+    rows = pd.concat(frames, ignore_index=True)
+    return rows.sort_values(["is_end", "arrival_us", "line_no"], kind="stable", na_position="last")
+
+
+def _load(state: GroupState) -> tuple[_Window | None, int | None, bool]:
+    if not state.exists:
+        return None, None, False
+    start_us, latencies, purchase, has_purchase, last_arrival, ended = state.get
+    window = None if start_us is None else _Window(start_us, latencies or [], purchase or 0.0, has_purchase)
+    return window, last_arrival, bool(ended)
+
+
+def _save(state: GroupState, window: _Window | None, last_arrival: int | None, ended: bool) -> None:
+    if window is None:
+        state.update((None, None, None, False, last_arrival, ended))
+    else:
+        state.update((window.start_us, window.latencies().tolist(), window.purchase,
+                      window.has_purchase, last_arrival, ended))
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+
+def aligned_windows(length_s: float):
+    """State function for epoch-aligned tumbling windows on a run's arrival clock."""
+    length_us = int(round(length_s * MICROS))
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        run_id = key[0]
+        rows = _batch_rows(pdfs)
+        window, last_arrival, ended = _load(state)
+        events = rows[~rows["is_end"].astype(bool)]
+        done = bool(rows["is_end"].astype(bool).any()) or ended
+        out: list[dict] = []
+        if len(events):
+            arrival = events["arrival_us"].to_numpy(dtype="int64")
+            if window is not None:
+                keep = arrival >= window.start_us
+                events, arrival = events[keep], arrival[keep]
+            starts = arrival - np.mod(arrival, length_us)
+            lat = events["latency_ms"].to_numpy(dtype="float64")
+            buy = events["purchase_amount"].to_numpy(dtype="float64", na_value=np.nan)
+            cut = np.flatnonzero(np.diff(starts)) + 1
+            for seg in np.split(np.arange(len(starts)), cut):
+                if not len(seg):
+                    continue
+                seg_start = int(starts[seg[0]])
+                if window is not None and window.start_us != seg_start:
+                    out.append(window.row(run_id, window.start_us + length_us, length_s))
+                    window = None
+                if window is None:
+                    window = _Window(seg_start)
+                window.add(lat[seg], buy[seg])
+            last_arrival = int(arrival[-1]) if len(arrival) else last_arrival
+        if done and window is not None:
+            out.append(window.row(run_id, window.start_us + length_us, length_s))
+            window = None
+        _save(state, window, last_arrival, done)
+        if out:
+            yield _frame(out)
+
+    return step
+
+
+def event_closed_windows(length_s: float):
+    """State function for the consumer's drifting windows, closed by an event."""
+    length_us = int(round(length_s * MICROS))
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        run_id = key[0]
+        rows = _batch_rows(pdfs)
+        window, last_arrival, ended = _load(state)
+        events = rows[~rows["is_end"].astype(bool)]
+        out: list[dict] = []
+        if len(events) and not ended:
+            if window is None:
+                opened = events["started_us"].dropna()
+                start = int(opened.iloc[0]) if len(opened) else int(events["arrival_us"].iloc[0])
+                window = _Window(start)
+            arrival = events["arrival_us"].to_numpy(dtype="int64")
+            lat = events["latency_ms"].to_numpy(dtype="float64")
+            buy = events["purchase_amount"].to_numpy(dtype="float64", na_value=np.nan)
+            i, n = 0, len(arrival)
+            while i < n:
+                j = i + int(np.searchsorted(arrival[i:], window.start_us + length_us, side="left"))
+                if j >= n:
+                    window.add(lat[i:], buy[i:])
+                    break
+                window.add(lat[i:j + 1], buy[i:j + 1])
+                out.append(window.row(run_id, int(arrival[j]), length_s))
+                window = _Window(int(arrival[j]))
+                i = j + 1
+            last_arrival = int(arrival[-1])
+        if bool(rows["is_end"].astype(bool).any()):
+            window, ended = None, True
+        _save(state, window, last_arrival, ended)
+        if out:
+            yield _frame(out)
+
+    return step
