@@ -61,8 +61,9 @@ SELECT run_id, count(*) AS total_lines,
        count(*) FILTER (WHERE line_status = 'blank') AS blank_lines,
        count(*) FILTER (WHERE line_status NOT IN ('blank', 'valid')) AS bad_lines,
        count(*) FILTER (WHERE line_status = 'valid') AS valid_events,
-       count(*) FILTER (WHERE line_status = 'valid' AND line ->> '$.type' = 'purchase'
-                        AND json_type(line, '$.type') = 'VARCHAR') AS purchases
+       count(*) FILTER (WHERE CASE WHEN line_status = 'valid'
+                                   THEN json_type(line, '$.type') = 'VARCHAR' AND line ->> '$.type' = 'purchase'
+                                   ELSE false END) AS purchases
 FROM decoded GROUP BY run_id
 """
 
@@ -217,10 +218,12 @@ SELECT txn_id, user_id, transaction_amount,
 FROM transactions
 """
 
-CUMULATIVE_TOTALS_CTE = """
-WITH per_ts AS (
+def _cumulative_totals_cte(source: str) -> str:
+    return f"""
+WITH tx AS ({source}),
+per_ts AS (
   SELECT user_id, event_timestamp, count(transaction_amount) AS c, sum(transaction_amount) AS s
-  FROM transactions GROUP BY user_id, event_timestamp),
+  FROM tx GROUP BY user_id, event_timestamp),
 cum AS (
   SELECT user_id, event_timestamp,
          sum(c) OVER w AS cum_count, sum(s) OVER w AS cum_sum
@@ -228,21 +231,31 @@ cum AS (
 avgs AS (SELECT user_id, event_timestamp, CASE WHEN cum_count > 0 THEN cum_sum / cum_count END AS rolling_avg_amount FROM cum)
 """
 
+
+CUMULATIVE_TOTALS_CTE = _cumulative_totals_cte("SELECT * FROM transactions")
+DEDUPLICATED_TOTALS_CTE = _cumulative_totals_cte("SELECT DISTINCT ON (txn_id) * FROM transactions")
+
 RUNNING_AVERAGE_SQL = CUMULATIVE_TOTALS_CTE + """
 SELECT t.txn_id, t.user_id, t.event_timestamp, t.transaction_amount, a.rolling_avg_amount
-FROM transactions t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
+FROM tx t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
 """
 
 DEVIATION_FROM_RUNNING_AVERAGE_SQL = CUMULATIVE_TOTALS_CTE + """
 SELECT t.txn_id, t.user_id, t.event_timestamp, t.transaction_amount,
        t.transaction_amount - a.rolling_avg_amount AS amount_diff_from_avg
-FROM transactions t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
+FROM tx t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
 """
 
 FEATURE_TABLE_SQL = CUMULATIVE_TOTALS_CTE + """
 SELECT t.*, CASE WHEN t.transaction_amount > -1 THEN ln(1 + t.transaction_amount) END AS log_transaction,
        a.rolling_avg_amount, t.transaction_amount - a.rolling_avg_amount AS amount_diff_from_avg
-FROM transactions t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
+FROM tx t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
+"""
+
+DEDUPLICATED_FEATURE_TABLE_SQL = DEDUPLICATED_TOTALS_CTE + """
+SELECT t.*, CASE WHEN t.transaction_amount > -1 THEN ln(1 + t.transaction_amount) END AS log_transaction,
+       a.rolling_avg_amount, t.transaction_amount - a.rolling_avg_amount AS amount_diff_from_avg
+FROM tx t JOIN avgs a ON t.user_id IS NOT DISTINCT FROM a.user_id AND t.event_timestamp = a.event_timestamp
 """
 
 CATEGORY_SUMMARY_SQL = """
