@@ -141,9 +141,13 @@ def is_purchase(type_col: Column) -> Column:
 
 def event_json(event_id: Column, event_us: Column, amount: Column, type_: Column) -> Column:
     """Encode an event as a one-line JSON object with keys event_id,
-    timestamp (epoch seconds), amount and type."""
+    timestamp (epoch seconds, six decimals), amount and type.
+
+    NULL fields are written as ``null`` so that a NULL ``type`` still leaves
+    the ``type`` key the stream consumer requires."""
     seconds = (event_us.cast("decimal(20,0)") / F.lit(MICROS)).cast("decimal(20,6)")
     return F.to_json(F.struct(event_id.alias("event_id"),
                               seconds.alias("timestamp"),
                               amount.alias("amount"),
-                              type_.alias("type")))
+                              type_.alias("type")),
+                     {"ignoreNullFields": "false"})

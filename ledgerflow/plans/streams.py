@@ -14,15 +14,21 @@ from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.session import new_work_path
 from ledgerflow.sources import read_load_runs
 from ledgerflow.streaming import jobs
-
-LINES_FILE = "event_lines.parquet"
-TRANSACTIONS_FILE = "transactions.parquet"
+from ledgerflow.streaming.sources import table_location
 
 WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throughput",
                   "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume"]
 
 
-def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = LINES_FILE,
+def _lines(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
+    return table_location(spark, base_dir, "event_lines")
+
+
+def _transactions(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
+    return table_location(spark, base_dir, "transactions")
+
+
+def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> jobs.LineWindowJob:
     """The stream metrics job: five-second arrival windows per run, with quarantine."""
     return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="aligned",
@@ -30,7 +36,7 @@ def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str |
 
 
 def event_closed_job(spark: SparkSession, landing_dir: str, runs_dir: str, out_dir: str,
-                     glob: str | None = LINES_FILE,
+                     glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> jobs.LineWindowJob:
     """The consumer's drifting windows per run, opened at each run's start."""
     return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="event_closed",
@@ -40,7 +46,7 @@ def event_closed_job(spark: SparkSession, landing_dir: str, runs_dir: str, out_d
 
 def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window metrics of the received lines, streamed; the last windows are drained at the end."""
-    job = metrics_job(spark, base_dir, new_work_path(spark, "stream_metrics_job"))
+    job = metrics_job(spark, *_lines(spark, base_dir), out_dir=new_work_path(spark, "stream_metrics_job"))
     job.run_available()
     job.finish_input()
     return job.windows().select(*WINDOW_COLUMNS)
@@ -48,61 +54,68 @@ def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_event_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The consumer's own window rule per run; a run's last open window is not emitted."""
-    job = event_closed_job(spark, base_dir, base_dir, new_work_path(spark, "stream_event_closed_window"))
+    folder, glob = _lines(spark, base_dir)
+    job = event_closed_job(spark, folder, base_dir, new_work_path(spark, "stream_event_closed_window"), glob=glob)
     job.run_available()
     return job.windows().select(*WINDOW_COLUMNS)
 
 
 def event_time_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, five-second windows of the events' own time, late events included."""
-    job = jobs.EventTimeWindowJob(spark, base_dir, new_work_path(spark, "event_time_window_metrics"),
-                                  glob=LINES_FILE, watermark=None)
+    folder, glob = _lines(spark, base_dir)
+    job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "event_time_window_metrics"),
+                                  glob=glob, watermark=None)
     job.run_available()
     return job.windows().select("run_id", "window_start", "event_count", "total_purchase_volume")
 
 
 def late_event_drop_stream(spark: SparkSession, base_dir: str, watermark: str = "5 seconds") -> DataFrame:
     """Event-time windows emitted once under a watermark; events later than it are dropped."""
-    job = jobs.EventTimeWindowJob(spark, base_dir, new_work_path(spark, "late_event_drop_stream"),
-                                  glob=LINES_FILE, watermark=watermark)
+    folder, glob = _lines(spark, base_dir)
+    job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "late_event_drop_stream"),
+                                  glob=glob, watermark=watermark)
     job.run_available()
     job.finish_input()
     return job.windows()
 
 
 def stream_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    job = jobs.UpsertAggregateJob(spark, base_dir, new_work_path(spark, "stream_category_summary"),
+    folder, glob = _transactions(spark, base_dir)
+    job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "stream_category_summary"),
                                   jobs.category_summary_stream, ["category_code"], jobs.CATEGORY_SUMMARY_SCHEMA,
-                                  glob=TRANSACTIONS_FILE)
+                                  glob=glob)
     job.run_available()
     return job.result()
 
 
 def stream_user_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    job = jobs.UpsertAggregateJob(spark, base_dir, new_work_path(spark, "stream_user_running_totals"),
-                                  jobs.user_totals_stream, ["user_id"], TOTALS_SCHEMA, glob=TRANSACTIONS_FILE)
+    folder, glob = _transactions(spark, base_dir)
+    job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "stream_user_running_totals"),
+                                  jobs.user_totals_stream, ["user_id"], TOTALS_SCHEMA, glob=glob)
     job.run_available()
     return job.result()
 
 
 def transaction_event_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    job = jobs.UpsertAggregateJob(spark, base_dir, new_work_path(spark, "transaction_event_time_windows"),
+    folder, glob = _transactions(spark, base_dir)
+    job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "transaction_event_time_windows"),
                                   jobs.hourly_windows_stream, ["window_start"], jobs.HOURLY_WINDOW_SCHEMA,
-                                  glob=TRANSACTIONS_FILE)
+                                  glob=glob)
     job.run_available()
     return job.result()
 
 
 def late_transaction_drop_stream(spark: SparkSession, base_dir: str, watermark: str = "1 hour") -> DataFrame:
-    job = jobs.HourlyDropJob(spark, base_dir, new_work_path(spark, "late_transaction_drop_stream"),
-                             glob=TRANSACTIONS_FILE, watermark=watermark)
+    folder, glob = _transactions(spark, base_dir)
+    job = jobs.HourlyDropJob(spark, folder, new_work_path(spark, "late_transaction_drop_stream"),
+                             glob=glob, watermark=watermark)
     job.run_available()
     job.finish_input()
     return job.windows()
 
 
 def stream_transaction_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    job = jobs.StreamingFeatureJob(spark, base_dir, new_work_path(spark, "stream_transaction_features"),
-                                   glob=TRANSACTIONS_FILE)
+    folder, glob = _transactions(spark, base_dir)
+    job = jobs.StreamingFeatureJob(spark, folder, new_work_path(spark, "stream_transaction_features"), glob=glob)
     job.run_available()
     return job.features()

@@ -13,6 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
+from ledgerflow.sources.tables import table_path
+
+
+def table_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter under which landed table ``name`` can be streamed.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as a single file is streamed as its parent folder filtered to
+    that file name, since a stream source reads folders.
+    """
+    path = table_path(base_dir, name)
+    files = spark.read.schema(schemas.SCHEMAS[name]).parquet(path).inputFiles()
+    leaf = f"{name}.parquet"
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + leaf):
+        return base_dir.rstrip("/"), leaf
+    return path, None
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
