@@ -5,20 +5,25 @@ non-null amounts at or before ``t``.  Rows of one user at the same time are
 peers and share one value (SQL's default ``RANGE`` frame), repeated rows
 count as often as they occur, and NULL users form one group.
 
-A window partitioned by user would send every row of a user to one task, so
-one very active user would serialise the job.  :func:`cumulative_average`
-instead computes the same numbers as a two-level prefix sum:
-
-1. rows are summed per ``(user, timestamp)``; partial aggregation collapses
-   ties before the shuffle, and the shuffle is hashed on both columns so a
-   hot user spreads over all partitions;
-2. those sums are summed again per ``(user, hour)`` and a running total over
-   a user's hours gives each hour's starting offset (a user has at most one
-   row per hour here);
-3. a running total inside each ``(user, hour)`` block, at most 3,600
-   timestamps of whole seconds, plus the hour offset gives the cumulative
-   sum and count at every timestamp;
-4. the per-timestamp result is joined back to the rows.
+A window partitioned by user alone would send every row of a user to one
+task, so one very active user would serialise the job.  The average is
+therefore computed as a two-level prefix sum:
+
+1. users with more than ``hot_rows`` rows are found with a per-user count
+   (a partial aggregate).  There are at most ``rows / hot_rows`` of them, a
+   proven bound, so that list is broadcast.  A hot user's history is split
+   into time blocks (a minute by default); every other user is one block;
+2. each ``(user, block)`` is summed with a partial aggregate, and a running
+   total over a user's blocks gives every block its starting offset.  This
+   table has one row per ordinary user plus one per hot user's minute;
+3. the rows are shuffled once on ``(user, block)`` and a ``RANGE`` window
+   inside each block gives the running count and sum up to each row's time,
+   peers included;
+4. the block offsets are joined on the same keys, which reuses the window's
+   partitioning, so only the small offset table moves.
+
+NULL users are mapped to a non-null surrogate key plus a flag, so that the
+join is a plain equi-join whose partitioning Spark can reuse.
 """
 
 from __future__ import annotations
@@ -26,7 +31,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keys import join_null_safe
+#: Granularity of the time blocks that split a hot user's history.
+DEFAULT_BLOCK = "MINUTE"
+#: Users with more rows than this are split into time blocks.
+DEFAULT_HOT_ROWS = 1_000_000
+#: Block id shared by all rows of a user that is not split.
+_WHOLE_HISTORY = -(2 ** 62)
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+_KEYS = ["_uk", "_un", "_blk"]
 
 
 def log_amount(amount: Column) -> Column:
@@ -40,43 +53,43 @@ def with_log_feature(df: DataFrame, amount: str = "transaction_amount",
     return df.withColumn(out, log_amount(F.col(amount)))
 
 
-def cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
-                      amount: str = "transaction_amount", block: str = "hour") -> DataFrame:
-    """Per ``(user, ts)``: the running count and sum of non-null amounts of
-    the user up to and including ``ts``.
-
-    Returns columns ``user, ts, cum_count, cum_sum`` with one row per distinct
-    ``(user, ts)``.  ``cum_sum`` is NULL while ``cum_count`` is 0.
-    """
-    per_ts = (df.groupBy(user, ts)
-              .agg(F.count(F.col(amount)).alias("_c"),
-                   F.sum(F.col(amount)).alias("_s"))
-              .withColumn("_blk", F.date_trunc(block, F.col(ts))))
-
-    blocks = per_ts.groupBy(user, "_blk").agg(F.sum("_c").alias("_bc"),
-                                              F.sum("_s").alias("_bs"))
-    earlier = Window.partitionBy(user).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(user, "_blk",
+def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
+                           amount: str = "transaction_amount", block: str = DEFAULT_BLOCK,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Append ``cum_count`` and ``cum_sum``: the user's non-null amounts up to
+    and including each row's time (``cum_sum`` NULL while ``cum_count`` is 0)."""
+    keyed = df.select("*", F.coalesce(F.col(user), F.lit(0)).alias("_uk"), F.col(user).isNull().alias("_un"))
+    hot = (keyed.groupBy("_uk", "_un").agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > F.lit(hot_rows)).select("_uk", "_un", F.lit(True).alias("_hot")))
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    keyed = (keyed.join(F.broadcast(hot), ["_uk", "_un"], "left")
+             .withColumn("_blk", F.when(F.col("_hot"), F.timestamp_diff(block, epoch, F.col(ts).cast("timestamp_ntz")))
+                         .otherwise(F.lit(_WHOLE_HISTORY)))
+             .drop("_hot"))
+
+    totals = keyed.groupBy(*_KEYS).agg(F.count(F.col(amount)).alias("_bc"), F.sum(F.col(amount)).alias("_bs"))
+    earlier = Window.partitionBy("_uk", "_un").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*_KEYS,
                             F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_oc"),
                             F.sum("_bs").over(earlier).alias("_os"))
 
-    inside = Window.partitionBy(user, "_blk").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    running = per_ts.select(user, ts, "_blk",
-                            F.sum("_c").over(inside).alias("_ic"),
-                            F.sum("_s").over(inside).alias("_is"))
+    inside = Window.partitionBy(*_KEYS).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = keyed.withColumn("_ic", F.count(F.col(amount)).over(inside)).withColumn("_is", F.sum(F.col(amount)).over(inside))
 
-    joined = join_null_safe(running, offsets, [user, "_blk"], "inner")
+    joined = within.join(offsets, _KEYS, "inner")
     cum_count = F.col("_oc") + F.col("_ic")
     cum_sum = F.when(cum_count > 0, F.coalesce(F.col("_os"), F.lit(0.0)) + F.coalesce(F.col("_is"), F.lit(0.0)))
-    return joined.select(user, ts, cum_count.alias("cum_count"), cum_sum.alias("cum_sum"))
+    return joined.select(*[F.col(c) for c in df.columns],
+                         cum_count.alias("cum_count"), cum_sum.alias("cum_sum"))
 
 
 def cumulative_average(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
-                       amount: str = "transaction_amount", out: str = "rolling_avg_amount") -> DataFrame:
+                       amount: str = "transaction_amount", out: str = "rolling_avg_amount",
+                       block: str = DEFAULT_BLOCK, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Append the user's cumulative mean amount up to and including each row's time."""
-    totals = cumulative_totals(df, user, ts, amount)
-    avg = (totals.select(user, ts, (F.col("cum_sum") / F.col("cum_count")).alias(out)))
-    return join_null_safe(df, avg, [user, ts], "left")
+    totals = with_cumulative_totals(df, user, ts, amount, block, hot_rows)
+    return totals.select(*[F.col(c) for c in df.columns],
+                         (F.col("cum_sum") / F.col("cum_count")).alias(out))
 
 
 def with_deviation(df: DataFrame, amount: str = "transaction_amount",

@@ -80,17 +80,16 @@ def changed_features(tx: DataFrame, new_files: DataFrame, rel_tol: float = 1e-12
                             ["source_file"], "left").withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
     first_new = (tagged.where("_new").groupBy("user_id")
                  .agg(F.min("event_timestamp").alias("_first_new")))
-    affected = join_null_safe(tagged, first_new, ["user_id"], "inner")
-    affected = affected.where(F.col("event_timestamp") >= F.col("_first_new")).drop("_first_new")
-    scope = join_null_safe(tagged, first_new.select("user_id"), ["user_id"], "left_semi")
+    scope = join_null_safe(tagged, first_new, ["user_id"], "inner")
 
-    after = feat.cumulative_totals(scope)
-    before = feat.cumulative_totals(scope.where(~F.col("_new")))
-    after_avg = after.select("user_id", "event_timestamp", (F.col("cum_sum") / F.col("cum_count")).alias("_after"))
-    before_avg = before.select("user_id", "event_timestamp", (F.col("cum_sum") / F.col("cum_count")).alias("_before"))
+    def average(rows: DataFrame, name: str) -> DataFrame:
+        totals = feat.with_cumulative_totals(rows)
+        return totals.withColumn(name, F.col("cum_sum") / F.col("cum_count")).drop("cum_count", "cum_sum")
 
-    rows = join_null_safe(affected, after_avg, ["user_id", "event_timestamp"], "left")
-    rows = join_null_safe(rows, before_avg, ["user_id", "event_timestamp"], "left")
+    after = average(scope, "_after").where(F.col("event_timestamp") >= F.col("_first_new"))
+    before = (average(scope.where(~F.col("_new")), "_before")
+              .select("user_id", "event_timestamp", "_before").dropDuplicates(["user_id", "event_timestamp"]))
+    rows = join_null_safe(after, before, ["user_id", "event_timestamp"], "left")
     a, b = F.col("_after"), F.col("_before")
     moved = (a.isNull() != b.isNull()) | (F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
     out = rows.where(F.col("_new") | F.coalesce(moved, F.lit(False)))

@@ -46,7 +46,8 @@ def event_closed_job(spark: SparkSession, landing_dir: str, runs_dir: str, out_d
 
 def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window metrics of the received lines, streamed; the last windows are drained at the end."""
-    job = metrics_job(spark, *_lines(spark, base_dir), out_dir=new_work_path(spark, "stream_metrics_job"))
+    folder, glob = _lines(spark, base_dir)
+    job = metrics_job(spark, folder, new_work_path(spark, "stream_metrics_job"), glob=glob)
     job.run_available()
     job.finish_input()
     return job.windows().select(*WINDOW_COLUMNS)

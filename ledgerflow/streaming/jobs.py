@@ -356,16 +356,15 @@ class StreamingFeatureJob(StreamJob):
         rows = self.spark.read.schema(schemas.TRANSACTIONS).parquet(staged_path)
         committed = self.state.batch_version(batch_id)
         prior = self.state.read(committed - 1 if committed is not None else None)
-        within = feat.cumulative_totals(rows.where(F.col("user_id").isNotNull()))
+        within = feat.with_cumulative_totals(rows.where(F.col("user_id").isNotNull()))
         before = prior.select("user_id", F.col("amount_count").alias("_pc"), F.col("amount_sum").alias("_ps"))
-        priced = join_null_safe(within, before, ["user_id"], "left")
+        priced = within.join(before, "user_id", "left")
         count = F.coalesce(F.col("_pc"), F.lit(0)) + F.col("cum_count")
         total = F.coalesce(F.col("_ps"), F.lit(0.0)) + F.coalesce(F.col("cum_sum"), F.lit(0.0))
-        priced = priced.select("user_id", "event_timestamp",
-                               F.when(count > 0, total / count).alias("rolling_avg_amount"))
-        out = join_null_safe(rows, priced, ["user_id", "event_timestamp"], "left")
-        out = feat.with_deviation(out).select("txn_id", "user_id", "event_timestamp", "transaction_amount",
-                                              "rolling_avg_amount", "amount_diff_from_avg")
+        cols = ["txn_id", "user_id", "event_timestamp", "transaction_amount"]
+        known = priced.select(*cols, F.when(count > 0, total / count).alias("rolling_avg_amount"))
+        unknown = rows.where(F.col("user_id").isNull()).select(*cols, F.lit(None).cast("double").alias("rolling_avg_amount"))
+        out = feat.with_deviation(known.unionByName(unknown))
         out.write.mode("overwrite").parquet(f"{self.features_path}/batch_id={batch_id}")
         if committed is None:
             self.state.apply_batch(rows, batch_id)

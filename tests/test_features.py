@@ -89,8 +89,15 @@ def test_cumulative_average_with_a_hot_user_matches_brute_force(spark):
         [(i, u, a, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)) for i, u, a, s in rows],
         "txn_id bigint, user_id bigint, transaction_amount double, event_timestamp timestamp_ntz")
     expected = _brute_force_average(rows)
-    got = feat.cumulative_average(df).select("user_id", "event_timestamp", "rolling_avg_amount").collect()
-    assert len(got) == len(rows)
+    split = feat.cumulative_average(df, hot_rows=500, block="HOUR")
+    whole = feat.cumulative_average(df)
+    for result in (split, whole):
+        got = result.select("user_id", "event_timestamp", "rolling_avg_amount").collect()
+        assert len(got) == len(rows)
+        _check(got, expected)
+
+
+def _check(got, expected):
     for user, ts, avg in got:
         second = int((ts - dt.datetime(2024, 1, 1)).total_seconds())
         want = expected[(user, second)]
