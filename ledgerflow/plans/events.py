@@ -48,6 +48,15 @@ def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("line_no", "run_id", "arrival_ts", "line", F.col("line_status").alias("reason")))
 
 
+def quarantine_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and reason, how many received lines were set aside, and the line numbers they span."""
+    bad = decoded_lines(spark, base_dir).where(F.col("line_status").isin(*ev.REASONS))
+    return (bad.groupBy("run_id", F.col("line_status").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.min("line_no").alias("first_line_no"),
+                 F.max("line_no").alias("last_line_no")))
+
+
 def line_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     status = F.col("line_status")
     decoded = decoded_lines(spark, base_dir)

@@ -56,6 +56,11 @@ SELECT line_no, run_id, arrival_ts, line, line_status AS reason FROM decoded
 WHERE line_status NOT IN ('blank', 'valid')
 """
 
+QUARANTINE_REASONS_PER_RUN_SQL = WITH_EVENTS + """
+SELECT run_id, line_status AS reason, count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM decoded WHERE line_status NOT IN ('blank', 'valid') GROUP BY ALL
+"""
+
 LINE_QUALITY_PER_RUN_SQL = WITH_EVENTS + """
 SELECT run_id, count(*) AS total_lines,
        count(*) FILTER (WHERE line_status = 'blank') AS blank_lines,

@@ -16,6 +16,7 @@ CASES = [
     (ev.json_decode_events, ref.DECODED_EVENTS_SQL),
     (ev.bad_line_quarantine, ref.QUARANTINED_LINES_SQL),
     (ev.line_quality_summary, ref.LINE_QUALITY_PER_RUN_SQL),
+    (ev.quarantine_reason_summary, ref.QUARANTINE_REASONS_PER_RUN_SQL),
     (ev.event_latency, ref.EVENT_LATENCIES_SQL),
     (ev.filter_event_type, ref.PURCHASE_EVENTS_SQL),
     (ev.window_throughput, ref.WINDOW_THROUGHPUT_SQL),
