@@ -10,9 +10,14 @@ A received line is one of three things:
   ``not_json``, ``not_object``, ``bad_timestamp``, ``missing_type`` or
   ``bad_amount``.
 
-Each line is parsed once into a ``VARIANT`` (``try_parse_json``), and every
-field test reads that binary value, so the work stays inside whole-stage
-code generation with no Python in the path.  Extra fields are ignored.
+Two streaming JSON passes do the work, both inside whole-stage code
+generation with no Python in the path: ``json_object_keys`` tells whether
+the line is an object and which top-level keys it has, and one typed
+``from_json`` reads the four fields.  With partial results, a field of the
+wrong JSON type (a ``timestamp`` given as a string) becomes NULL without
+hiding the other fields, and other keys are skipped unread.  Only lines
+that are not objects are parsed a third time, to tell broken JSON from
+JSON that is not an object.
 """
 
 from __future__ import annotations
@@ -45,21 +50,16 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE_PATTERN)
 
 
-def _field_kind(v: Column, field: str) -> Column:
-    """Variant type name of ``field`` (``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``,
-    ``STRING``, ``VOID`` for JSON null, ...); NULL when the key is absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
 def _object_text(line: Column) -> Column:
     """True when the text between JSON white space starts with ``{`` and ends
-    with ``}``, so the parsed value is an object with nothing after it."""
+    with ``}``, so nothing follows the object."""
     body = F.trim(line, F.lit(_JSON_SPACE))
     return body.startswith("{") & body.endswith("}")
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+#: The four fields the consumer reads, with the JSON types they must have.
+_EVENT_FIELDS = "timestamp DOUBLE, type STRING, amount DOUBLE, event_id BIGINT"
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -76,40 +76,33 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     * ``type`` - the string exactly as given (case, spaces and Unicode kept).
     """
     line = F.col(line_col)
-    parsed = lines.withColumn("_v", F.try_parse_json(line))
-    v = F.col("_v")
-    kinds = parsed.select(
-        "*",
-        (v.isNotNull() & _object_text(line)).alias("_obj"),
-        _field_kind(v, "timestamp").alias("_ts_kind"),
-        _field_kind(v, "type").alias("_type_kind"),
-        _field_kind(v, "amount").alias("_amount_kind"),
-        _field_kind(v, "event_id").alias("_id_kind"),
-    )
-    type_value = F.try_variant_get(v, "$.type", "string")
-    is_purchase = (F.col("_type_kind") == "STRING") & (type_value == F.lit("purchase"))
-    amount_ok = _is_number(F.col("_amount_kind"))
+    # The parse is emitted by a generator, so a later filter on line_status
+    # refers to generated columns and stays above it: Catalyst cannot push it
+    # down next to the scan, where it would parse every line a second time
+    # (and before any spreading of a small scan over the cores).
+    parsed = lines.select("*", F.inline(F.array(F.struct(
+        F.json_object_keys(line).alias("_keys"),
+        F.from_json(line, _EVENT_FIELDS, _JSON_OPTIONS).alias("_f")))))
+    keys, fields = F.col("_keys"), F.col("_f")
     status = (F.when(line.isNull(), F.lit(END_OF_INPUT))
               .when(is_blank(line), F.lit(BLANK))
-              .when(v.isNull(), F.lit("not_json"))
-              .when(~F.col("_obj"), F.lit("not_object"))
-              .when(~_is_number(F.col("_ts_kind")) | F.col("_ts_kind").isNull(), F.lit("bad_timestamp"))
-              .when(F.col("_type_kind").isNull(), F.lit("missing_type"))
-              .when(is_purchase & ~F.coalesce(amount_ok, F.lit(False)), F.lit("bad_amount"))
+              .when(keys.isNull(), F.when(F.try_parse_json(line).isNull(), F.lit("not_json"))
+                    .otherwise(F.lit("not_object")))
+              .when(~_object_text(line), F.lit("not_json"))
+              .when(fields["timestamp"].isNull(), F.lit("bad_timestamp"))
+              .when(~F.array_contains(keys, "type"), F.lit("missing_type"))
+              .when(is_purchase(fields["type"]) & fields["amount"].isNull(), F.lit("bad_amount"))
               .otherwise(F.lit(VALID)))
-    ts_seconds = F.try_variant_get(v, "$.timestamp", "double")
-    staged = kinds.select("*", status.alias("line_status"))
+    staged = parsed.select("*", status.alias("line_status"))
     valid = F.col("line_status") == F.lit(VALID)
-    decoded = staged.select(
+    return staged.select(
         *[F.col(c) for c in lines.columns],
         "line_status",
-        F.when(valid & (F.col("_id_kind") == "BIGINT"),
-               F.try_variant_get(v, "$.event_id", "bigint")).alias("event_id"),
-        F.when(valid, F.rint(ts_seconds * F.lit(float(MICROS))).try_cast("bigint")).alias("event_us"),
-        F.when(valid & amount_ok, F.try_variant_get(v, "$.amount", "double")).alias("amount"),
-        F.when(valid, type_value).alias("type"),
+        F.when(valid, F.col("_f.event_id")).alias("event_id"),
+        F.when(valid, F.rint(F.col("_f.timestamp") * F.lit(float(MICROS))).try_cast("bigint")).alias("event_us"),
+        F.when(valid, F.col("_f.amount")).alias("amount"),
+        F.when(valid, F.col("_f.type")).alias("type"),
     )
-    return decoded
 
 
 def valid_events(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -31,6 +31,20 @@ def valid_events_with_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.with_latency(ev.valid_events(read_event_lines(spark, base_dir)))
 
 
+def staged_events(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Valid events with latency, decoded once and written to the shared folder.
+
+    Queries that aggregate the events along several branches (totals and
+    percentiles) read this narrow table instead of decoding every line once
+    per branch; the write also cuts the lineage back to the raw lines.
+    """
+    path = new_work_path(spark, f"{name}_events")
+    (valid_events_with_latency(spark, base_dir)
+     .select("line_no", "run_id", "arrival_ts", "event_id", "event_us", "amount", "type", "latency_ms")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def drop_blank_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_event_lines(spark, base_dir)
     return lines.where(~ev.is_blank(F.col("line")))
@@ -153,7 +167,7 @@ def hourly_event_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     An hour of all runs grows with the data, so its percentiles come from the
     distributed exact selection rather than a per-group list.
     """
-    events = valid_events_with_latency(spark, base_dir).withColumn(
+    events = staged_events(spark, base_dir, "hourly_event_metrics").withColumn(
         "window_start", win.window_start(F.col("arrival_ts"), 3600))
     totals = events.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("event_count"),
@@ -224,7 +238,7 @@ def dedup_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latency_percentiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = valid_events_with_latency(spark, base_dir)
+    events = staged_events(spark, base_dir, "latency_percentiles_by_type")
     return exact_percentiles(events, ["run_id", "type"], "latency_ms", names=("p50_ms", "p95_ms", "p99_ms"),
                              count_name="event_count").select(
         "run_id", "type", "event_count", "p50_ms", "p95_ms", "p99_ms")
@@ -233,7 +247,7 @@ def latency_percentiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame
 def load_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load run: target, status, events received, achieved rate and latency percentiles."""
     runs = read_load_runs(spark, base_dir).select("run_id", "target_rate", "status")
-    events = valid_events_with_latency(spark, base_dir)
+    events = staged_events(spark, base_dir, "load_test_report")
     totals = events.groupBy("run_id").agg(F.count(F.lit(1)).alias("valid_events"),
                                           F.min("arrival_ts").alias("first_arrival"),
                                           F.max("arrival_ts").alias("last_arrival"))
@@ -253,7 +267,7 @@ def load_level_report(spark: SparkSession, base_dir: str) -> DataFrame:
     levels = runs.groupBy("target_rate").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("status") == F.lit("crashed"), 1)).alias("crashed_runs"))
-    events = valid_events_with_latency(spark, base_dir).join(runs.select("run_id", "target_rate"), "run_id")
+    events = staged_events(spark, base_dir, "load_level_report").join(runs.select("run_id", "target_rate"), "run_id")
     pct = exact_percentiles(events, ["target_rate"], "latency_ms", names=("p50_ms", "p95_ms", "p99_ms"),
                             count_name="valid_events")
     peaks = (win.window_counts(events, ["run_id", "target_rate"])
