@@ -108,11 +108,17 @@ def ndjson_event_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = events.select("line_no", "run_id",
                         ev.event_json(F.col("event_id"), F.col("event_us"), F.col("amount"), F.col("type")).alias("line"))
     path = new_work_path(spark, "ndjson_event_export")
-    out.write.mode("overwrite").parquet(f"{path}/index")
-    out.select("line").write.mode("overwrite").text(f"{path}/lines")
+    export_ndjson(out, f"{path}/index", f"{path}/lines")
     return spark.read.parquet(f"{path}/index")
 
 
+def export_ndjson(published: DataFrame, index_path: str, lines_path: str) -> None:
+    """Write the published lines as UTF-8 text files, and the line index beside them."""
+    published.write.mode("overwrite").parquet(index_path)
+    spark = published.sparkSession
+    spark.read.parquet(index_path).select("line").write.mode("overwrite").text(lines_path)
+
+
 def window_metrics(spark: SparkSession, base_dir: str, seconds: int = win.WINDOW_SECONDS) -> DataFrame:
     """Five-second arrival-window metrics per run over the whole table."""
     return win.arrival_window_metrics(valid_events_with_latency(spark, base_dir), ["run_id"], seconds)

@@ -49,3 +49,11 @@ def landed_lines(spark: SparkSession, folder: str, glob: str | None = None,
 def landed_transactions(spark: SparkSession, folder: str, glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     return landed_stream(spark, folder, schemas.TRANSACTIONS, glob, max_files_per_trigger)
+
+
+def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newline-delimited text files (such as published NDJSON events) as a stream of ``line``."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).withColumnRenamed("value", "line")

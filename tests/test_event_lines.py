@@ -77,3 +77,24 @@ def test_ndjson_export_round_trips(spark, lines_dir):
     cols = ["line_no", "event_id", "event_us", "amount", "type"]
     assert sorted(map(tuple, back.select(*cols).collect()), key=str) == sorted(
         map(tuple, original.select(*cols).collect()), key=str)
+
+
+def test_published_text_files_read_back_as_a_stream(spark, lines_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.streaming.sources import landed_text_lines
+
+    events = ev.valid_events(spark.read.schema("line_no bigint, run_id bigint, arrival_ts timestamp, line string")
+                             .parquet(f"{lines_dir}/event_lines.parquet"))
+    published = events.select("line_no", "run_id", ev.event_json(F.col("event_id"), F.col("event_us"),
+                                                                  F.col("amount"), F.col("type")).alias("line"))
+    evq.export_ndjson(published, f"{scratch}/index", f"{scratch}/lines")
+    stream = landed_text_lines(spark, f"{scratch}/lines").withColumn("arrival_ts", F.current_timestamp())
+    decoded = ev.valid_events(stream).select("event_id", "event_us", "amount", "type")
+    query = (decoded.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start(f"{scratch}/back"))
+    query.awaitTermination()
+    back = spark.read.parquet(f"{scratch}/back")
+    want = events.select("event_id", "event_us", "amount", "type")
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
