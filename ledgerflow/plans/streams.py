@@ -20,6 +20,11 @@ WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throug
                   "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume"]
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for the catalogue's stream queries: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _lines(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
     return table_location(spark, base_dir, "event_lines")
 
@@ -29,19 +34,22 @@ def _transactions(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
 
 
 def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> jobs.LineWindowJob:
+                max_files_per_trigger: int | None = None,
+                state_partitions: int | None = None) -> jobs.LineWindowJob:
     """The stream metrics job: five-second arrival windows per run, with quarantine."""
     return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="aligned",
-                              max_files_per_trigger=max_files_per_trigger)
+                              max_files_per_trigger=max_files_per_trigger,
+                              state_partitions=state_partitions or _cores(spark))
 
 
 def event_closed_job(spark: SparkSession, landing_dir: str, runs_dir: str, out_dir: str,
-                     glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> jobs.LineWindowJob:
+                     glob: str | None = None, max_files_per_trigger: int | None = None,
+                     state_partitions: int | None = None) -> jobs.LineWindowJob:
     """The consumer's drifting windows per run, opened at each run's start."""
     return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="event_closed",
                               load_runs=read_load_runs(spark, runs_dir), quarantine=False,
-                              max_files_per_trigger=max_files_per_trigger)
+                              max_files_per_trigger=max_files_per_trigger,
+                              state_partitions=state_partitions or _cores(spark))
 
 
 def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +73,7 @@ def event_time_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, five-second windows of the events' own time, late events included."""
     folder, glob = _lines(spark, base_dir)
     job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "event_time_window_metrics"),
-                                  glob=glob, watermark=None)
+                                  glob=glob, watermark=None, state_partitions=_cores(spark))
     job.run_available()
     return job.windows().select("run_id", "window_start", "event_count", "total_purchase_volume")
 
@@ -74,7 +82,7 @@ def late_event_drop_stream(spark: SparkSession, base_dir: str, watermark: str =
     """Event-time windows emitted once under a watermark; events later than it are dropped."""
     folder, glob = _lines(spark, base_dir)
     job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "late_event_drop_stream"),
-                                  glob=glob, watermark=watermark)
+                                  glob=glob, watermark=watermark, state_partitions=_cores(spark))
     job.run_available()
     job.finish_input()
     return job.windows()
@@ -84,7 +92,7 @@ def stream_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, glob = _transactions(spark, base_dir)
     job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "stream_category_summary"),
                                   jobs.category_summary_stream, ["category_code"], jobs.CATEGORY_SUMMARY_SCHEMA,
-                                  glob=glob)
+                                  glob=glob, state_partitions=_cores(spark))
     job.run_available()
     return job.result()
 
@@ -92,7 +100,8 @@ def stream_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_user_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, glob = _transactions(spark, base_dir)
     job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "stream_user_running_totals"),
-                                  jobs.user_totals_stream, ["user_id"], TOTALS_SCHEMA, glob=glob)
+                                  jobs.user_totals_stream, ["user_id"], TOTALS_SCHEMA, glob=glob,
+                                  state_partitions=_cores(spark))
     job.run_available()
     return job.result()
 
@@ -101,7 +110,7 @@ def transaction_event_time_windows(spark: SparkSession, base_dir: str) -> DataFr
     folder, glob = _transactions(spark, base_dir)
     job = jobs.UpsertAggregateJob(spark, folder, new_work_path(spark, "transaction_event_time_windows"),
                                   jobs.hourly_windows_stream, ["window_start"], jobs.HOURLY_WINDOW_SCHEMA,
-                                  glob=glob)
+                                  glob=glob, state_partitions=_cores(spark))
     job.run_available()
     return job.result()
 
@@ -109,7 +118,7 @@ def transaction_event_time_windows(spark: SparkSession, base_dir: str) -> DataFr
 def late_transaction_drop_stream(spark: SparkSession, base_dir: str, watermark: str = "1 hour") -> DataFrame:
     folder, glob = _transactions(spark, base_dir)
     job = jobs.HourlyDropJob(spark, folder, new_work_path(spark, "late_transaction_drop_stream"),
-                             glob=glob, watermark=watermark)
+                             glob=glob, watermark=watermark, state_partitions=_cores(spark))
     job.run_available()
     job.finish_input()
     return job.windows()

@@ -44,12 +44,13 @@ class StreamJob:
     """Common layout and run loop of a landed-files streaming job."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
         self.out_dir = out_dir.rstrip("/")
         self.glob = glob
         self.max_files = max_files_per_trigger
+        self.state_partitions = state_partitions
         self.control_dir = f"{self.out_dir}/_control"
 
     def checkpoint(self, name: str) -> str:
@@ -62,8 +63,22 @@ class StreamJob:
         raise NotImplementedError
 
     def run_available(self) -> None:
-        """Process everything landed so far, then stop; raises if a query failed."""
-        for query in self.start():
+        """Process everything landed so far, then stop; raises if a query failed.
+
+        With ``state_partitions`` set, the queries start with that many
+        shuffle (and state store) partitions.  A query copies the session
+        settings when it starts and keeps its state partitioning for the life
+        of its checkpoint, so the session's own setting is restored at once.
+        """
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        if self.state_partitions:
+            self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            queries = self.start()
+        finally:
+            self.spark.conf.set(key, previous)
+        for query in queries:
             query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
@@ -87,8 +102,9 @@ class LineWindowJob(StreamJob):
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                  rule: str = "aligned", window_seconds: float = 5.0, load_runs: DataFrame | None = None,
-                 max_files_per_trigger: int | None = None, quarantine: bool = True):
-        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger)
+                 max_files_per_trigger: int | None = None, quarantine: bool = True,
+                 state_partitions: int | None = None):
+        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
         if rule not in ("aligned", "event_closed"):
             raise ValueError(f"unknown window rule {rule!r}")
         if rule == "event_closed" and load_runs is None:
@@ -171,8 +187,8 @@ class EventTimeWindowJob(StreamJob):
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                  window_seconds: int = 5, watermark: str | None = None,
-                 max_files_per_trigger: int | None = None):
-        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger)
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
+        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
         self.window_seconds = window_seconds
         self.watermark = watermark
         self.table = VersionedTable(spark, f"{self.out_dir}/table", _EVENT_WINDOW_SCHEMA,
@@ -247,8 +263,9 @@ class UpsertAggregateJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, build, keys: Sequence[str],
-                 schema, glob: str | None = None, max_files_per_trigger: int | None = None):
-        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger)
+                 schema, glob: str | None = None, max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None):
+        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
         self.build = build
         self.table = VersionedTable(spark, f"{self.out_dir}/table", schema, replace_by_key(list(keys)))
 
@@ -301,8 +318,9 @@ class HourlyDropJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
-                 watermark: str = "1 hour", max_files_per_trigger: int | None = None):
-        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger)
+                 watermark: str = "1 hour", max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None):
+        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
         self.watermark = watermark
         self.sink_path = f"{self.out_dir}/windows"
 
