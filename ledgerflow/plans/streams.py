@@ -61,6 +61,22 @@ def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.windows().select(*WINDOW_COLUMNS)
 
 
+def dedup_window_metrics(spark: SparkSession, base_dir: str, horizon_seconds: float = 30.0) -> DataFrame:
+    """Window metrics, streamed, with each repeated event counted once at its first arrival.
+
+    Repeats are recognised per run within ``horizon_seconds`` of arrivals,
+    across micro-batches; replays after a reconnect arrive within seconds.
+    """
+    folder, glob = _lines(spark, base_dir)
+    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "dedup_window_metrics"), glob=glob,
+                             rule="aligned", quarantine=False, state_partitions=_cores(spark),
+                             dedup_horizon_seconds=horizon_seconds)
+    job.run_available()
+    job.finish_input()
+    return job.windows().select("run_id", "window_start", "event_count", "throughput",
+                                "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume")
+
+
 def stream_event_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The consumer's own window rule per run; a run's last open window is not emitted."""
     folder, glob = _lines(spark, base_dir)

@@ -90,6 +90,18 @@ class StreamJob:
 # ------------------------------------------------------------------ lines
 
 
+def event_identity() -> F.Column:
+    """A 64-bit hash of (event_id, timestamp, amount, type) with NULL distinct from any value.
+
+    Used to recognise a repeated event within a run's dedup horizon; two
+    different events share a hash with probability about 2^-64 per pair.
+    """
+    fields = []
+    for name in ("event_id", "event_us", "amount", "type"):
+        fields += [F.col(name), F.col(name).isNull()]
+    return F.xxhash64(*fields)
+
+
 class LineWindowJob(StreamJob):
     """Per-run window metrics over landed lines, with quarantine of unusable lines.
 
@@ -103,8 +115,11 @@ class LineWindowJob(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                  rule: str = "aligned", window_seconds: float = 5.0, load_runs: DataFrame | None = None,
                  max_files_per_trigger: int | None = None, quarantine: bool = True,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, dedup_horizon_seconds: float | None = None):
         super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
+        if dedup_horizon_seconds is not None and rule != "aligned":
+            raise ValueError("repeated events can only be dropped with the aligned rule")
+        self.dedup_horizon = dedup_horizon_seconds
         if rule not in ("aligned", "event_closed"):
             raise ValueError(f"unknown window rule {rule!r}")
         if rule == "event_closed" and load_runs is None:
@@ -130,7 +145,8 @@ class LineWindowJob(StreamJob):
             "line_no",
             ev.latency_ms(F.col("arrival_ts"), F.col("event_us")).alias("latency_ms"),
             F.when(ev.is_purchase(F.col("type")), F.col("amount")).alias("purchase_amount"),
-            (status == ev.END_OF_INPUT).alias("is_end"))
+            (status == ev.END_OF_INPUT).alias("is_end"),
+            event_identity().alias("identity"))
         if self.load_runs is not None:
             starts = self.load_runs.select("run_id", F.unix_micros("started_at").alias("started_us"))
             return rows.join(starts, "run_id", "left")
@@ -138,7 +154,7 @@ class LineWindowJob(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         decoded = ev.with_decoded_event(self._lines())
-        step = (rw.aligned_windows(self.window_seconds) if self.rule == "aligned"
+        step = (rw.aligned_windows(self.window_seconds, self.dedup_horizon) if self.rule == "aligned"
                 else rw.event_closed_windows(self.window_seconds))
         windows = (self._state_input(decoded).groupBy("run_id")
                    .applyInPandasWithState(step, rw.OUTPUT_SCHEMA, rw.STATE_SCHEMA, "append",

@@ -42,7 +42,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MICROS = 1_000_000
 PERCENTILES = (0.5, 0.95, 0.99)
 
-INPUT_COLUMNS = ["run_id", "arrival_us", "line_no", "latency_ms", "purchase_amount", "is_end", "started_us"]
+INPUT_COLUMNS = ["run_id", "arrival_us", "line_no", "latency_ms", "purchase_amount", "is_end", "started_us",
+                 "identity"]
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -63,6 +64,8 @@ STATE_SCHEMA = T.StructType([
     T.StructField("has_purchase", T.BooleanType()),
     T.StructField("last_arrival_us", T.LongType()),
     T.StructField("ended", T.BooleanType()),
+    T.StructField("seen_ids", T.ArrayType(T.LongType())),
+    T.StructField("seen_at", T.ArrayType(T.LongType())),
 ])
 
 
@@ -121,37 +124,70 @@ def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return rows.sort_values(["is_end", "arrival_us", "line_no"], kind="stable", na_position="last")
 
 
-def _load(state: GroupState) -> tuple[_Window | None, int | None, bool]:
+class _Seen:
+    """Identities of the events kept in the last ``horizon_us`` of a run's arrivals."""
+
+    def __init__(self, ids=(), at=()):
+        self.ids = np.asarray(ids if ids is not None else [], dtype="int64")
+        self.at = np.asarray(at if at is not None else [], dtype="int64")
+
+    def keep_first(self, ids: np.ndarray, arrival: np.ndarray, horizon_us: int) -> np.ndarray:
+        """Mask of rows (in arrival order) whose identity was not seen before; remembers them."""
+        first = ~pd.Series(ids).duplicated(keep="first").to_numpy()
+        fresh = first & ~np.isin(ids, self.ids)
+        self.ids = np.concatenate([self.ids, ids[fresh]])
+        self.at = np.concatenate([self.at, arrival[fresh]])
+        if len(self.at):
+            recent = self.at >= self.at.max() - horizon_us
+            self.ids, self.at = self.ids[recent], self.at[recent]
+        return fresh
+
+
+def _load(state: GroupState) -> tuple[_Window | None, int | None, bool, _Seen]:
     if not state.exists:
-        return None, None, False
-    start_us, latencies, purchase, has_purchase, last_arrival, ended = state.get
+        return None, None, False, _Seen()
+    start_us, latencies, purchase, has_purchase, last_arrival, ended, seen_ids, seen_at = state.get
     window = None if start_us is None else _Window(start_us, latencies or [], purchase or 0.0, has_purchase)
-    return window, last_arrival, bool(ended)
+    return window, last_arrival, bool(ended), _Seen(seen_ids, seen_at)
 
 
-def _save(state: GroupState, window: _Window | None, last_arrival: int | None, ended: bool) -> None:
+def _save(state: GroupState, window: _Window | None, last_arrival: int | None, ended: bool,
+          seen: _Seen | None = None) -> None:
+    ids = seen.ids.tolist() if seen is not None else []
+    at = seen.at.tolist() if seen is not None else []
     if window is None:
-        state.update((None, None, None, False, last_arrival, ended))
+        state.update((None, None, None, False, last_arrival, ended, ids, at))
     else:
         state.update((window.start_us, window.latencies().tolist(), window.purchase,
-                      window.has_purchase, last_arrival, ended))
+                      window.has_purchase, last_arrival, ended, ids, at))
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
 
-def aligned_windows(length_s: float):
-    """State function for epoch-aligned tumbling windows on a run's arrival clock."""
+def aligned_windows(length_s: float, dedup_horizon_s: float | None = None):
+    """State function for epoch-aligned tumbling windows on a run's arrival clock.
+
+    With ``dedup_horizon_s``, an event whose identity was already kept within
+    that many seconds of arrivals is dropped, so each repeated event counts
+    once, at its first arrival, also when the copies land in different
+    micro-batches.
+    """
     length_us = int(round(length_s * MICROS))
+    horizon_us = None if dedup_horizon_s is None else int(round(dedup_horizon_s * MICROS))
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = key[0]
         rows = _batch_rows(pdfs)
-        window, last_arrival, ended = _load(state)
+        window, last_arrival, ended, seen = _load(state)
         events = rows[~rows["is_end"].astype(bool)]
         done = bool(rows["is_end"].astype(bool).any()) or ended
         out: list[dict] = []
+        if len(events) and horizon_us is not None:
+            fresh = seen.keep_first(events["identity"].to_numpy(dtype="int64"),
+                                    events["arrival_us"].to_numpy(dtype="int64"), horizon_us)
+            events = events[fresh]
         if len(events):
             arrival = events["arrival_us"].to_numpy(dtype="int64")
             if window is not None:
@@ -175,7 +211,7 @@ def aligned_windows(length_s: float):
         if done and window is not None:
             out.append(window.row(run_id, window.start_us + length_us, length_s))
             window = None
-        _save(state, window, last_arrival, done)
+        _save(state, window, last_arrival, done, seen)
         if out:
             yield _frame(out)
 
@@ -189,7 +225,7 @@ def event_closed_windows(length_s: float):
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = key[0]
         rows = _batch_rows(pdfs)
-        window, last_arrival, ended = _load(state)
+        window, last_arrival, ended, _ = _load(state)
         events = rows[~rows["is_end"].astype(bool)]
         out: list[dict] = []
         if len(events) and not ended:

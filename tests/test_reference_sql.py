@@ -57,6 +57,7 @@ CASES = [
     (tx.timestamp_to_micros, ref.NANOSECOND_ROUND_TRIP_SQL),
     (tx.transaction_file_stats, ref.LANDING_FILE_STATS_SQL),
     (st.stream_metrics_job, ref.WINDOW_METRICS_SQL),
+    (st.dedup_window_metrics, ref.DEDUPLICATED_WINDOW_METRICS_SQL),
     (st.stream_category_summary, ref.CATEGORY_SUMMARY_SQL),
     (st.stream_user_running_totals, ref.USER_TOTALS_SQL),
     (st.transaction_event_time_windows, ref.HOURLY_TRANSACTION_WINDOWS_SQL),

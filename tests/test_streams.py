@@ -114,3 +114,25 @@ def test_streamed_features_carry_state_across_files(spark, small_dir, scratch):
     amounts = [r[0] for r in prior.union(within).select("transaction_amount").collect() if r[0] is not None]
     got = features.where(F.col("txn_id") == row["txn_id"]).first()["rolling_avg_amount"]
     assert math.isclose(got, sum(amounts) / len(amounts), rel_tol=1e-9)
+
+
+def test_repeats_in_a_later_micro_batch_count_once(spark, scratch):
+    """A line replayed after a reconnect lands in a later file; it counts once."""
+    landing = f"{scratch}/landing"
+    first = [event_line(1, 9, 1.0, 10, 20.0, "purchase", event_id=11111),
+             event_line(2, 9, 2.0, 10, 30.0, "view", event_id=22222)]
+    replay = (3, 9, first[0][2].replace(second=3), first[0][3])
+    second = [replay, event_line(4, 9, 4.0, 10, 5.0, "purchase", event_id=33333)]
+    _land(spark, first, schemas.EVENT_LINES, landing)
+
+    def job():
+        return jobs.LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False, dedup_horizon_seconds=30)
+
+    job().run_available()
+    _land(spark, second, schemas.EVENT_LINES, landing)
+    resumed = job()
+    resumed.run_available()
+    resumed.finish_input()
+    (row,) = resumed.windows().collect()
+    assert row["event_count"] == 3
+    assert row["total_purchase_volume"] == 25.0
