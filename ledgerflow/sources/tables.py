@@ -9,6 +9,8 @@ the Parquet ``ReadSchema`` to the projection and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 
@@ -48,3 +50,20 @@ def with_min_parallelism(df: DataFrame) -> DataFrame:
 
 def read_load_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "load_runs")
+
+
+def read_nanosecond_parquet(spark: SparkSession, path: str, schema: T.StructType, ns_columns: list[str]) -> DataFrame:
+    """Read Parquet whose ``ns_columns`` hold nanosecond timestamps, as microsecond zone-less times.
+
+    Spark does not load nanosecond Parquet timestamps as timestamps, but it
+    reads them as 64-bit integers when the schema says so.  Each value is
+    then floored to whole microseconds (also before 1970) and returned as a
+    ``timestamp_ntz`` column of the same name.  ``schema`` gives the other
+    columns' types; the listed columns are read as ``bigint``.
+    """
+    from ledgerflow.operators.transactions import nanos_to_micros_ntz
+
+    fields = [T.StructField(f.name, T.LongType()) if f.name in ns_columns else f for f in schema.fields]
+    raw = spark.read.schema(T.StructType(fields)).parquet(path)
+    return raw.select(*[nanos_to_micros_ntz(F.col(c)).alias(c) if c in ns_columns else F.col(c)
+                        for c in raw.columns])

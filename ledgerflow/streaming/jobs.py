@@ -411,3 +411,16 @@ class StreamingFeatureJob(StreamJob):
 
     def features(self) -> DataFrame:
         return self.spark.read.parquet(self.features_path)
+
+
+def publish_ndjson_stream(events: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Publish a stream of decoded events as newline-delimited JSON text files.
+
+    ``events`` carries ``event_id``, ``event_us``, ``amount`` and ``type``;
+    each micro-batch appends UTF-8 text files with one JSON object per line,
+    committed once through the file sink's log.
+    """
+    lines = events.select(ev.event_json(F.col("event_id"), F.col("event_us"), F.col("amount"),
+                                        F.col("type")).alias("value"))
+    return (lines.writeStream.format("text").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(folder))

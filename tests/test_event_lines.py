@@ -98,3 +98,17 @@ def test_published_text_files_read_back_as_a_stream(spark, lines_dir, scratch):
     want = events.select("event_id", "event_us", "amount", "type")
     assert back.count() == want.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_decoded_stream_publishes_ndjson_files(spark, lines_dir, scratch):
+    from ledgerflow.streaming.jobs import publish_ndjson_stream
+    from ledgerflow.streaming.sources import landed_lines, landed_text_lines, table_location
+
+    folder, glob = table_location(spark, lines_dir, "event_lines")
+    events = ev.valid_events(landed_lines(spark, folder, glob))
+    publish_ndjson_stream(events, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    back = (ev.valid_events(spark.read.text(f"{scratch}/out").withColumnRenamed("value", "line"))
+            .select("event_id", "event_us", "amount", "type"))
+    want = evq.json_decode_events(spark, lines_dir).select("event_id", "event_us", "amount", "type")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert landed_text_lines(spark, f"{scratch}/out").isStreaming

@@ -42,3 +42,22 @@ def test_event_lines_decode_as_valid_events(spark):
                        F.countDistinct("type")).head()
     assert stats[0] == stats[1] == 0.02
     assert stats[2] >= 5 and stats[3] <= 500 and stats[4] == 3
+
+
+def test_nanosecond_parquet_reads_as_microsecond_times(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.types import StructType
+
+    from ledgerflow.sources.tables import read_nanosecond_parquet
+
+    ns = [1704067200123456789, -1_500, 0, 1704067200000000999]
+    pq.write_table(pa.table({"k": pa.array([1, 2, 3, 4], pa.int64()),
+                             "ts": pa.array(ns, pa.timestamp("ns"))}), f"{scratch}/ns.parquet")
+    schema = StructType.fromDDL("k bigint, ts timestamp_ntz")
+    rows = {r["k"]: r["ts"] for r in read_nanosecond_parquet(spark, f"{scratch}/ns.parquet", schema, ["ts"]).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    assert rows[1] == epoch + dt.timedelta(microseconds=1704067200123456)
+    assert rows[2] == epoch - dt.timedelta(microseconds=2)
+    assert rows[3] == epoch
+    assert rows[4] == epoch + dt.timedelta(microseconds=1704067200000000)
