@@ -16,14 +16,17 @@ therefore computed as a two-level prefix sum:
 2. each ``(user, block)`` is summed with a partial aggregate, and a running
    total over a user's blocks gives every block its starting offset.  This
    table has one row per ordinary user plus one per hot user's minute;
-3. the rows are shuffled once on ``(user, block)`` and a ``RANGE`` window
-   inside each block gives the running count and sum up to each row's time,
-   peers included;
-4. the block offsets are joined on the same keys, which reuses the window's
-   partitioning, so only the small offset table moves.
-
-NULL users are mapped to a non-null surrogate key plus a flag, so that the
-join is a plain equi-join whose partitioning Spark can reuse.
+3. each offset becomes a header row of its block, with a NULL time so that
+   it sorts first.  Rows and headers are range-partitioned once on
+   ``(user, block)``, and a ``RANGE`` window inside each block adds the
+   header to the running count and sum up to each row's time, peers
+   included.  No join is needed, and a hot user's blocks spread over many
+   tasks.
+
+The range partitioning on ``(user, block)`` also orders the output by user
+and time, so a sorted write needs no further shuffle (see
+:func:`features_in_user_time_order`).  NULL users map to the smallest
+user key plus a flag, so they come first.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ DEFAULT_BLOCK = "MINUTE"
 DEFAULT_HOT_ROWS = 1_000_000
 #: Block id shared by all rows of a user that is not split.
 _WHOLE_HISTORY = -(2 ** 62)
+#: User key of the NULL user, below every real id so that NULL users sort first.
+_NULL_USER = -(2 ** 63)
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 _KEYS = ["_uk", "_un", "_blk"]
@@ -53,12 +58,10 @@ def with_log_feature(df: DataFrame, amount: str = "transaction_amount",
     return df.withColumn(out, log_amount(F.col(amount)))
 
 
-def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
-                           amount: str = "transaction_amount", block: str = DEFAULT_BLOCK,
-                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Append ``cum_count`` and ``cum_sum``: the user's non-null amounts up to
-    and including each row's time (``cum_sum`` NULL while ``cum_count`` is 0)."""
-    keyed = df.select("*", F.coalesce(F.col(user), F.lit(0)).alias("_uk"), F.col(user).isNull().alias("_un"))
+def _keyed_totals(df: DataFrame, user: str, ts: str, amount: str, block: str, hot_rows: int) -> DataFrame:
+    """Rows with running ``_cc``/``_cs`` totals, range-partitioned and sorted by
+    ``(_uk, _un, _blk, ts)``; the helper key columns are kept."""
+    keyed = df.select("*", F.coalesce(F.col(user), F.lit(_NULL_USER)).alias("_uk"), F.col(user).isNull().alias("_un"))
     hot = (keyed.groupBy("_uk", "_un").agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > F.lit(hot_rows)).select("_uk", "_un", F.lit(True).alias("_hot")))
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
@@ -69,18 +72,29 @@ def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "even
 
     totals = keyed.groupBy(*_KEYS).agg(F.count(F.col(amount)).alias("_bc"), F.sum(F.col(amount)).alias("_bs"))
     earlier = Window.partitionBy("_uk", "_un").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*_KEYS,
-                            F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_oc"),
-                            F.sum("_bs").over(earlier).alias("_os"))
+    headers = totals.select(*_KEYS,
+                            F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_wc"),
+                            F.sum("_bs").over(earlier).alias("_wv"),
+                            F.lit(True).alias("_header"))
 
-    inside = Window.partitionBy(*_KEYS).orderBy(F.col(ts)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    within = keyed.withColumn("_ic", F.count(F.col(amount)).over(inside)).withColumn("_is", F.sum(F.col(amount)).over(inside))
+    rows = keyed.select("*", F.when(F.col(amount).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("_wc"),
+                        F.col(amount).cast("double").alias("_wv"), F.lit(False).alias("_header"))
+    both = rows.unionByName(headers, allowMissingColumns=True).repartitionByRange(*_KEYS)
+    inside = Window.partitionBy(*_KEYS).orderBy(F.col(ts).asc_nulls_first()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = both.select("*", F.sum("_wc").over(inside).alias("_cc"), F.sum("_wv").over(inside).alias("_cs"))
+    return running.where(~F.col("_header"))
 
-    joined = within.join(offsets, _KEYS, "inner")
-    cum_count = F.col("_oc") + F.col("_ic")
-    cum_sum = F.when(cum_count > 0, F.coalesce(F.col("_os"), F.lit(0.0)) + F.coalesce(F.col("_is"), F.lit(0.0)))
-    return joined.select(*[F.col(c) for c in df.columns],
-                         cum_count.alias("cum_count"), cum_sum.alias("cum_sum"))
+
+def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
+                           amount: str = "transaction_amount", block: str = DEFAULT_BLOCK,
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Append ``cum_count`` and ``cum_sum``: the user's non-null amounts up to
+    and including each row's time (``cum_sum`` NULL while ``cum_count`` is 0)."""
+    running = _keyed_totals(df, user, ts, amount, block, hot_rows)
+    cum_sum = F.when(F.col("_cc") > 0, F.col("_cs"))
+    return running.select(*[F.col(c) for c in df.columns],
+                          F.col("_cc").alias("cum_count"), cum_sum.alias("cum_sum"))
 
 
 def cumulative_average(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
@@ -103,3 +117,19 @@ def with_features(df: DataFrame) -> DataFrame:
     cols = df.columns
     out = with_deviation(cumulative_average(with_log_feature(df)))
     return out.select(*cols, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
+
+
+def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK,
+                                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The feature table ordered by user (NULL first) then time, ready for a sorted write.
+
+    The order comes from the range partitioning and window sort that compute
+    the averages, so Spark adds no second shuffle for it.
+    """
+    running = _keyed_totals(with_log_feature(df), "user_id", "event_timestamp", "transaction_amount",
+                            block, hot_rows)
+    avg = F.when(F.col("_cc") > 0, F.col("_cs")) / F.col("_cc")
+    ordered = running.select("*", avg.alias("rolling_avg_amount")).orderBy(
+        *_KEYS, F.col("event_timestamp").asc_nulls_first())
+    out = with_deviation(ordered)
+    return out.select(*df.columns, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")

@@ -62,7 +62,7 @@ def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_pa
         tx = txo.dedup_transactions(tx)
     out = FeatureOutputs(f"{output_path}/features", f"{output_path}/summary")
     write_summary(tx, out.summary_path)
-    write_features(build_features(tx), out.features_path)
+    feat.features_in_user_time_order(tx).write.mode("overwrite").parquet(out.features_path)
     return out
 
 
