@@ -42,8 +42,6 @@ REASONS = ["not_json", "not_object", "bad_timestamp", "missing_type", "bad_amoun
 #: Microseconds in a second, for epoch conversions.
 MICROS = 1_000_000
 
-EVENT_COLUMNS = ["event_id", "event_us", "amount", "type"]
-
 
 def is_blank(line: Column) -> Column:
     """True when the line holds nothing but white space (or is empty)."""
@@ -112,11 +110,6 @@ def valid_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("line_status"))
 
 
-def arrival_micros(arrival: Column) -> Column:
-    """Epoch microseconds of an arrival instant."""
-    return F.unix_micros(arrival)
-
-
 def latency_ms(arrival: Column, event_us: Column) -> Column:
     """Milliseconds from the event's own stamp to its arrival; not clamped."""
     return (F.unix_micros(arrival) - event_us) / F.lit(1000.0)

@@ -5,16 +5,13 @@ group's ``n`` non-null values sorted as ``x_0 .. x_{n-1}`` the p-percentile
 sits at ``h = (n - 1) p`` and equals ``x_floor(h) + (h - floor(h)) *
 (x_floor(h)+1 - x_floor(h))``, the rule NumPy uses by default.
 
-Two exact forms are offered:
-
-* :func:`exact_percentiles` selects the order statistics with distributed
-  aggregations and never gathers a group in one task, so a group holding a
-  third of a 100 TB table is still spread over the cluster.  Use it for
-  groups whose size grows with the data (categories, runs, types, hours).
-* :func:`windowed_percentile_columns` is Spark's ``percentile`` aggregate,
-  which keeps a value-count map per group.  It is the right tool when a
-  group is bounded by construction, such as one five-second window of one
-  connection, and it is the form that works inside a streaming aggregation.
+:func:`exact_percentiles` selects the order statistics with distributed
+aggregations and never gathers a group in one task, so a group holding a
+third of a 100 TB table is still spread over the cluster.  Use it for groups
+whose size grows with the data (categories, runs, types, hours).  A group
+that is bounded by construction, such as one five-second window of one
+connection, can instead keep its values as a sorted list
+(:func:`ledgerflow.operators.windows.interpolate_sorted`).
 
 :func:`approx_percentiles` is ``percentile_approx``, a mergeable sketch with
 bounded memory per group.
@@ -139,23 +136,6 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     return picked.select(*out)
 
 
-def windowed_percentile_columns(value: Column, percentiles: Sequence[float] = DEFAULT_PERCENTILES,
-                                names: Sequence[str] = DEFAULT_NAMES) -> list[Column]:
-    """Aggregate expressions for exact percentiles of a bounded group.
-
-    Spark's ``percentile`` keeps a map of distinct values to counts for each
-    group, so use this only where a group is bounded by construction.  The
-    result columns are named ``names``.
-    """
-    arr = F.percentile(value, list(percentiles))
-    return [F.element_at(arr, i + 1).alias(name) for i, name in enumerate(names)]
-
-
-def percentile_array(value: Column, percentiles: Sequence[float] = DEFAULT_PERCENTILES) -> Column:
-    """The bounded-group exact percentile aggregate as one array column."""
-    return F.percentile(value, list(percentiles))
-
-
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                        percentiles: Sequence[float] = DEFAULT_PERCENTILES,
                        names: Sequence[str] = DEFAULT_NAMES,

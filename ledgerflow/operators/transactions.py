@@ -52,7 +52,7 @@ def dedup_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["txn_id"])
 
 
-def reject_reason(tx_cols: dict[str, Column] | None = None) -> Column:
+def reject_reason() -> Column:
     """The first validation rule a transaction fails, or NULL if it passes."""
     user = F.col("user_id")
     amount = F.col("transaction_amount")
@@ -241,8 +241,3 @@ def file_stats(tx: DataFrame) -> DataFrame:
 def amounts_of(tx: DataFrame) -> DataFrame:
     """Per category, the count of non-null amounts (groups with none included)."""
     return tx.groupBy("category_code").agg(F.count("transaction_amount").alias("n_amounts"))
-
-
-def with_group_counts(percentiles: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach percentile rows to every group, NULL percentiles where a group had no values."""
-    return join_null_safe(groups, percentiles, keys, "left")
