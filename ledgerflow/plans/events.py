@@ -96,6 +96,13 @@ def filter_event_type(spark: SparkSession, base_dir: str, event_type: str = "pur
             .select("line_no", "run_id", "arrival_ts", "event_id", "event_us", "amount", "type"))
 
 
+def json_encode_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid event encoded as a one-line JSON object, beside its line number and run."""
+    events = ev.valid_events(read_event_lines(spark, base_dir))
+    return events.select("line_no", "run_id",
+                         ev.event_json(F.col("event_id"), F.col("event_us"), F.col("amount"), F.col("type")).alias("line"))
+
+
 def ndjson_event_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish valid events as newline-delimited JSON text files; returns the published lines.
 

@@ -387,3 +387,11 @@ SELECT date_trunc('hour', event_timestamp) AS window_start, count(*) AS txn_coun
        sum(transaction_amount) AS total_volume, max(transaction_amount) AS max_amount
 FROM transactions GROUP BY 1
 """
+
+ALL_EVENT_LINES_SQL = """
+SELECT * FROM event_lines
+"""
+
+SORTED_CATEGORY_SUMMARY_SQL = CATEGORY_SUMMARY_SQL + """
+ORDER BY category_code NULLS FIRST
+"""

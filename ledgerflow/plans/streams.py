@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow import schemas
+
 from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.session import new_work_path
 from ledgerflow.sources import read_load_runs
 from ledgerflow.streaming import jobs
-from ledgerflow.streaming.sources import table_location
+from ledgerflow.streaming.sources import landed_lines, table_location
 
 WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throughput",
                   "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume"]
@@ -77,6 +79,32 @@ def dedup_window_metrics(spark: SparkSession, base_dir: str, horizon_seconds: fl
                                 "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume")
 
 
+def stream_lines_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The received lines read as a stream from their landing place and written by a file sink."""
+    folder, glob = _lines(spark, base_dir)
+    out = new_work_path(spark, "stream_lines_source")
+    query = (landed_lines(spark, folder, glob).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start(f"{out}/lines"))
+    query.awaitTermination()
+    return spark.read.schema(schemas.EVENT_LINES).parquet(f"{out}/lines")
+
+
+def stream_tumbling_window(spark: SparkSession, base_dir: str, watermark: str = "10 seconds") -> DataFrame:
+    """Five-second arrival windows per run with Spark's ``window()`` under a watermark.
+
+    Each window is emitted once, when the watermark passes its end; the end of
+    input is signalled so that the last windows are emitted too.  Across runs
+    landed out of time order a global watermark drops late runs, which is
+    why the stream metrics job keeps a clock per run instead.
+    """
+    folder, glob = _lines(spark, base_dir)
+    job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "stream_tumbling_window"), glob=glob,
+                                  watermark=watermark, clock="arrival", state_partitions=_cores(spark))
+    job.run_available()
+    job.finish_input()
+    return job.windows()
+
+
 def stream_event_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """The consumer's own window rule per run; a run's last open window is not emitted."""
     folder, glob = _lines(spark, base_dir)

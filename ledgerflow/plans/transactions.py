@@ -26,6 +26,30 @@ from ledgerflow.sources import read_transactions, table_path
 DEFAULT_AS_OF = dt.datetime(2024, 1, 15, 0, 0, 0)
 
 
+def scan_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All landed transactions, read with the declared schema."""
+    return fj.read_landed(spark, table_path(base_dir, "transactions"))
+
+
+def sink_parquet_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the transactions twice to one place, the second write replacing the first; read back."""
+    path = new_work_path(spark, "sink_parquet_overwrite")
+    rows = read_transactions(spark, base_dir)
+    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def sort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category summary in category order, NULL first."""
+    return txo.sort_summary(txo.category_summary(read_transactions(spark, base_dir)))
+
+
+def sort_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table in user (NULL first) then time order, ordered by the one shuffle that computes it."""
+    return feat.features_in_user_time_order(read_transactions(spark, base_dir))
+
+
 def log_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     """ln(1 + amount) for every transaction."""
     tx = read_transactions(spark, base_dir)

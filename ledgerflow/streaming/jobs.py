@@ -30,7 +30,7 @@ from ledgerflow.functions import events as ev
 from ledgerflow.functions.formatting import window_report_text
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import transactions as txo
-from ledgerflow.operators.keys import join_null_safe
+from ledgerflow.operators import windows as win
 from ledgerflow.plans.user_state import UserTotalsTable
 from ledgerflow.sources.versioned import VersionedTable, replace_by_key
 from ledgerflow.streaming import run_windows as rw
@@ -192,7 +192,11 @@ class LineWindowJob(StreamJob):
 
 
 class EventTimeWindowJob(StreamJob):
-    """Five-second windows of the events' own timestamps, per run.
+    """Five-second windows per run on a watermarked clock, with Spark's ``window()``.
+
+    ``clock="event"`` windows the events' own timestamps and reports counts
+    and purchase volume; ``clock="arrival"`` windows the arrival time and
+    reports the full metrics (throughput and exact latency percentiles too).
 
     With ``watermark=None`` every window stays open and each micro-batch
     upserts the windows it touched into a versioned table, so late events
@@ -203,10 +207,16 @@ class EventTimeWindowJob(StreamJob):
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                  window_seconds: int = 5, watermark: str | None = None,
-                 max_files_per_trigger: int | None = None, state_partitions: int | None = None):
+                 max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+                 clock: str = "event"):
         super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
+        if clock not in ("event", "arrival"):
+            raise ValueError(f"unknown clock {clock!r}")
+        if clock == "arrival" and watermark is None:
+            raise ValueError("arrival-clock windows are emitted under a watermark")
         self.window_seconds = window_seconds
         self.watermark = watermark
+        self.clock = clock
         self.table = VersionedTable(spark, f"{self.out_dir}/table", _EVENT_WINDOW_SCHEMA,
                                     replace_by_key(["run_id", "window_start"]))
         self.sink_path = f"{self.out_dir}/windows"
@@ -217,17 +227,29 @@ class EventTimeWindowJob(StreamJob):
             landed_lines(self.spark, self.control_dir))
         decoded = ev.with_decoded_event(lines)
         status = F.col("line_status")
+        clock = F.col("arrival_ts") if self.clock == "arrival" else F.timestamp_micros("event_us")
         timed = (decoded.where(status.isin(ev.VALID, ev.END_OF_INPUT))
-                 .withColumn("event_ts", F.when(status == ev.END_OF_INPUT, F.lit(END_OF_TIME))
-                             .otherwise(F.timestamp_micros("event_us"))))
+                 .withColumn("event_ts", F.when(status == ev.END_OF_INPUT, F.lit(END_OF_TIME)).otherwise(clock)))
         if self.watermark is not None:
             timed = timed.withWatermark("event_ts", self.watermark)
-        events = timed.where(status == ev.VALID)
-        agg = (events.groupBy("run_id", F.window("event_ts", f"{self.window_seconds} seconds").alias("w"))
-               .agg(F.count(F.lit(1)).alias("event_count"),
-                    F.sum(F.when(ev.is_purchase(F.col("type")), F.col("amount"))).alias("total_purchase_volume"))
-               .select("run_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "event_count", "total_purchase_volume"))
+        # Drop the end-of-input rows with a predicate on the event-time column:
+        # Spark keeps such a filter above the watermark, so those rows still
+        # advance it (a filter on any other column would be pushed below).
+        events = timed.where(F.col("event_ts") < F.lit(END_OF_TIME))
+        window = F.window("event_ts", f"{self.window_seconds} seconds").alias("w")
+        if self.clock == "arrival":
+            grouped = (ev.with_latency(events).groupBy("run_id", window).agg(*win.metric_aggregates())
+                       .select("run_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                               "event_count", "total_purchase_volume", "_latencies"))
+            metrics = win.finish_metrics(grouped, self.window_seconds)
+            agg = metrics.select("run_id", "window_start", "window_end", "event_count", "throughput",
+                                 "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume")
+        else:
+            agg = (events.groupBy("run_id", window)
+                   .agg(F.count(F.lit(1)).alias("event_count"),
+                        F.sum(F.when(ev.is_purchase(F.col("type")), F.col("amount"))).alias("total_purchase_volume"))
+                   .select("run_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                           "event_count", "total_purchase_volume"))
         if self.watermark is None:
             writer = (agg.writeStream.outputMode("update")
                       .foreachBatch(lambda df, batch_id: self.table.upsert_batch(df, batch_id))
@@ -346,7 +368,7 @@ class HourlyDropJob(StreamJob):
             landed_transactions(self.spark, self.control_dir))
         timed = tx.withColumn("ts", F.when(F.col("txn_id").isNull(), F.lit(END_OF_TIME))
                               .otherwise(ntz_instant(F.col("event_timestamp"))))
-        rows = timed.withWatermark("ts", self.watermark).where(F.col("txn_id").isNotNull())
+        rows = timed.withWatermark("ts", self.watermark).where(F.col("ts") < F.lit(END_OF_TIME))
         agg = (rows.groupBy(F.window("ts", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("txn_count"),
                     F.sum("transaction_amount").alias("total_volume"),

@@ -57,6 +57,12 @@ CASES = [
     (tx.timestamp_to_micros, ref.NANOSECOND_ROUND_TRIP_SQL),
     (tx.transaction_file_stats, ref.LANDING_FILE_STATS_SQL),
     (st.stream_metrics_job, ref.WINDOW_METRICS_SQL),
+    (st.stream_tumbling_window, ref.WINDOW_METRICS_SQL),
+    (st.stream_lines_source, ref.ALL_EVENT_LINES_SQL),
+    (tx.scan_parquet, ref.ALL_TRANSACTIONS_SQL),
+    (tx.sink_parquet_overwrite, ref.ALL_TRANSACTIONS_SQL),
+    (tx.sort_summary, ref.SORTED_CATEGORY_SUMMARY_SQL),
+    (tx.sort_features, ref.FEATURE_TABLE_SQL),
     (st.dedup_window_metrics, ref.DEDUPLICATED_WINDOW_METRICS_SQL),
     (st.stream_category_summary, ref.CATEGORY_SUMMARY_SQL),
     (st.stream_user_running_totals, ref.USER_TOTALS_SQL),

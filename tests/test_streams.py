@@ -136,3 +136,14 @@ def test_repeats_in_a_later_micro_batch_count_once(spark, scratch):
     (row,) = resumed.windows().collect()
     assert row["event_count"] == 3
     assert row["total_purchase_volume"] == 25.0
+
+
+def test_watermark_jobs_emit_every_window_at_end_of_input(spark, small_dir):
+    """In one micro-batch nothing is late, so after the end of input every row is in an emitted window."""
+    from ledgerflow.plans import events as evq
+    from ledgerflow.plans import streams
+
+    events = streams.late_event_drop_stream(spark, small_dir)
+    assert events.agg(F.sum("event_count")).head()[0] == evq.json_decode_events(spark, small_dir).count()
+    hours = streams.late_transaction_drop_stream(spark, small_dir)
+    assert hours.agg(F.sum("txn_count")).head()[0] == read_transactions(spark, small_dir).count()
