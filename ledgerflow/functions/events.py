@@ -60,6 +60,20 @@ _EVENT_FIELDS = "timestamp DOUBLE, type STRING, amount DOUBLE, event_id BIGINT"
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
+def _typed_fields(lines: DataFrame, line: Column) -> Column:
+    """The four fields as a struct, a field of the wrong JSON type becoming NULL alone.
+
+    With JSON partial results (Spark's default) one ``from_json`` does this.
+    A session that turned them off would null the whole record for one bad
+    field, so then each field is read by its own ``from_json``.
+    """
+    partial = lines.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true")
+    if str(partial).lower() != "false":
+        return F.from_json(line, _EVENT_FIELDS, _JSON_OPTIONS)
+    fields = [f.strip().split(" ") for f in _EVENT_FIELDS.split(",")]
+    return F.struct(*[F.from_json(line, f"{name} {kind}", _JSON_OPTIONS)[name].alias(name) for name, kind in fields])
+
+
 def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Append ``line_status`` and the decoded event fields to ``lines``.
 
@@ -79,8 +93,7 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # down next to the scan, where it would parse every line a second time
     # (and before any spreading of a small scan over the cores).
     parsed = lines.select("*", F.inline(F.array(F.struct(
-        F.json_object_keys(line).alias("_keys"),
-        F.from_json(line, _EVENT_FIELDS, _JSON_OPTIONS).alias("_f")))))
+        F.json_object_keys(line).alias("_keys"), _typed_fields(lines, line).alias("_f")))))
     keys, fields = F.col("_keys"), F.col("_f")
     status = (F.when(line.isNull(), F.lit(END_OF_INPUT))
               .when(is_blank(line), F.lit(BLANK))

@@ -112,3 +112,15 @@ def test_decoded_stream_publishes_ndjson_files(spark, lines_dir, scratch):
     want = evq.json_decode_events(spark, lines_dir).select("event_id", "event_us", "amount", "type")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert landed_text_lines(spark, f"{scratch}/out").isStreaming
+
+
+def test_decoding_without_json_partial_results(spark, lines_dir):
+    from ledgerflow.sources import read_event_lines
+
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
+    try:
+        decoded = {r["line_no"]: r for r in ev.with_decoded_event(read_event_lines(spark, lines_dir)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.json.enablePartialResults")
+    for i, (text, status, *_rest) in enumerate(LINES):
+        assert decoded[i]["line_status"] == status, text
