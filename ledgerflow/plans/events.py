@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import events as ev
 from ledgerflow.functions.formatting import window_report_text
+from ledgerflow.operators import closed_windows
 from ledgerflow.operators import windows as win
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
@@ -289,3 +290,15 @@ def load_level_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("target_rate", "runs", "crashed_runs",
                       F.coalesce(F.col("valid_events"), F.lit(0)).alias("valid_events"),
                       "p50_ms", "p95_ms", "p99_ms", "peak_throughput")
+
+
+def event_closed_windows(spark: SparkSession, base_dir: str, length_s: float = 5.0) -> DataFrame:
+    """The consumer's drifting windows per run, computed in batch without gathering a run.
+
+    Equal to the streamed form's result; see
+    :mod:`ledgerflow.operators.closed_windows` for the pointer-doubling plan.
+    """
+    work = new_work_path(spark, "event_closed_windows")
+    events = staged_events(spark, base_dir, "event_closed_windows")
+    starts = read_load_runs(spark, base_dir).select("run_id", "started_at")
+    return closed_windows.event_closed_windows(spark, events, starts, work, length_s)

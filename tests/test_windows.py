@@ -118,3 +118,16 @@ def test_restart_in_the_middle_of_a_run_matches_one_run(spark, events_dir, scrat
         _check_aligned(resumed.windows().collect(), ALIGNED)
     else:
         _check_event_closed(resumed.windows().collect())
+
+
+def test_batch_event_closed_windows_on_hand_made_events(spark, events_dir):
+    _check_event_closed(evq.event_closed_windows(spark, events_dir).collect())
+
+
+@pytest.mark.parametrize("table_set", ["small", "odd"])
+def test_batch_event_closed_windows_equal_the_streamed_form(spark, small_dir, odd_dir, table_set):
+    from tests.conftest import assert_same_rows
+
+    base = small_dir if table_set == "small" else odd_dir
+    streamed = streams.stream_event_closed_window(spark, base).toPandas()
+    assert_same_rows(evq.event_closed_windows(spark, base), streamed)
