@@ -50,9 +50,12 @@ def _first_at_or_after(targets: DataFrame, arrivals: DataFrame, bucket_us: int)
     marks = arrivals.select("run_id", F.lit(None).cast("bigint").alias("node"), F.col("a").alias("t"),
                             F.lit(False).alias("_probe"))
     both = probe.unionByName(marks).withColumn("_bk", bucket)
-    # Probes sort before arrivals of the same time, so an arrival equal to the target is found.
-    ahead = (Window.partitionBy("run_id", "_bk").orderBy(F.col("t"), F.col("_probe").desc())
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # A running minimum in descending time order is the minimum over all later
+    # times (a running frame is linear; a frame to the end would be quadratic).
+    # Arrivals sort before probes of the same time, so an arrival equal to the
+    # target is found.
+    ahead = (Window.partitionBy("run_id", "_bk").orderBy(F.col("t").desc(), F.col("_probe").asc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (both.withColumn("_next", F.min(F.when(~F.col("_probe"), F.col("t"))).over(ahead))
              .where(F.col("_probe")).select("run_id", "node", "t", "_bk", "_next"))
 
@@ -122,9 +125,19 @@ def event_closed_windows(spark: SparkSession, events: DataFrame, starts: DataFra
     st = starts.select("run_id", F.unix_micros("started_at").alias("started_us"))
     bounds = boundaries(spark, ev, st, work_dir, length_s)
 
-    # The closer of a boundary is its first row in line order; a landing repeat of it opens the next window.
+    # The closer of a boundary is its first row in line order; a landing repeat
+    # of it opens the next window.  Only rows at a boundary's arrival need a
+    # position, so the ranking runs over those few rows alone.
+    at_bound = ev.join(bounds.select("run_id", F.col("boundary").alias("arrival_us")), ["run_id", "arrival_us"],
+                       "left_semi")
     order = Window.partitionBy("run_id", "arrival_us").orderBy("line_no", "latency_ms", "amount")
-    ev = ev.withColumn("_pos", F.row_number().over(order))
+    firsts = (at_bound.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") == 1)
+              .select("run_id", "arrival_us", "line_no", F.lit(True).alias("_closer")))
+    keyed = ev.join(firsts, ["run_id", "arrival_us", "line_no"], "left")
+    copies = Window.partitionBy("run_id", "arrival_us", "line_no").orderBy("latency_ms", "amount")
+    closers = keyed.where(F.col("_closer")).withColumn("_pos", F.row_number().over(copies))
+    others = keyed.where(F.col("_closer").isNull()).withColumn("_pos", F.lit(2))
+    ev = closers.unionByName(others).drop("_closer")
     bucket = F.floor(F.col("arrival_us") / F.lit(length_us)).cast("bigint")
     ev = ev.withColumn("_bk", bucket)
 
