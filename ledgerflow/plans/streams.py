@@ -22,9 +22,13 @@ WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throug
                   "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume"]
 
 
-def _cores(spark: SparkSession) -> int:
-    """State partitions for the catalogue's stream queries: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def _cores(spark: SparkSession) -> int | None:
+    """State partitions for the catalogue's stream queries: one per core of the cluster
+    (None keeps the session's setting where the core count is not exposed)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
 
 
 def _lines(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:

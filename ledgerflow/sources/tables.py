@@ -42,8 +42,12 @@ def read_event_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_min_parallelism(df: DataFrame) -> DataFrame:
     """``df`` unchanged when its scan already has a task per core, else spread evenly."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # a remote session exposes no partition counts; keep the scan as it is
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
