@@ -56,8 +56,8 @@ def json_decode_events(spark: SparkSession, base_dir: str) -> DataFrame:
         "line_no", "run_id", "arrival_ts", "event_id", "event_us", "amount", "type")
 
 
-def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unusable, non-blank lines with the first rule they break."""
+def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable, non-blank lines with the first rule they break, computed in batch."""
     decoded = decoded_lines(spark, base_dir)
     return (decoded.where(F.col("line_status").isin(*ev.REASONS))
             .select("line_no", "run_id", "arrival_ts", "line", F.col("line_status").alias("reason")))
@@ -157,7 +157,8 @@ def approx_window_latency_percentiles(spark: SparkSession, base_dir: str, accura
     return out.select("run_id", "window_start", "event_count", "p50_ms", "p95_ms", "p99_ms")
 
 
-def window_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def window_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text report of every five-second window, computed in batch."""
     m = window_metrics(spark, base_dir)
     return m.select("run_id", "window_start",
                     window_report_text(F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"),

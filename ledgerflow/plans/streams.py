@@ -67,6 +67,24 @@ def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.windows().select(*WINDOW_COLUMNS)
 
 
+def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable lines set aside with their reason by the stream job, as its quarantine table."""
+    folder, glob = _lines(spark, base_dir)
+    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "bad_line_quarantine"), glob=glob,
+                             windows=False, state_partitions=_cores(spark))
+    job.run_available()
+    return job.quarantined()
+
+
+def window_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report the stream job writes for each five-second window when it closes."""
+    folder, glob = _lines(spark, base_dir)
+    job = metrics_job(spark, folder, new_work_path(spark, "window_report"), glob=glob)
+    job.run_available()
+    job.finish_input()
+    return job.windows().select("run_id", "window_start", "report")
+
+
 def dedup_window_metrics(spark: SparkSession, base_dir: str, horizon_seconds: float = 30.0) -> DataFrame:
     """Window metrics, streamed, with each repeated event counted once at its first arrival.
 

@@ -115,8 +115,12 @@ class LineWindowJob(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                  rule: str = "aligned", window_seconds: float = 5.0, load_runs: DataFrame | None = None,
                  max_files_per_trigger: int | None = None, quarantine: bool = True,
-                 state_partitions: int | None = None, dedup_horizon_seconds: float | None = None):
+                 state_partitions: int | None = None, dedup_horizon_seconds: float | None = None,
+                 windows: bool = True):
         super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
+        if not (windows or quarantine):
+            raise ValueError("the job needs windows, quarantine or both")
+        self.with_windows = windows
         if dedup_horizon_seconds is not None and rule != "aligned":
             raise ValueError("repeated events can only be dropped with the aligned rule")
         self.dedup_horizon = dedup_horizon_seconds
@@ -154,16 +158,19 @@ class LineWindowJob(StreamJob):
 
     def start(self) -> list[StreamingQuery]:
         decoded = ev.with_decoded_event(self._lines())
-        step = (rw.aligned_windows(self.window_seconds, self.dedup_horizon) if self.rule == "aligned"
-                else rw.event_closed_windows(self.window_seconds))
-        windows = (self._state_input(decoded).groupBy("run_id")
-                   .applyInPandasWithState(step, rw.OUTPUT_SCHEMA, rw.STATE_SCHEMA, "append",
-                                           GroupStateTimeout.NoTimeout))
-        windows = windows.withColumn("report", window_report_text(
-            F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"), F.col("total_purchase_volume")))
-        queries = [self._trigger(windows.writeStream.format("parquet").outputMode("append")
-                                 .option("checkpointLocation", self.checkpoint("windows")))
-                   .start(self.windows_path)]
+        queries = []
+        if self.with_windows:
+            step = (rw.aligned_windows(self.window_seconds, self.dedup_horizon) if self.rule == "aligned"
+                    else rw.event_closed_windows(self.window_seconds))
+            windows = (self._state_input(decoded).groupBy("run_id")
+                       .applyInPandasWithState(step, rw.OUTPUT_SCHEMA, rw.STATE_SCHEMA, "append",
+                                               GroupStateTimeout.NoTimeout))
+            windows = windows.withColumn("report", window_report_text(
+                F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"),
+                F.col("total_purchase_volume")))
+            queries.append(self._trigger(windows.writeStream.format("parquet").outputMode("append")
+                                         .option("checkpointLocation", self.checkpoint("windows")))
+                           .start(self.windows_path))
         if self.quarantine:
             bad = (decoded.where(F.col("line_status").isin(*ev.REASONS))
                    .select("line_no", "run_id", "arrival_ts", "line", F.col("line_status").alias("reason")))
@@ -174,6 +181,8 @@ class LineWindowJob(StreamJob):
 
     def finish_input(self) -> None:
         """Mark the end of every run seen so far and emit the runs' last windows."""
+        if not self.with_windows:
+            return
         landed = self.spark.read.schema(schemas.EVENT_LINES)
         if self.glob:
             landed = landed.option("pathGlobFilter", self.glob)

@@ -56,7 +56,7 @@ def test_each_line_decodes_as_expected(spark, lines_dir):
 
 
 def test_quarantine_and_quality_counts(spark, lines_dir):
-    bad = evq.bad_line_quarantine(spark, lines_dir).collect()
+    bad = evq.quarantined_lines(spark, lines_dir).collect()
     expected_bad = [s for _, s, *_ in LINES if s not in ("valid", "blank")]
     assert sorted(r["reason"] for r in bad) == sorted(expected_bad)
     (quality,) = evq.line_quality_summary(spark, lines_dir).collect()

@@ -38,7 +38,7 @@ def test_sorted_feature_table_shuffles_the_rows_once(spark, small_dir):
     assert "hashpartitioning" not in big_side
 
 
-@pytest.mark.parametrize("query", [evq.json_decode_events, evq.window_report, evq.load_test_report,
+@pytest.mark.parametrize("query", [evq.json_decode_events, evq.window_reports, evq.load_test_report,
                                    tx.feature_job, tx.running_avg, tx.amount_percentiles_by_category])
 def test_batch_queries_run_without_python(spark, small_dir, query):
     text = plan(query(spark, small_dir))

@@ -14,7 +14,8 @@ from tests.conftest import assert_same_rows, duckdb_frame
 CASES = [
     (ev.drop_blank_lines, ref.LINES_WITHOUT_BLANKS_SQL),
     (ev.json_decode_events, ref.DECODED_EVENTS_SQL),
-    (ev.bad_line_quarantine, ref.QUARANTINED_LINES_SQL),
+    (ev.quarantined_lines, ref.QUARANTINED_LINES_SQL),
+    (st.bad_line_quarantine, ref.QUARANTINED_LINES_SQL),
     (ev.line_quality_summary, ref.LINE_QUALITY_PER_RUN_SQL),
     (ev.quarantine_reason_summary, ref.QUARANTINE_REASONS_PER_RUN_SQL),
     (ev.event_latency, ref.EVENT_LATENCIES_SQL),

@@ -77,7 +77,7 @@ def test_aligned_windows_streamed_hold_back_then_drain(spark, events_dir, scratc
 
 
 def test_window_report_text(spark, events_dir):
-    reports = {_seconds(r["window_start"]): r["report"] for r in evq.window_report(spark, events_dir).collect()}
+    reports = {_seconds(r["window_start"]): r["report"] for r in evq.window_reports(spark, events_dir).collect()}
     assert reports[0] == ("Throughput: 0.60 msg/s\nLatencies - p50: 20.00ms | p95: 29.00ms | p99: 29.80ms\n"
                           "State: {'total_purchase_volume': 125.5}")
     assert reports[10].endswith("State: {}")
@@ -131,3 +131,9 @@ def test_batch_event_closed_windows_equal_the_streamed_form(spark, small_dir, od
     base = small_dir if table_set == "small" else odd_dir
     streamed = streams.stream_event_closed_window(spark, base).toPandas()
     assert_same_rows(evq.event_closed_windows(spark, base), streamed)
+
+
+def test_streamed_reports_equal_batch_reports(spark, small_dir):
+    from tests.conftest import assert_same_rows
+
+    assert_same_rows(streams.window_report(spark, small_dir), evq.window_reports(spark, small_dir).toPandas())
