@@ -41,11 +41,16 @@ def _digits(k: Column) -> tuple[Column, Column]:
     return whole.cast("string"), frac
 
 
+def _sign(x: Column) -> Column:
+    """``-`` for negative values, negative zero included (its text keeps the sign)."""
+    return F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+
+
 def fixed2(x: Column) -> Column:
     """Text of ``x`` with exactly two decimals, correctly rounded (like ``'%.2f'``)."""
     k = hundredths(x)
     whole, frac = _digits(k)
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    sign = _sign(x)
     return F.concat(sign, whole, F.lit("."), F.lpad(frac.cast("string"), 2, "0"))
 
 
@@ -54,7 +59,7 @@ def shortest2(x: Column) -> Column:
     form that reads back as that value (``123.4``, ``123.0``, ``0.05``)."""
     k = hundredths(x)
     whole, frac = _digits(k)
-    sign = F.when(k < 0, F.lit("-")).otherwise(F.lit(""))
+    sign = _sign(x)
     tail = F.when(F.pmod(frac, F.lit(10)) == 0, (frac / F.lit(10)).cast("bigint").cast("string")) \
         .otherwise(F.lpad(frac.cast("string"), 2, "0"))
     return F.concat(sign, whole, F.lit("."), tail)
