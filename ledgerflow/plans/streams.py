@@ -79,7 +79,8 @@ def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report the stream job writes for each five-second window when it closes."""
     folder, glob = _lines(spark, base_dir)
-    job = metrics_job(spark, folder, new_work_path(spark, "window_report"), glob=glob)
+    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "window_report"), glob=glob, rule="aligned",
+                             quarantine=False, state_partitions=_cores(spark))
     job.run_available()
     job.finish_input()
     return job.windows().select("run_id", "window_start", "report")
