@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keys import join_null_safe
 
 #: The category codes the feature job's input is meant to hold.
 VALID_CATEGORIES = ["A", "B", "C", "D"]
