@@ -31,7 +31,7 @@ def _stream_metrics(spark, args) -> None:
     from ledgerflow.plans.streams import metrics_job
 
     job = metrics_job(spark, args.landing, args.output, glob=args.glob,
-                      max_files_per_trigger=args.max_files_per_trigger)
+                      max_files_per_trigger=args.max_files_per_trigger, state_partitions=args.state_partitions)
     job.run_available()
     if args.finish:
         job.finish_input()
@@ -41,7 +41,7 @@ def _event_closed(spark, args) -> None:
     from ledgerflow.plans.streams import event_closed_job
 
     job = event_closed_job(spark, args.landing, args.load_runs, args.output, glob=args.glob,
-                           max_files_per_trigger=args.max_files_per_trigger)
+                           max_files_per_trigger=args.max_files_per_trigger, state_partitions=args.state_partitions)
     job.run_available()
 
 
@@ -70,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True, help="job folder: sinks and checkpoints")
         p.add_argument("--glob", default=None, help="only stream files matching this name pattern")
         p.add_argument("--max-files-per-trigger", type=int, default=None)
+        p.add_argument("--state-partitions", type=int, default=None,
+                       help="state store partitions, fixed at the job's first run (default: one per core)")
         if name == "stream-metrics":
             p.add_argument("--finish", action="store_true", help="input has ended: emit the last windows")
         else:
