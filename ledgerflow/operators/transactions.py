@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 #: The category codes the feature job's input is meant to hold.
 VALID_CATEGORIES = ["A", "B", "C", "D"]
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+#: The epoch as a zone-less time, written as text so no time zone touches it.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal with the wall-clock reading of ``value``.
+
+    A naive ``datetime`` handed to ``lit`` is read in the Python process's
+    local zone; going through text keeps the wall clock as written.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def category_summary(tx: DataFrame) -> DataFrame:
@@ -163,7 +173,7 @@ def user_category_mix(tx: DataFrame) -> DataFrame:
 
 def user_features_as_of(tx: DataFrame, instant: _dt.datetime) -> DataFrame:
     """Each user's row count, mean amount and latest time over rows at or before ``instant``."""
-    return (tx.where(F.col("user_id").isNotNull() & (F.col("event_timestamp") <= F.lit(instant).cast("timestamp_ntz")))
+    return (tx.where(F.col("user_id").isNotNull() & (F.col("event_timestamp") <= ntz_literal(instant)))
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.avg("transaction_amount").alias("avg_amount"),

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.events import MICROS
-from ledgerflow.operators.transactions import round_half_even
+from ledgerflow.operators.transactions import ntz_literal, round_half_even
 
 #: The category codes and their cumulative probabilities (A 0.1, B 0.2, C 0.5, D 0.2).
 CATEGORY_THRESHOLDS = [("A", 0.1), ("B", 0.3), ("C", 0.8), ("D", 1.0)]
@@ -60,7 +60,7 @@ def generate_transactions(spark: SparkSession, num_rows: int, seed: int = 42,
     for code, threshold in CATEGORY_THRESHOLDS[1:-1]:
         category = category.when(u_cat < F.lit(threshold), F.lit(code))
     category = category.otherwise(F.lit(CATEGORY_THRESHOLDS[-1][0]))
-    start = F.lit(TRANSACTIONS_START).cast("timestamp_ntz")
+    start = ntz_literal(TRANSACTIONS_START)
     return spark.range(num_rows).select(
         (rid + F.lit(1)).alias("txn_id"),
         (F.lit(1000) + F.floor(u_user * F.lit(8999))).cast("bigint").alias("user_id"),

@@ -298,7 +298,7 @@ def ntz_instant(ts) -> F.Column:
 
 def instant_ntz(ts) -> F.Column:
     """The UTC wall-clock reading of an instant, as a zone-less time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), txo.ntz_literal(dt.datetime(1970, 1, 1)))
 
 
 class UpsertAggregateJob(StreamJob):
