@@ -23,7 +23,7 @@ log = logging.getLogger("ledgerflow")
 def _feature_job(spark, args) -> None:
     from ledgerflow.plans.feature_job import run_feature_job
 
-    out = run_feature_job(spark, args.input, args.output, dedup=args.dedup)
+    out = run_feature_job(spark, args.input, args.output, dedup=args.dedup, hot_rows=args.hot_rows)
     log.info("features written to %s, summary to %s", out.features_path, out.summary_path)
 
 
@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--input", nargs="+", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--dedup", action="store_true", help="drop repeated transaction rows first")
+    p.add_argument("--hot-rows", type=int, default=1_000_000,
+                   help="users with more rows than this are split into minute blocks")
     p.set_defaults(run=_feature_job)
 
     for name, fn, help_text in (("stream-metrics", _stream_metrics, "five-second window metrics of landed lines"),

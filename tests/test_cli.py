@@ -7,7 +7,7 @@ from ledgerflow import cli
 
 def test_generate_then_feature_job(spark, scratch):
     cli.main(["generate-transactions", "--rows", "3000", "--chunk-rows", "1000", "--output", f"{scratch}/tx"])
-    cli.main(["feature-job", "--input", f"{scratch}/tx", "--output", f"{scratch}/out"])
+    cli.main(["feature-job", "--input", f"{scratch}/tx", "--output", f"{scratch}/out", "--hot-rows", "2"])
     features = spark.read.parquet(f"{scratch}/out/features")
     summary = spark.read.parquet(f"{scratch}/out/summary")
     assert features.count() == 3000

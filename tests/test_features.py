@@ -105,3 +105,18 @@ def _check(got, expected):
             assert avg is None
         else:
             assert math.isclose(avg, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_split_users_keep_the_sorted_feature_table_exact(spark, odd_dir, scratch):
+    from ledgerflow.sources import read_transactions
+
+    tx = read_transactions(spark, odd_dir)
+    feat.features_in_user_time_order(tx, hot_rows=50).write.parquet(f"{scratch}/split")
+    written = spark.read.parquet(f"{scratch}/split").withColumn("_file", F.input_file_name())
+    keys = [((r[0] is not None), r[0] or 0, r[1]) for r in
+            written.orderBy("_file").select("user_id", "event_timestamp").collect()]
+    assert keys == sorted(keys)
+    plain = {r[0]: r[1] for r in feat.cumulative_average(tx).select("txn_id", "rolling_avg_amount").collect()}
+    for txn_id, avg in written.select("txn_id", "rolling_avg_amount").collect():
+        want = plain[txn_id]
+        assert (avg is None and want is None) or math.isclose(avg, want, rel_tol=1e-9, abs_tol=1e-9)
