@@ -181,17 +181,16 @@ def _stretch_blocks(passage: int):
             known: dict[tuple[int, int, bytes], int] = {}
             number = []
             for text, own in zip(texts, found):
-                data = (text or "").encode()
-                for first, windows, kind, part, where in own.tolist():
-                    key = (where, part, data[first:first + windows + passage - 1]) if kind == MIXED else None
-                    number.append(-1 if key is None else known.setdefault(key, len(known)))
+                mixed = own[own["kind"] == MIXED]
+                data = (text or "").encode() if len(mixed) else b""
+                for first, windows, _, part, where in mixed.tolist():
+                    number.append(known.setdefault((where, part, data[first:first + windows + passage - 1]), len(known)))
             del texts[:len(ids)]
             stretches = sorted(known)
             place = {known[key]: k for k, key in enumerate(stretches)}
-            place[-1] = -1
             documents = b"".join([np.array([len(ids), *ids, *map(len, found)], dtype=np.int64).tobytes(),
-                                  np.array([place[k] for k in number], dtype=np.int32).tobytes(), np.concatenate(found).tobytes()])
-            counts = np.bincount([k for k in number if k >= 0], minlength=len(known))
+                                  np.concatenate(found).tobytes(), np.array([place[k] for k in number], dtype=np.int32).tobytes()])
+            counts = np.bincount(np.array(number, dtype=np.int64), minlength=len(known))
             rows = []
             for where, group in itertools.groupby(stretches, key=lambda k: k[0]):
                 group = list(group)
@@ -237,11 +236,14 @@ def _sort_shares(passage: int):
         # Equal windows are in one part, so whole parts can be sorted together or apart.
         repeated: dict[bytes, bytes] = {}
         share: list[bytes] = []
+        size = 0
         for _, group in itertools.groupby(sorted(part_of, key=part_of.get), key=part_of.get):
-            share += group
-            if sum(map(len, share)) >= SHARE_BYTES:
+            for stretch in group:
+                share.append(stretch)
+                size += len(stretch)
+            if size >= SHARE_BYTES:
                 repeated |= marks(share, times)
-                share = []
+                share, size = [], 0
         repeated |= marks(share, times) if share else {}
         return [b"".join(repeated[k] for k in own) for own in keys]
 
@@ -259,28 +261,28 @@ def _spans(passage: int):
     def run(documents: bytes, answers: list[bytes]) -> pa.RecordBatch:
         n = int(np.frombuffer(documents, dtype=np.int64, count=1)[0])
         ids, lengths = np.frombuffer(documents, dtype=np.int64, count=2 * n, offset=8).reshape(2, -1)
-        total = int(lengths.sum())
-        number = np.frombuffer(documents, dtype=np.int32, count=total, offset=8 + 16 * n)
-        runs = np.frombuffer(documents, dtype=_RUN, offset=8 + 16 * n + 4 * total)
+        runs = np.frombuffer(documents, dtype=_RUN, count=int(lengths.sum()), offset=8 + 16 * n)
+        number = np.frombuffer(documents, dtype=np.int32, offset=8 + 16 * n + runs.nbytes)
+        # Documents are set far apart, so that all spans of the block can be merged at once.
+        first = runs["first"] + np.repeat(np.arange(n) << _PLACE_BITS, lengths)
+        equal, mixed = runs["kind"] == EQUAL, runs["kind"] == MIXED
+        windows = runs["windows"].astype(np.int64)
         # A stretch's bits fill whole bytes, so their places follow from the numbers of windows.
         size = np.zeros(int(number.max(initial=-1)) + 1, dtype=np.int64)
-        size[number[number >= 0]] = (runs["windows"][number >= 0].astype(np.int64) + 7) // 8
+        size[number] = (windows[mixed] + 7) // 8
         bits = np.unpackbits(np.frombuffer(b"".join(answers), dtype=np.uint8))
-        at = 8 * (np.cumsum(size) - size)
-        out = []
-        for own, places in zip(np.split(runs, np.cumsum(lengths)[:-1]), np.split(number, np.cumsum(lengths)[:-1])):
-            starts, ends = [], []
-            for (first, windows, kind, _, _), place in zip(own.tolist(), places.tolist()):
-                if kind == EQUAL:
-                    starts.append(np.array([first]))
-                    ends.append(np.array([first + windows - 1 + passage]))
-                else:
-                    hit = first + np.flatnonzero(bits[at[place]:at[place] + windows])
-                    starts.append(hit)
-                    ends.append(hit + passage)
-            starts, ends = np.concatenate(starts), np.concatenate(ends)
-            out.append(merged_spans(starts, ends).astype(np.int64).tobytes() if len(starts) else None)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(out, pa.binary())], ["key", "spans"])
+        begin = np.cumsum(windows[mixed]) - windows[mixed]
+        within = np.arange(int(windows[mixed].sum())) - np.repeat(begin, windows[mixed])
+        hit = bits[within + np.repeat(8 * (np.cumsum(size) - size)[number], windows[mixed])] > 0
+        starts = (within + np.repeat(first[mixed], windows[mixed]))[hit]
+        starts = np.concatenate([first[equal], starts])
+        ends = starts + passage
+        ends[:int(equal.sum())] += windows[equal] - 1
+        order = np.argsort(starts, kind="stable")
+        spans = merged_spans(starts[order], ends[order]) if len(order) else np.zeros((0, 2), dtype=np.int64)
+        owner = spans[:, 0] >> _PLACE_BITS
+        parts = np.split(spans - (owner << _PLACE_BITS)[:, None], np.searchsorted(owner, np.arange(1, n)))
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array([x.tobytes() for x in parts], pa.binary())], ["key", "spans"])
 
     return run
 

@@ -123,8 +123,10 @@ def suffix_array(text: np.ndarray, alphabet: int) -> np.ndarray:
     return _induce(text, rising, order, alphabet)
 
 
-def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each position, how much its suffix has in common with the one before it in order, at most ``most``.
+def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, least: int = 1) -> np.ndarray:
+    """For each position, how much its suffix has in common with the one before it in order.
+
+    Values below ``least`` may come out as 0.
 
     Where the characters before both suffixes agree, the value is one less than that
     of the position before, so only the others are compared.
@@ -137,8 +139,12 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, most: int) ->
     follows[1:] &= has[:-1] & (before[1:] > 0) & (text[:-1] == text[before[1:] - 1])
     follows[0] = False
     start = np.flatnonzero(has & ~follows)
+    # Values only fall from a start on, so one that is too small is of no use; most show in a few characters.
+    last = len(text) - 1
+    for place in {least - 1, least // 2, least // 4, least // 8}:
+        start = start[text[np.minimum(start + place, last)] == text[np.minimum(before[start] + place, last)]]
     # The unique last character ends every comparison in time.
     length = np.zeros(len(text), dtype=np.int64)
     length[start] = common_prefixes(text, start, before[start], np.full(len(start), len(text)))
     reach = np.maximum.accumulate(np.where(follows, 0, length + at))
-    return np.minimum(np.where(has, np.maximum(reach - at, 0), 0), most)
+    return np.where(has, np.maximum(reach - at, 0), 0)
