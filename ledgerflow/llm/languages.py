@@ -43,25 +43,40 @@ def _slices(texts: list[str | None]) -> Iterator[list[str]]:
         yield part
 
 
-def letter_groups(texts: list[str], letters: np.ndarray):
-    """Distinct groups of three characters, as (text number, group code, count) arrays.
+def letter_groups(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of three characters: distinct codes, the number of each group in them, and where each text's groups begin.
 
     Everything but letters counts as a space, and runs of spaces as one.  Groups do
     not cross texts; a text without letters has none.
     """
-    codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
+    codes = np.frombuffer("".join(f" {t} " for t in texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 2 for t in texts])
     is_letter = letters[codes]
-    codes[~is_letter] = 32
     keep = np.ones(len(codes), dtype=bool)
     keep[1:] = is_letter[1:] | is_letter[:-1] | (owner[1:] != owner[:-1])
-    codes, owner, is_letter = codes[keep], owner[keep], is_letter[keep]
-    group = (codes[:-2] << np.uint64(42)) | (codes[1:-1] << np.uint64(21)) | codes[2:]
+    is_letter, owner = is_letter[keep], owner[keep]
+    codes = np.where(is_letter, codes[keep], np.uint32(32))
     inside = (owner[:-2] == owner[2:]) & (is_letter[:-2] | is_letter[1:-1] | is_letter[2:])
-    group, owner = group[inside], owner[:-2][inside]
-    distinct, number = np.unique(group, return_inverse=True)
-    pairs, counts = np.unique(owner * max(len(distinct), 1) + number, return_counts=True)
-    return pairs // max(len(distinct), 1), distinct, pairs % max(len(distinct), 1), counts
+    # Few characters occur, so groups are numbered through a table and not by sorting.
+    seen = np.zeros(int(codes.max()) + 1, dtype=bool)
+    seen[codes] = True
+    characters = np.flatnonzero(seen)
+    small = np.zeros(len(seen), dtype=np.int64)
+    small[characters] = np.arange(len(characters))
+    place, n = small[codes], len(characters)
+    cells = ((place[:-2] * n + place[1:-1]) * n + place[2:])[inside]
+    if n ** 3 <= 1 << 23:
+        filled = np.zeros(n ** 3, dtype=bool)
+        filled[cells] = True
+        distinct = np.flatnonzero(filled)
+        table = np.zeros(n ** 3, dtype=np.int32)
+        table[distinct] = np.arange(len(distinct))
+        number = table[cells]
+    else:
+        distinct, number = np.unique(cells, return_inverse=True)
+    a, b, c = (characters[x].astype(np.uint64) for x in (distinct // (n * n), distinct // n % n, distinct % n))
+    groups = (a << np.uint64(42)) | (b << np.uint64(21)) | c
+    return groups, number, np.searchsorted(owner[:-2][inside], np.arange(len(texts) + 1))
 
 
 class GroupVectors:
@@ -93,13 +108,13 @@ def _profiler(dimensions: int):
         for batch in batches:
             langs, at = batch.column(1).to_pylist(), 0
             for part in _slices(batch.column(0).to_pylist()):
-                text, distinct, number, counts = letter_groups(part, letters)
+                distinct, number, cuts = letter_groups(part, letters)
                 own, at = langs[at:at + len(part)], at + len(part)
-                share = counts / np.maximum(np.bincount(text, counts, len(part)), 1)[text]
                 names = sorted(set(own))
-                place = np.array([names.index(x) for x in own])[text]
                 weights = np.zeros((len(names), len(distinct)), dtype=np.float32)
-                np.add.at(weights, (place, number), share)
+                for name, a, b in zip(own, cuts[:-1].tolist(), cuts[1:].tolist()):
+                    if b > a:
+                        weights[names.index(name)] += np.bincount(number[a:b], minlength=len(distinct)) / (b - a)
                 for k in range(0, len(distinct), 2000):
                     for name, row in zip(names, weights[:, k:k + 2000] @ vectors(distinct[k:k + 2000]).astype(np.float32)):
                         totals[name] = totals.get(name, 0) + row.astype(np.float64)
@@ -129,7 +144,7 @@ def _classifier(names: list[str], table: np.ndarray):
         for batch in batches:
             langs, scores = [], []
             for part in _slices(batch.column(1).to_pylist()):
-                text, distinct, number, counts = letter_groups(part, letters)
+                distinct, number, cuts = letter_groups(part, letters)
                 new = np.setdiff1d(distinct, known)
                 if len(known) + len(new) > _CACHED_GROUPS:
                     known, values, new = known[:0], values[:0], distinct
@@ -137,9 +152,12 @@ def _classifier(names: list[str], table: np.ndarray):
                     fresh = np.concatenate([vectors(new[k:k + 2000]).astype(np.float32) @ table.T for k in range(0, len(new), 2000)])
                     order = np.argsort(known := np.concatenate([known, new]))
                     known, values = known[order], np.concatenate([values, fresh])[order]
-                parts = values[np.searchsorted(known, distinct)][number] * counts[:, None]
-                sums = np.stack([np.bincount(text, parts[:, j], len(part)) for j in range(len(names))], axis=1)
-                size = np.sqrt(np.bincount(text, counts.astype(float) ** 2, len(part)) * table.shape[1])
+                products = values[np.searchsorted(known, distinct)]
+                sums, size = np.zeros((len(part), len(names))), np.zeros(len(part))
+                for k, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                    if b > a:
+                        counts = np.bincount(number[a:b], minlength=len(distinct)).astype(float)
+                        sums[k], size[k] = counts @ products, np.sqrt(counts @ counts * table.shape[1])
                 best = sums.argmax(axis=1)
                 cosine = sums[np.arange(len(part)), best] / np.maximum(size, 1)
                 langs += [names[b] if s else UNKNOWN for b, s in zip(best, size)]
