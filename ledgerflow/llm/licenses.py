@@ -21,7 +21,7 @@ SPELLINGS = (
     ("modelling", "modeling"), ("non commercial", "noncommercial"), ("offence", "offense"), ("optimise", "optimize"),
     ("organisation", "organization"), ("organise", "organize"), ("per cent", "percent"), ("practise", "practice"),
     ("programme", "program"), ("realise", "realize"), ("recognise", "recognize"), ("signalling", "signaling"),
-    ("sub license", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
+    ("sub license", "sublicense"), ("sublicence", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
 )
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\s*(?:©|\(c\)|\d|:)|©|\(c\)\s*\d|all rights reserved).*$"

@@ -38,6 +38,8 @@ LABELS = frozenset(["article", "main"])
 
 TEXT = "text"
 TAG_SCORE = -0.1
+#: Of a piece of furniture text, however long: an advert costs less than a word, a menu of links more than a sentence.
+FURNITURE_SCORE = -2.0
 LARGEST_WEIGHT = 3.0
 #: Distinct element marks that weights are kept for, the most frequent first.
 KEPT_WEIGHTS = 10_000
@@ -129,7 +131,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         total += TAG_SCORE * tags
         if total <= 0:
             total, start = 0.0, k
-        total += weight * len(text.split())
+        total += weight * len(text.split()) if weight > 0 else FURNITURE_SCORE
         if total > best:
             best, run = total, (start, k + 1)
     blocks: dict[int, list[str]] = {}

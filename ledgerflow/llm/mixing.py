@@ -20,7 +20,7 @@ from ledgerflow.llm.recovery import checkpointed
 
 WEIGHTS = (5, 2, 1)
 #: Documents that one task balances at a time.
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 2_000
 #: Documents kept out of the moves, from which the last choice makes up the difference.
 LANDING_DOCUMENTS = 10
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
