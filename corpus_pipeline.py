@@ -49,8 +49,10 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mix of all sources takes, with how often and how many words that gives."""
-    taken = checkpointed(mixing.mixed(docs).where("repeats > 0").drop("source").distinct())
-    return docs.join(sized_for_join(taken), "doc_id")
+    taken = checkpointed(mixing.mixed(docs).where("repeats > 0").drop("source").dropDuplicates(["doc_id", "size"])
+                         .withColumnRenamed("doc_id", "of").withColumnRenamed("size", "words"))
+    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
+    return sized.join(sized_for_join(taken), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words"))).drop("of", "words")
 
 
 STAGES = [
