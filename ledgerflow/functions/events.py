@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 #: White_Space characters plus the four information separators U+001C-U+001F.
 BLANK_LINE_PATTERN = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]*$"
 
-#: JSON allows only these four characters around a value.
-_JSON_SPACE = " \t\n\r"
-
 #: Status values of a decoded line.
 BLANK = "blank"
 VALID = "valid"
@@ -48,30 +45,33 @@ def is_blank(line: Column) -> Column:
     return line.rlike(BLANK_LINE_PATTERN)
 
 
-def _object_text(line: Column) -> Column:
-    """True when the text between JSON white space starts with ``{`` and ends
-    with ``}``, so nothing follows the object."""
-    body = F.trim(line, F.lit(_JSON_SPACE))
-    return body.startswith("{") & body.endswith("}")
-
-
 #: The four fields the consumer reads, with the JSON types they must have.
 _EVENT_FIELDS = "timestamp DOUBLE, type STRING, amount DOUBLE, event_id BIGINT"
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def _wrapped(line: Column) -> Column:
+    """The line as the first of two members of an object.
+
+    A parser reads only the first value of a text; here whatever follows it spoils
+    the second member.
+    """
+    return F.concat(F.lit('{"v":'), line, F.lit(',"end":1}'))
 
 
 def _typed_fields(lines: DataFrame, line: Column) -> Column:
-    """The four fields as a struct, a field of the wrong JSON type becoming NULL alone.
+    """``v``, the four fields as a struct, and ``end``, which is NULL if the line is not one JSON value.
 
-    With JSON partial results (Spark's default) one ``from_json`` does this.
-    A session that turned them off would null the whole record for one bad
-    field, so then each field is read by its own ``from_json``.
+    With JSON partial results (Spark's default) a field of the wrong JSON type
+    becomes NULL alone.  A session that turned them off would null the whole record
+    for one bad field, so then each field is read by its own ``from_json``.
     """
     partial = lines.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true")
     if str(partial).lower() != "false":
-        return F.from_json(line, _EVENT_FIELDS, _JSON_OPTIONS)
+        return F.from_json(_wrapped(line), f"v STRUCT<{_EVENT_FIELDS.replace(' ', ': ').replace(',:', ',')}>, end INT", _JSON_OPTIONS)
     fields = [f.strip().split(" ") for f in _EVENT_FIELDS.split(",")]
-    return F.struct(*[F.from_json(line, f"{name} {kind}", _JSON_OPTIONS)[name].alias(name) for name, kind in fields])
+    return F.struct(F.struct(*[F.from_json(line, f"{name} {kind}", _JSON_OPTIONS)[name].alias(name) for name, kind in fields]).alias("v"),
+                    F.from_json(_wrapped(line), "end INT", _JSON_OPTIONS)["end"].alias("end"))
 
 
 def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -93,13 +93,15 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # down next to the scan, where it would parse every line a second time
     # (and before any spreading of a small scan over the cores).
     parsed = lines.select("*", F.inline(F.array(F.struct(
-        F.json_object_keys(line).alias("_keys"), _typed_fields(lines, line).alias("_f")))))
-    keys, fields = F.col("_keys"), F.col("_f")
+        F.json_object_keys(line).alias("_keys"), F.json_object_keys(_wrapped(line)).alias("_outer"),
+        _typed_fields(lines, line).alias("_f")))))
+    keys, fields = F.col("_keys"), F.col("_f.v")
+    # A line such as 1,"x":2 would add members of its own.
+    one_value = F.col("_f.end").isNotNull() & F.coalesce(F.size("_outer") == 2, F.lit(False))
     status = (F.when(line.isNull(), F.lit(END_OF_INPUT))
               .when(is_blank(line), F.lit(BLANK))
-              .when(keys.isNull(), F.when(F.try_parse_json(line).isNull(), F.lit("not_json"))
-                    .otherwise(F.lit("not_object")))
-              .when(~_object_text(line), F.lit("not_json"))
+              .when(~one_value, F.lit("not_json"))
+              .when(keys.isNull(), F.lit("not_object"))
               .when(fields["timestamp"].isNull(), F.lit("bad_timestamp"))
               .when(~F.array_contains(keys, "type"), F.lit("missing_type"))
               .when(is_purchase(fields["type"]) & fields["amount"].isNull(), F.lit("bad_amount"))
@@ -109,10 +111,10 @@ def with_decoded_event(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return staged.select(
         *[F.col(c) for c in lines.columns],
         "line_status",
-        F.when(valid, F.col("_f.event_id")).alias("event_id"),
-        F.when(valid, F.rint(F.col("_f.timestamp") * F.lit(float(MICROS))).try_cast("bigint")).alias("event_us"),
-        F.when(valid, F.col("_f.amount")).alias("amount"),
-        F.when(valid, F.col("_f.type")).alias("type"),
+        F.when(valid, F.col("_f.v.event_id")).alias("event_id"),
+        F.when(valid, F.rint(F.col("_f.v.timestamp") * F.lit(float(MICROS))).try_cast("bigint")).alias("event_us"),
+        F.when(valid, F.col("_f.v.amount")).alias("amount"),
+        F.when(valid, F.col("_f.v.type")).alias("type"),
     )
 
 
@@ -123,6 +125,12 @@ def valid_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .drop("line_status"))
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per run and event identity, at the identity's earliest arrival."""
+    return (events.groupBy("run_id", "event_id", "event_us", "amount", "type")
+            .agg(F.min("arrival_ts").alias("arrival_ts")))
+
+
 def latency_ms(arrival: Column, event_us: Column) -> Column:
     """Milliseconds from the event's own stamp to its arrival; not clamped."""
     return (F.unix_micros(arrival) - event_us) / F.lit(1000.0)

@@ -9,19 +9,15 @@ A window partitioned by user alone would send every row of a user to one
 task, so one very active user would serialise the job.  The average is
 therefore computed as a two-level prefix sum:
 
-1. users with more than ``hot_rows`` rows are found with a per-user count
-   (a partial aggregate).  There are at most ``rows / hot_rows`` of them, a
-   proven bound, so that list is broadcast.  A hot user's history is split
-   into time blocks (a minute by default); every other user is one block;
-2. each ``(user, block)`` is summed with a partial aggregate, and a running
-   total over a user's blocks gives every block its starting offset.  This
-   table has one row per ordinary user plus one per hot user's minute;
-3. each offset becomes a header row of its block, with a NULL time so that
+1. every user's history is cut into time blocks (a day by default), and each
+   ``(user, block)`` is summed with a partial aggregate.  A running total over a
+   user's blocks gives every block its starting offset;
+2. each offset becomes a header row of its block, with a NULL time so that
    it sorts first.  Rows and headers are range-partitioned once on
    ``(user, block)``, and a ``RANGE`` window inside each block adds the
    header to the running count and sum up to each row's time, peers
-   included.  No join is needed, and a hot user's blocks spread over many
-   tasks.
+   included.  No join is needed, and an active user's blocks spread over many
+   tasks.  Shorter blocks spread them further and add more headers.
 
 The range partitioning on ``(user, block)`` also orders the output by user
 and time, so a sorted write needs no further shuffle (see
@@ -34,12 +30,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Granularity of the time blocks that split a hot user's history.
-DEFAULT_BLOCK = "MINUTE"
-#: Users with more rows than this are split into time blocks.
-DEFAULT_HOT_ROWS = 1_000_000
-#: Block id shared by all rows of a user that is not split.
-_WHOLE_HISTORY = -(2 ** 62)
+#: Length of the time blocks that each user's history is cut into.
+DEFAULT_BLOCK = "DAY"
 #: User key of the NULL user, below every real id so that NULL users sort first.
 _NULL_USER = -(2 ** 63)
 _EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -58,17 +50,12 @@ def with_log_feature(df: DataFrame, amount: str = "transaction_amount",
     return df.withColumn(out, log_amount(F.col(amount)))
 
 
-def _keyed_totals(df: DataFrame, user: str, ts: str, amount: str, block: str, hot_rows: int) -> DataFrame:
+def _keyed_totals(df: DataFrame, user: str, ts: str, amount: str, block: str) -> DataFrame:
     """Rows with running ``_cc``/``_cs`` totals, range-partitioned and sorted by
     ``(_uk, _un, _blk, ts)``; the helper key columns are kept."""
     keyed = df.select("*", F.coalesce(F.col(user), F.lit(_NULL_USER)).alias("_uk"), F.col(user).isNull().alias("_un"))
-    hot = (keyed.groupBy("_uk", "_un").agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > F.lit(hot_rows)).select("_uk", "_un", F.lit(True).alias("_hot")))
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    keyed = (keyed.join(F.broadcast(hot), ["_uk", "_un"], "left")
-             .withColumn("_blk", F.when(F.col("_hot"), F.timestamp_diff(block, epoch, F.col(ts).cast("timestamp_ntz")))
-                         .otherwise(F.lit(_WHOLE_HISTORY)))
-             .drop("_hot"))
+    keyed = keyed.withColumn("_blk", F.timestamp_diff(block, epoch, F.col(ts).cast("timestamp_ntz")))
 
     totals = keyed.groupBy(*_KEYS).agg(F.count(F.col(amount)).alias("_bc"), F.sum(F.col(amount)).alias("_bs"))
     earlier = Window.partitionBy("_uk", "_un").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,11 +74,10 @@ def _keyed_totals(df: DataFrame, user: str, ts: str, amount: str, block: str, ho
 
 
 def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
-                           amount: str = "transaction_amount", block: str = DEFAULT_BLOCK,
-                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                           amount: str = "transaction_amount", block: str = DEFAULT_BLOCK) -> DataFrame:
     """Append ``cum_count`` and ``cum_sum``: the user's non-null amounts up to
     and including each row's time (``cum_sum`` NULL while ``cum_count`` is 0)."""
-    running = _keyed_totals(df, user, ts, amount, block, hot_rows)
+    running = _keyed_totals(df, user, ts, amount, block)
     cum_sum = F.when(F.col("_cc") > 0, F.col("_cs"))
     return running.select(*[F.col(c) for c in df.columns],
                           F.col("_cc").alias("cum_count"), cum_sum.alias("cum_sum"))
@@ -99,9 +85,9 @@ def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "even
 
 def cumulative_average(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
                        amount: str = "transaction_amount", out: str = "rolling_avg_amount",
-                       block: str = DEFAULT_BLOCK, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                       block: str = DEFAULT_BLOCK) -> DataFrame:
     """Append the user's cumulative mean amount up to and including each row's time."""
-    totals = with_cumulative_totals(df, user, ts, amount, block, hot_rows)
+    totals = with_cumulative_totals(df, user, ts, amount, block)
     return totals.select(*[F.col(c) for c in df.columns],
                          (F.col("cum_sum") / F.col("cum_count")).alias(out))
 
@@ -119,15 +105,14 @@ def with_features(df: DataFrame) -> DataFrame:
     return out.select(*cols, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
 
 
-def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK,
-                                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK) -> DataFrame:
     """The feature table ordered by user (NULL first) then time, ready for a sorted write.
 
     The order comes from the range partitioning and window sort that compute
     the averages, so Spark adds no second shuffle for it.
     """
     running = _keyed_totals(with_log_feature(df), "user_id", "event_timestamp", "transaction_amount",
-                            block, hot_rows)
+                            block)
     avg = F.when(F.col("_cc") > 0, F.col("_cs")) / F.col("_cc")
     ordered = running.select("*", avg.alias("rolling_avg_amount")).orderBy(
         *_KEYS, F.col("event_timestamp").asc_nulls_first())

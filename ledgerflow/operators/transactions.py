@@ -204,7 +204,7 @@ def late_rows(tx: DataFrame) -> DataFrame:
     files = (tx.groupBy("source_file")
              .agg(F.max("event_timestamp").alias("_file_max"))
              .withColumn("_num", file_number(F.col("source_file"))))
-    earlier = Window.orderBy("_num", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_num").rangeBetween(Window.unboundedPreceding, -1)
     files = files.select("source_file", F.max("_file_max").over(earlier).alias("prior_max_ts"))
     rows = tx.select("txn_id", "source_file", "event_timestamp").join(files, "source_file")
     return (rows.where(F.col("event_timestamp") < F.col("prior_max_ts"))
@@ -230,8 +230,8 @@ def nanos_to_micros_ntz(ns: Column) -> Column:
     rounds towards minus infinity, so times before 1970 land on the right
     microsecond.
     """
-    micros = (ns - F.pmod(ns, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    micros = F.call_function("div", ns - F.pmod(ns, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def file_stats(tx: DataFrame) -> DataFrame:

@@ -238,15 +238,9 @@ def replayed_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
                          (F.col("distinct_lines") - F.col("distinct_events")).alias("replays"))
 
 
-def first_arrivals(events: DataFrame) -> DataFrame:
-    """One row per run and event identity, at the identity's earliest arrival."""
-    return (events.groupBy("run_id", "event_id", "event_us", "amount", "type")
-            .agg(F.min("arrival_ts").alias("arrival_ts")))
-
-
 def dedup_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window metrics with each repeated event counted once, at its first arrival."""
-    events = ev.with_latency(first_arrivals(ev.valid_events(read_event_lines(spark, base_dir))))
+    events = ev.with_latency(ev.first_arrivals(ev.valid_events(read_event_lines(spark, base_dir))))
     m = win.arrival_window_metrics(events, ["run_id"])
     return m.select("run_id", "window_start", "event_count", "throughput", "p50_ms", "p95_ms", "p99_ms",
                     "total_purchase_volume")

@@ -54,11 +54,11 @@ def write_summary(tx: DataFrame, path: str) -> None:
 
 
 def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_path: str,
-                    dedup: bool = False, hot_rows: int = feat.DEFAULT_HOT_ROWS) -> FeatureOutputs:
+                    dedup: bool = False) -> FeatureOutputs:
     """Run the feature job; with ``dedup`` repeated transaction rows are removed first.
 
-    Users with more than ``hot_rows`` rows have their history split into time
-    blocks so that no task holds all of one user's rows.
+    Every user's history is cut into time blocks, so that no task needs all of one
+    user's rows.
     """
     paths = [input_paths] if isinstance(input_paths, str) else list(input_paths)
     tx = read_landed(spark, *paths)
@@ -66,7 +66,7 @@ def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_pa
         tx = txo.dedup_transactions(tx)
     out = FeatureOutputs(f"{output_path}/features", f"{output_path}/summary")
     write_summary(tx, out.summary_path)
-    feat.features_in_user_time_order(tx, hot_rows=hot_rows).write.mode("overwrite").parquet(out.features_path)
+    feat.features_in_user_time_order(tx).write.mode("overwrite").parquet(out.features_path)
     return out
 
 

@@ -86,16 +86,15 @@ def window_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.windows().select("run_id", "window_start", "report")
 
 
-def dedup_window_metrics(spark: SparkSession, base_dir: str, horizon_seconds: float = 30.0) -> DataFrame:
+def dedup_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Window metrics, streamed, with each repeated event counted once at its first arrival.
 
-    Repeats are recognised per run within ``horizon_seconds`` of arrivals,
-    across micro-batches; replays after a reconnect arrive within seconds.
+    Repeats are recognised over the whole run, whichever micro-batch they come in.
     """
     folder, glob = _lines(spark, base_dir)
     job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "dedup_window_metrics"), glob=glob,
                              rule="aligned", quarantine=False, state_partitions=_cores(spark),
-                             dedup_horizon_seconds=horizon_seconds)
+                             dedup=True)
     job.run_available()
     job.finish_input()
     return job.windows().select("run_id", "window_start", "event_count", "throughput",

@@ -3,6 +3,7 @@ shared folder where jobs keep checkpoints, state tables and outputs."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,18 +31,17 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  When that
-    is unset the SQL warehouse folder is used, which is the cluster's shared
-    table location.
+    It is the folder named in ``spark.checkpoint.dir``.  A local session without that
+    setting gets a temporary folder; on a cluster the setting is required, as
+    executors share no temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            value = None
-    if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerflow"
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        value = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -90,16 +90,7 @@ class StreamJob:
 # ------------------------------------------------------------------ lines
 
 
-def event_identity() -> F.Column:
-    """A 64-bit hash of (event_id, timestamp, amount, type) with NULL distinct from any value.
-
-    Used to recognise a repeated event within a run's dedup horizon; two
-    different events share a hash with probability about 2^-64 per pair.
-    """
-    fields = []
-    for name in ("event_id", "event_us", "amount", "type"):
-        fields += [F.col(name), F.col(name).isNull()]
-    return F.xxhash64(*fields)
+_EVENT_COLUMNS = ["run_id", "line_no", "arrival_ts", "event_id", "event_us", "amount", "type", "is_end"]
 
 
 class LineWindowJob(StreamJob):
@@ -108,22 +99,25 @@ class LineWindowJob(StreamJob):
     ``rule`` is ``"aligned"`` (epoch-aligned tumbling windows on the run's
     arrival clock) or ``"event_closed"`` (the consumer's drifting windows,
     which start at the run's ``started_at`` taken from ``load_runs``).
-    Outputs: ``windows/`` (one row per closed window with a text report) and
-    ``quarantine/`` (unusable lines with their reason).
+    With ``dedup``, a repeated event counts once in its run, at its first arrival,
+    however much later the repeat comes.
+    Outputs: ``events/`` (valid events, from which :meth:`windows` computes aligned
+    windows) or ``windows/`` (event-closed windows), and ``quarantine/`` (unusable
+    lines with their reason).
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
-                 rule: str = "aligned", window_seconds: float = 5.0, load_runs: DataFrame | None = None,
+                 rule: str = "aligned", window_seconds: int = 5, load_runs: DataFrame | None = None,
                  max_files_per_trigger: int | None = None, quarantine: bool = True,
-                 state_partitions: int | None = None, dedup_horizon_seconds: float | None = None,
+                 state_partitions: int | None = None, dedup: bool = False,
                  windows: bool = True):
         super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
         if not (windows or quarantine):
             raise ValueError("the job needs windows, quarantine or both")
         self.with_windows = windows
-        if dedup_horizon_seconds is not None and rule != "aligned":
+        if dedup and rule != "aligned":
             raise ValueError("repeated events can only be dropped with the aligned rule")
-        self.dedup_horizon = dedup_horizon_seconds
+        self.dedup = dedup
         if rule not in ("aligned", "event_closed"):
             raise ValueError(f"unknown window rule {rule!r}")
         if rule == "event_closed" and load_runs is None:
@@ -133,6 +127,7 @@ class LineWindowJob(StreamJob):
         self.load_runs = load_runs
         self.quarantine = quarantine
         self.windows_path = f"{self.out_dir}/windows"
+        self.events_path = f"{self.out_dir}/events"
         self.quarantine_path = f"{self.out_dir}/quarantine"
 
     def _lines(self) -> DataFrame:
@@ -149,8 +144,7 @@ class LineWindowJob(StreamJob):
             "line_no",
             ev.latency_ms(F.col("arrival_ts"), F.col("event_us")).alias("latency_ms"),
             F.when(ev.is_purchase(F.col("type")), F.col("amount")).alias("purchase_amount"),
-            (status == ev.END_OF_INPUT).alias("is_end"),
-            event_identity().alias("identity"))
+            (status == ev.END_OF_INPUT).alias("is_end"))
         if self.load_runs is not None:
             starts = self.load_runs.select("run_id", F.unix_micros("started_at").alias("started_us"))
             return rows.join(starts, "run_id", "left")
@@ -159,9 +153,14 @@ class LineWindowJob(StreamJob):
     def start(self) -> list[StreamingQuery]:
         decoded = ev.with_decoded_event(self._lines())
         queries = []
-        if self.with_windows:
-            step = (rw.aligned_windows(self.window_seconds, self.dedup_horizon) if self.rule == "aligned"
-                    else rw.event_closed_windows(self.window_seconds))
+        if self.with_windows and self.rule == "aligned":
+            events = decoded.where(F.col("line_status").isin(ev.VALID, ev.END_OF_INPUT)).withColumn(
+                "is_end", F.col("line_status") == ev.END_OF_INPUT).select(*_EVENT_COLUMNS)
+            queries.append(self._trigger(events.writeStream.format("parquet").outputMode("append")
+                                         .option("checkpointLocation", self.checkpoint("events")))
+                           .start(self.events_path))
+        elif self.with_windows:
+            step = rw.event_closed_windows(self.window_seconds)
             windows = (self._state_input(decoded).groupBy("run_id")
                        .applyInPandasWithState(step, rw.OUTPUT_SCHEMA, rw.STATE_SCHEMA, "append",
                                                GroupStateTimeout.NoTimeout))
@@ -194,7 +193,24 @@ class LineWindowJob(StreamJob):
         self.run_available()
 
     def windows(self) -> DataFrame:
-        return self.spark.read.parquet(self.windows_path)
+        """Each closed window once, with its text report.
+
+        An aligned window is closed when its run has a later arrival or has ended.
+        Aligned windows are computed from all events streamed so far, so they are the
+        same however the lines were split over files and micro-batches, and a line
+        that lands late is counted in its own window.
+        """
+        if self.rule == "event_closed":
+            return self.spark.read.parquet(self.windows_path)
+        rows = self.spark.read.parquet(self.events_path)
+        runs = rows.groupBy("run_id").agg(F.max("arrival_ts").alias("_latest"), F.bool_or("is_end").alias("_ended"))
+        events = rows.where(~F.col("is_end"))
+        if self.dedup:
+            events = ev.first_arrivals(events)
+        metrics = win.arrival_window_metrics(ev.with_latency(events), ["run_id"], self.window_seconds)
+        closed = metrics.join(runs, "run_id").where(F.col("_ended") | (F.col("_latest") >= F.col("window_end")))
+        return closed.select(*metrics.columns, window_report_text(
+            F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"), F.col("total_purchase_volume")).alias("report"))
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path)

@@ -1,26 +1,14 @@
-"""Per-connection window state for the stream metrics job.
+"""State of the consumer's own windows, one open window per load run.
 
-Each load run is one producer connection, and within a run lines arrive in
-order.  Windows therefore close on the run's own arrival clock: a window is
-final as soon as a later line of the same run arrives.  A global event-time
-watermark cannot express this, because runs land days apart and out of
-order, and a watermark taken over all runs would drop whole runs as late.
+A window opens at the run's start, closes on (and includes) the first event at
+least its length after it opened, and the next one opens at that event's arrival.
+Every boundary so depends on the one before, and the open window (start, latencies,
+event count and purchase total) is kept by ``applyInPandasWithState`` in the
+checkpointed state store.  It survives a restart, and every closed window is
+emitted exactly once.
 
-The state of a run is its one open window: start, latencies, event count and
-purchase total.  It is kept by ``applyInPandasWithState`` in the checkpointed
-state store, so it survives a restart, and every closed window is emitted
-exactly once.  Two window rules share the machinery:
-
-* ``aligned`` - tumbling windows ``[start, start + length)`` aligned to the
-  epoch, as ``window()`` would assign them;
-* ``event_closed`` - the consumer's own rule: a window opens at the run's
-  start, closes on (and includes) the first event at least ``length`` after
-  it opened, and the next window opens at that event's arrival.
-
-Input rows are the valid events of a micro-batch; a row whose ``is_end`` is
-true marks the end of a run's input.  For the aligned rule it closes the open
-window, for the event-closed rule the open window is discarded, as the
-consumer discards it.
+Input rows are the valid events of a micro-batch; a row whose ``is_end`` is true
+marks the end of a run's input and discards the open window, as the consumer does.
 """
 
 from __future__ import annotations
@@ -42,8 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MICROS = 1_000_000
 PERCENTILES = (0.5, 0.95, 0.99)
 
-INPUT_COLUMNS = ["run_id", "arrival_us", "line_no", "latency_ms", "purchase_amount", "is_end", "started_us",
-                 "identity"]
+INPUT_COLUMNS = ["run_id", "arrival_us", "line_no", "latency_ms", "purchase_amount", "is_end", "started_us"]
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -62,10 +49,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("latencies", T.ArrayType(T.DoubleType())),
     T.StructField("purchase", T.DoubleType()),
     T.StructField("has_purchase", T.BooleanType()),
-    T.StructField("last_arrival_us", T.LongType()),
     T.StructField("ended", T.BooleanType()),
-    T.StructField("seen_ids", T.ArrayType(T.LongType())),
-    T.StructField("seen_at", T.ArrayType(T.LongType())),
 ])
 
 
@@ -124,100 +108,24 @@ def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return rows.sort_values(["is_end", "arrival_us", "line_no"], kind="stable", na_position="last")
 
 
-class _Seen:
-    """Identities of the events kept in the last ``horizon_us`` of a run's arrivals."""
-
-    def __init__(self, ids=(), at=()):
-        self.ids = np.asarray(ids if ids is not None else [], dtype="int64")
-        self.at = np.asarray(at if at is not None else [], dtype="int64")
-
-    def keep_first(self, ids: np.ndarray, arrival: np.ndarray, horizon_us: int) -> np.ndarray:
-        """Mask of rows (in arrival order) whose identity was not seen before; remembers them."""
-        first = ~pd.Series(ids).duplicated(keep="first").to_numpy()
-        fresh = first & ~np.isin(ids, self.ids)
-        self.ids = np.concatenate([self.ids, ids[fresh]])
-        self.at = np.concatenate([self.at, arrival[fresh]])
-        if len(self.at):
-            recent = self.at >= self.at.max() - horizon_us
-            self.ids, self.at = self.ids[recent], self.at[recent]
-        return fresh
-
-
-def _load(state: GroupState) -> tuple[_Window | None, int | None, bool, _Seen]:
+def _load(state: GroupState) -> tuple[_Window | None, bool]:
     if not state.exists:
-        return None, None, False, _Seen()
-    start_us, latencies, purchase, has_purchase, last_arrival, ended, seen_ids, seen_at = state.get
-    window = None if start_us is None else _Window(start_us, latencies or [], purchase or 0.0, has_purchase)
-    return window, last_arrival, bool(ended), _Seen(seen_ids, seen_at)
+        return None, False
+    start_us, latencies, purchase, has_purchase, ended = state.get
+    return None if start_us is None else _Window(start_us, latencies or [], purchase or 0.0, has_purchase), bool(ended)
 
 
-def _save(state: GroupState, window: _Window | None, last_arrival: int | None, ended: bool,
-          seen: _Seen | None = None) -> None:
-    ids = seen.ids.tolist() if seen is not None else []
-    at = seen.at.tolist() if seen is not None else []
+def _save(state: GroupState, window: _Window | None, ended: bool) -> None:
     if window is None:
-        state.update((None, None, None, False, last_arrival, ended, ids, at))
+        state.update((None, None, None, False, ended))
     else:
-        state.update((window.start_us, window.latencies().tolist(), window.purchase,
-                      window.has_purchase, last_arrival, ended, ids, at))
+        state.update((window.start_us, window.latencies().tolist(), window.purchase, window.has_purchase, ended))
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
 
 
-def aligned_windows(length_s: float, dedup_horizon_s: float | None = None):
-    """State function for epoch-aligned tumbling windows on a run's arrival clock.
-
-    With ``dedup_horizon_s``, an event whose identity was already kept within
-    that many seconds of arrivals is dropped, so each repeated event counts
-    once, at its first arrival, also when the copies land in different
-    micro-batches.
-    """
-    length_us = int(round(length_s * MICROS))
-    horizon_us = None if dedup_horizon_s is None else int(round(dedup_horizon_s * MICROS))
-
-    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run_id = key[0]
-        rows = _batch_rows(pdfs)
-        window, last_arrival, ended, seen = _load(state)
-        events = rows[~rows["is_end"].astype(bool)]
-        done = bool(rows["is_end"].astype(bool).any()) or ended
-        out: list[dict] = []
-        if len(events) and horizon_us is not None:
-            fresh = seen.keep_first(events["identity"].to_numpy(dtype="int64"),
-                                    events["arrival_us"].to_numpy(dtype="int64"), horizon_us)
-            events = events[fresh]
-        if len(events):
-            arrival = events["arrival_us"].to_numpy(dtype="int64")
-            if window is not None:
-                keep = arrival >= window.start_us
-                events, arrival = events[keep], arrival[keep]
-            starts = arrival - np.mod(arrival, length_us)
-            lat = events["latency_ms"].to_numpy(dtype="float64")
-            buy = events["purchase_amount"].to_numpy(dtype="float64", na_value=np.nan)
-            cut = np.flatnonzero(np.diff(starts)) + 1
-            for seg in np.split(np.arange(len(starts)), cut):
-                if not len(seg):
-                    continue
-                seg_start = int(starts[seg[0]])
-                if window is not None and window.start_us != seg_start:
-                    out.append(window.row(run_id, window.start_us + length_us, length_s))
-                    window = None
-                if window is None:
-                    window = _Window(seg_start)
-                window.add(lat[seg], buy[seg])
-            last_arrival = int(arrival[-1]) if len(arrival) else last_arrival
-        if done and window is not None:
-            out.append(window.row(run_id, window.start_us + length_us, length_s))
-            window = None
-        _save(state, window, last_arrival, done, seen)
-        if out:
-            yield _frame(out)
-
-    return step
-
-
 def event_closed_windows(length_s: float):
     """State function for the consumer's drifting windows, closed by an event."""
     length_us = int(round(length_s * MICROS))
@@ -225,7 +133,7 @@ def event_closed_windows(length_s: float):
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = key[0]
         rows = _batch_rows(pdfs)
-        window, last_arrival, ended, _ = _load(state)
+        window, ended = _load(state)
         events = rows[~rows["is_end"].astype(bool)]
         out: list[dict] = []
         if len(events) and not ended:
@@ -246,10 +154,9 @@ def event_closed_windows(length_s: float):
                 out.append(window.row(run_id, int(arrival[j]), length_s))
                 window = _Window(int(arrival[j]))
                 i = j + 1
-            last_arrival = int(arrival[-1])
         if bool(rows["is_end"].astype(bool).any()):
             window, ended = None, True
-        _save(state, window, last_arrival, ended)
+        _save(state, window, ended)
         if out:
             yield _frame(out)
 

@@ -124,3 +124,16 @@ def test_decoding_without_json_partial_results(spark, lines_dir):
         spark.conf.unset("spark.sql.json.enablePartialResults")
     for i, (text, status, *_rest) in enumerate(LINES):
         assert decoded[i]["line_status"] == status, text
+
+
+def test_a_line_is_one_json_object_and_nothing_else(spark):
+    """Malformed lines made up for this test, with the reason each must get."""
+    good = '{"event_id": 10000, "timestamp": 1.5, "amount": 5.0, "type": "view"}'
+    expected = {
+        good: "valid", f" {good}\t": "valid", f"{good} {good}": "not_json", f'{good}{{"x":1}}': "not_json", f"{good} junk}}": "not_json",
+        "{'timestamp': 1.5, 'type': 'view'}": "not_json", "[1] [2]": "not_json", "[1]": "not_object", "null": "not_object",
+        '{"timestamp": 1.5, "type": "a\tb"}': "not_json", f'{good},"x":{good}': "not_json", f'{good},"end":2': "not_json",
+    }
+    lines = spark.createDataFrame([(text,) for text in expected], "line string")
+    found = {r.line: r.line_status for r in ev.with_decoded_event(lines).collect()}
+    assert found == expected

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import features as feat
+from ledgerflow.operators import transactions as txo
 from ledgerflow.plans import transactions as tx
 from tests.tables import transaction, write_table
 
@@ -89,7 +90,7 @@ def test_cumulative_average_with_a_hot_user_matches_brute_force(spark):
         [(i, u, a, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)) for i, u, a, s in rows],
         "txn_id bigint, user_id bigint, transaction_amount double, event_timestamp timestamp_ntz")
     expected = _brute_force_average(rows)
-    split = feat.cumulative_average(df, hot_rows=500, block="HOUR")
+    split = feat.cumulative_average(df, block="HOUR")
     whole = feat.cumulative_average(df)
     for result in (split, whole):
         got = result.select("user_id", "event_timestamp", "rolling_avg_amount").collect()
@@ -111,7 +112,7 @@ def test_split_users_keep_the_sorted_feature_table_exact(spark, odd_dir, scratch
     from ledgerflow.sources import read_transactions
 
     tx = read_transactions(spark, odd_dir)
-    feat.features_in_user_time_order(tx, hot_rows=50).write.parquet(f"{scratch}/split")
+    feat.features_in_user_time_order(tx, block="HOUR").write.parquet(f"{scratch}/split")
     written = spark.read.parquet(f"{scratch}/split").withColumn("_file", F.input_file_name())
     keys = [((r[0] is not None), r[0] or 0, r[1]) for r in
             written.orderBy("_file").select("user_id", "event_timestamp").collect()]
@@ -120,3 +121,11 @@ def test_split_users_keep_the_sorted_feature_table_exact(spark, odd_dir, scratch
     for txn_id, avg in written.select("txn_id", "rolling_avg_amount").collect():
         want = plain[txn_id]
         assert (avg is None and want is None) or math.isclose(avg, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_nanoseconds_keep_every_microsecond(spark):
+    """Made-up times from before and after 1970, each a few nanoseconds past its microsecond."""
+    micros = [sign * (1_704_067_200_000_000 + 7_919_331 * k) for k in range(3000) for sign in (1, -1)]
+    rows = spark.createDataFrame([(m, m * 1000 + 1 + m % 998) for m in micros], "us long, ns long")
+    found = rows.withColumn("back", txo.epoch_micros_ntz(txo.nanos_to_micros_ntz(F.col("ns"))))
+    assert found.where("back <> us or back is null").count() == 0

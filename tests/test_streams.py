@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def test_repeats_in_a_later_micro_batch_count_once(spark, scratch):
     _land(spark, first, schemas.EVENT_LINES, landing)
 
     def job():
-        return jobs.LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False, dedup_horizon_seconds=30)
+        return jobs.LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False, dedup=True)
 
     job().run_available()
     _land(spark, second, schemas.EVENT_LINES, landing)
@@ -147,3 +148,22 @@ def test_watermark_jobs_emit_every_window_at_end_of_input(spark, small_dir):
     assert events.agg(F.sum("event_count")).head()[0] == evq.json_decode_events(spark, small_dir).count()
     hours = streams.late_transaction_drop_stream(spark, small_dir)
     assert hours.agg(F.sum("txn_count")).head()[0] == read_transactions(spark, small_dir).count()
+
+
+def test_windows_do_not_depend_on_how_lines_land(spark, scratch):
+    """Made-up lines of one run, landed at once, in order, and latest first."""
+    stamp = 1_704_067_200
+    rows = [(k, 1, dt.datetime.fromtimestamp(stamp + 3 * k, dt.timezone.utc),
+             f'{{"event_id": {10000 + k}, "timestamp": {stamp + 3 * k}, "amount": 5.0, "type": "purchase"}}') for k in range(8)]
+    schema = "line_no long, run_id long, arrival_ts timestamp, line string"
+    found = []
+    for name, parts in (("whole", [rows]), ("ordered", [rows[:4], rows[4:]]), ("shuffled", [rows[5:], rows[:2], rows[2:5]])):
+        landing = f"{scratch}/{name}"
+        job = jobs.LineWindowJob(spark, landing, f"{scratch}/{name}-job", quarantine=False, max_files_per_trigger=1)
+        for part in parts:
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+            job.run_available()
+        job.finish_input()
+        found.append(sorted(map(tuple, job.windows().collect())))
+    assert found[0] == found[1] == found[2]
+    assert sum(row[3] for row in found[0]) == len(rows)
