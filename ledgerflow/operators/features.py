@@ -27,6 +27,8 @@ user key plus a flag, so they come first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,37 +52,53 @@ def with_log_feature(df: DataFrame, amount: str = "transaction_amount",
     return df.withColumn(out, log_amount(F.col(amount)))
 
 
-def _keyed_totals(df: DataFrame, user: str, ts: str, amount: str, block: str) -> DataFrame:
-    """Rows with running ``_cc``/``_cs`` totals, range-partitioned and sorted by
-    ``(_uk, _un, _blk, ts)``; the helper key columns are kept."""
+def _keyed_totals(df: DataFrame, user: str, ts: str, amounts: Sequence[str], block: str) -> DataFrame:
+    """Rows with running totals ``_cc0``/``_cs0``, ... of each of ``amounts``, range-partitioned
+    and sorted by ``(_uk, _un, _blk, ts)``; the helper key columns are kept."""
     keyed = df.select("*", F.coalesce(F.col(user), F.lit(_NULL_USER)).alias("_uk"), F.col(user).isNull().alias("_un"))
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
     keyed = keyed.withColumn("_blk", F.timestamp_diff(block, epoch, F.col(ts).cast("timestamp_ntz")))
 
-    totals = keyed.groupBy(*_KEYS).agg(F.count(F.col(amount)).alias("_bc"), F.sum(F.col(amount)).alias("_bs"))
+    sums = [part for i, name in enumerate(amounts)
+            for part in (F.count(F.col(name)).alias(f"_bc{i}"), F.sum(F.col(name)).alias(f"_bs{i}"))]
+    totals = keyed.groupBy(*_KEYS).agg(*sums)
     earlier = Window.partitionBy("_uk", "_un").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    headers = totals.select(*_KEYS,
-                            F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_wc"),
-                            F.sum("_bs").over(earlier).alias("_wv"),
-                            F.lit(True).alias("_header"))
-
-    rows = keyed.select("*", F.when(F.col(amount).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("_wc"),
-                        F.col(amount).cast("double").alias("_wv"), F.lit(False).alias("_header"))
+    offsets = [part for i in range(len(amounts))
+               for part in (F.coalesce(F.sum(f"_bc{i}").over(earlier), F.lit(0)).alias(f"_wc{i}"),
+                            F.sum(f"_bs{i}").over(earlier).alias(f"_wv{i}"))]
+    headers = totals.select(*_KEYS, *offsets, F.lit(True).alias("_header"))
+
+    own = [part for i, name in enumerate(amounts)
+           for part in (F.col(name).isNotNull().cast("bigint").alias(f"_wc{i}"), F.col(name).alias(f"_wv{i}"))]
+    rows = keyed.select("*", *own, F.lit(False).alias("_header"))
     both = rows.unionByName(headers, allowMissingColumns=True).repartitionByRange(*_KEYS)
     inside = Window.partitionBy(*_KEYS).orderBy(F.col(ts).asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    running = both.select("*", F.sum("_wc").over(inside).alias("_cc"), F.sum("_wv").over(inside).alias("_cs"))
-    return running.where(~F.col("_header"))
+    running = [part for i in range(len(amounts))
+               for part in (F.sum(f"_wc{i}").over(inside).alias(f"_cc{i}"), F.sum(f"_wv{i}").over(inside).alias(f"_cs{i}"))]
+    return both.select("*", *running).where(~F.col("_header"))
+
+
+def with_running_totals(df: DataFrame, amounts: Sequence[str], user: str = "user_id", ts: str = "event_timestamp",
+                        block: str = DEFAULT_BLOCK) -> DataFrame:
+    """Append ``<name>_count`` and ``<name>_sum`` for each column in ``amounts``: the user's
+    non-null values up to and including each row's time (the sum is NULL while the count is 0).
+
+    All columns share one shuffle.  Sums keep the column's kind, so decimals add up exactly.
+    """
+    running = _keyed_totals(df, user, ts, amounts, block)
+    totals = [part for i, name in enumerate(amounts)
+              for part in (F.col(f"_cc{i}").alias(f"{name}_count"),
+                           F.when(F.col(f"_cc{i}") > 0, F.col(f"_cs{i}")).alias(f"{name}_sum"))]
+    return running.select(*[F.col(c) for c in df.columns], *totals)
 
 
 def with_cumulative_totals(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
                            amount: str = "transaction_amount", block: str = DEFAULT_BLOCK) -> DataFrame:
     """Append ``cum_count`` and ``cum_sum``: the user's non-null amounts up to
     and including each row's time (``cum_sum`` NULL while ``cum_count`` is 0)."""
-    running = _keyed_totals(df, user, ts, amount, block)
-    cum_sum = F.when(F.col("_cc") > 0, F.col("_cs"))
-    return running.select(*[F.col(c) for c in df.columns],
-                          F.col("_cc").alias("cum_count"), cum_sum.alias("cum_sum"))
+    totals = with_running_totals(df, [amount], user, ts, block)
+    return totals.withColumnsRenamed({f"{amount}_count": "cum_count", f"{amount}_sum": "cum_sum"})
 
 
 def cumulative_average(df: DataFrame, user: str = "user_id", ts: str = "event_timestamp",
@@ -111,9 +129,9 @@ def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK) -> Da
     The order comes from the range partitioning and window sort that compute
     the averages, so Spark adds no second shuffle for it.
     """
-    running = _keyed_totals(with_log_feature(df), "user_id", "event_timestamp", "transaction_amount",
+    running = _keyed_totals(with_log_feature(df), "user_id", "event_timestamp", ["transaction_amount"],
                             block)
-    avg = F.when(F.col("_cc") > 0, F.col("_cs")) / F.col("_cc")
+    avg = F.when(F.col("_cc0") > 0, F.col("_cs0")) / F.col("_cc0")
     ordered = running.select("*", avg.alias("rolling_avg_amount")).orderBy(
         *_KEYS, F.col("event_timestamp").asc_nulls_first())
     out = with_deviation(ordered)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -70,34 +70,34 @@ def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_pa
     return out
 
 
-def changed_features(tx: DataFrame, new_files: DataFrame, rel_tol: float = 1e-12) -> DataFrame:
+def _in_billionths(amount: Column) -> Column:
+    """``amount`` as a whole number of billionths, which adds up without rounding."""
+    return (amount.try_cast("decimal(27,9)") * F.lit(1_000_000_000)).cast("decimal(28,0)")
+
+
+def changed_features(tx: DataFrame, new_files: DataFrame) -> DataFrame:
     """Feature rows that a set of newly landed files adds or changes.
 
     ``new_files`` has one column ``source_file``.  Only users with a row in
     the new files can change, and only at or after their earliest new time,
-    so the before/after comparison runs on those rows alone.  A row is
-    emitted when it comes from a new file, or when its cumulative average
-    moved by more than ``rel_tol`` relative to its size (or turned NULL or
-    non-NULL).
+    so only those rows are compared.  A row is emitted when it comes from a new
+    file, or when the mean of the user's amounts up to its time differs with and
+    without the new files.  The two means are compared as exact fractions of whole
+    billionths, so rounding neither hides a change nor makes one up.
     """
     tagged = join_null_safe(tx, new_files.select("source_file").distinct().withColumn("_new", F.lit(True)),
                             ["source_file"], "left").withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
     first_new = (tagged.where("_new").groupBy("user_id")
                  .agg(F.min("event_timestamp").alias("_first_new")))
-    scope = join_null_safe(tagged, first_new, ["user_id"], "inner")
-
-    def average(rows: DataFrame, name: str) -> DataFrame:
-        totals = feat.with_cumulative_totals(rows)
-        return totals.withColumn(name, F.col("cum_sum") / F.col("cum_count")).drop("cum_count", "cum_sum")
-
-    after = average(scope, "_after").where(F.col("event_timestamp") >= F.col("_first_new"))
-    before = (average(scope.where(~F.col("_new")), "_before")
-              .select("user_id", "event_timestamp", "_before").dropDuplicates(["user_id", "event_timestamp"]))
-    rows = join_null_safe(after, before, ["user_id", "event_timestamp"], "left")
-    a, b = F.col("_after"), F.col("_before")
-    moved = (a.isNull() != b.isNull()) | (F.abs(a - b) > F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
-    out = rows.where(F.col("_new") | F.coalesce(moved, F.lit(False)))
-    out = out.withColumn("rolling_avg_amount", a)
+    scope = (join_null_safe(tagged, first_new, ["user_id"], "inner")
+             .withColumn("_all", _in_billionths(F.col("transaction_amount")))
+             .withColumn("_old", F.when(~F.col("_new"), F.col("_all"))))
+    totals = feat.with_running_totals(scope, ["transaction_amount", "_all", "_old"])
+    same_mean = (F.try_multiply(F.col("_all_sum"), F.col("_old_count"))
+                 == F.try_multiply(F.col("_old_sum"), F.col("_all_count")))
+    moved = (F.col("_all_count") > F.col("_old_count")) & ~F.coalesce(same_mean, F.lit(False))
+    out = (totals.where((F.col("event_timestamp") >= F.col("_first_new")) | F.col("_new")).where(F.col("_new") | moved)
+           .withColumn("rolling_avg_amount", F.col("transaction_amount_sum") / F.col("transaction_amount_count")))
     out = feat.with_deviation(feat.with_log_feature(out))
     return out.select(*[f.name for f in schemas.FEATURES.fields])
 

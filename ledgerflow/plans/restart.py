@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import streams
 from ledgerflow.session import new_work_path
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming.sources import in_landing_order
 
 
 def _land_in_two_parts(spark: SparkSession, sf_dir: str, landing: str):
-    lines = read_table(spark, sf_dir, "event_lines")
-    low, high = lines.agg(F.min("line_no"), F.max("line_no")).head()
-    cut = (low + high) // 2
-    first = lines.where(F.col("line_no") <= cut)
-    second = lines.where(F.col("line_no") > cut)
+    first, second = in_landing_order(read_table(spark, sf_dir, "event_lines"), F.col("line_no"), 2)
     first.write.mode("append").parquet(landing)
     return second
 

@@ -4,19 +4,25 @@ Each function streams the landed table file of ``base_dir`` through its job
 (one ``availableNow`` run, plus the end-of-input step where the job's
 windows close on a clock), and returns the job's committed output.  Job
 folders are created under the cluster's shared folder.
+
+Queries whose result depends on what came before (late rows under a watermark,
+averages from stored totals) land the table again in a few parts, in the order in
+which it first came in, and run the job after each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-
+from ledgerflow.operators.transactions import file_number
 from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.session import new_work_path
-from ledgerflow.sources import read_load_runs
+from ledgerflow.sources import read_load_runs, read_transactions
+from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import jobs
-from ledgerflow.streaming.sources import landed_lines, table_location
+from ledgerflow.streaming.sources import in_landing_order, landed_lines, table_location
 
 WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throughput",
                   "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume"]
@@ -39,6 +45,13 @@ def _transactions(spark: SparkSession, base_dir: str) -> tuple[str, str | None]:
     return table_location(spark, base_dir, "transactions")
 
 
+def _run_as_landed(rows: DataFrame, position: Column, job: jobs.StreamJob, parts: int = 4) -> None:
+    """Land ``rows`` in the job's landing folder part by part, and run the job after each part."""
+    for part in in_landing_order(rows, position, parts):
+        part.write.mode("append").parquet(job.landing_dir)
+        job.run_available()
+
+
 def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None,
                 state_partitions: int | None = None) -> jobs.LineWindowJob:
@@ -145,11 +158,11 @@ def event_time_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_event_drop_stream(spark: SparkSession, base_dir: str, watermark: str = "5 seconds") -> DataFrame:
-    """Event-time windows emitted once under a watermark; events later than it are dropped."""
-    folder, glob = _lines(spark, base_dir)
-    job = jobs.EventTimeWindowJob(spark, folder, new_work_path(spark, "late_event_drop_stream"),
-                                  glob=glob, watermark=watermark, state_partitions=_cores(spark))
-    job.run_available()
+    """Event-time windows emitted once under a watermark; events that land after their window closed are dropped."""
+    work = new_work_path(spark, "late_event_drop_stream")
+    job = jobs.EventTimeWindowJob(spark, f"{work}/landing", f"{work}/job", watermark=watermark,
+                                  state_partitions=_cores(spark))
+    _run_as_landed(read_table(spark, base_dir, "event_lines"), F.col("line_no"), job)
     job.finish_input()
     return job.windows()
 
@@ -182,16 +195,18 @@ def transaction_event_time_windows(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def late_transaction_drop_stream(spark: SparkSession, base_dir: str, watermark: str = "1 hour") -> DataFrame:
-    folder, glob = _transactions(spark, base_dir)
-    job = jobs.HourlyDropJob(spark, folder, new_work_path(spark, "late_transaction_drop_stream"),
-                             glob=glob, watermark=watermark, state_partitions=_cores(spark))
-    job.run_available()
+    """Hourly windows emitted once under a watermark; rows that land after their hour closed are dropped."""
+    work = new_work_path(spark, "late_transaction_drop_stream")
+    job = jobs.HourlyDropJob(spark, f"{work}/landing", f"{work}/job", watermark=watermark,
+                             state_partitions=_cores(spark))
+    _run_as_landed(read_transactions(spark, base_dir), file_number(F.col("source_file")), job)
     job.finish_input()
     return job.windows()
 
 
 def stream_transaction_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder, glob = _transactions(spark, base_dir)
-    job = jobs.StreamingFeatureJob(spark, folder, new_work_path(spark, "stream_transaction_features"), glob=glob)
-    job.run_available()
+    """Each transaction with its user's average over what had landed by then, earlier files through stored totals."""
+    work = new_work_path(spark, "stream_transaction_features")
+    job = jobs.StreamingFeatureJob(spark, f"{work}/landing", f"{work}/job")
+    _run_as_landed(read_transactions(spark, base_dir), file_number(F.col("source_file")), job)
     return job.features()

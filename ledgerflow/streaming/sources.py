@@ -9,7 +9,10 @@ executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
@@ -57,3 +60,17 @@ def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).withColumnRenamed("value", "line")
+
+
+def in_landing_order(rows: DataFrame, position: Column, parts: int) -> Iterator[DataFrame]:
+    """A landed table cut into ``parts`` again, by equal ranges of the whole number ``position``.
+
+    Landed one after another, they show a stream job the table as it came in.  Rows
+    without a position are in the first part; a part can be empty.
+    """
+    low, high = rows.agg(F.min(position), F.max(position)).head()
+    low, high = low or 0, high or 0
+    width = (high - low) // parts + 1
+    for start in range(low, low + parts * width, width):
+        inside = (position >= start) & (position < start + width)
+        yield rows.where(inside | position.isNull() if start == low else inside)

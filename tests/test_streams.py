@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import transactions as txo
+from ledgerflow.plans import streams
 from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.sources import read_transactions
 from ledgerflow.streaming import jobs
 from tests.conftest import assert_same_rows
-from tests.tables import BASE_UTC, event_line
+from tests.tables import BASE_UTC, event_line, transaction, write_table
 
 
 def _land(spark, rows, schema, folder):
@@ -139,15 +140,28 @@ def test_repeats_in_a_later_micro_batch_count_once(spark, scratch):
     assert row["total_purchase_volume"] == 25.0
 
 
-def test_watermark_jobs_emit_every_window_at_end_of_input(spark, small_dir):
-    """In one micro-batch nothing is late, so after the end of input every row is in an emitted window."""
-    from ledgerflow.plans import events as evq
-    from ledgerflow.plans import streams
-
-    events = streams.late_event_drop_stream(spark, small_dir)
-    assert events.agg(F.sum("event_count")).head()[0] == evq.json_decode_events(spark, small_dir).count()
-    hours = streams.late_transaction_drop_stream(spark, small_dir)
-    assert hours.agg(F.sum("txn_count")).head()[0] == read_transactions(spark, small_dir).count()
+def test_events_that_land_after_their_window_closed_are_dropped(spark, scratch):
+    """The last of four landings brings an event of the first window and one of its own."""
+    seconds = [1, 2, 30, 31, 60, 61, 90]
+    rows = [event_line(n, 1, second, 0.0, 10.0, "view") for n, second in enumerate(seconds, start=1)]
+    rows.append(event_line(8, 1, 91, 90_000.0, 10.0, "view"))
+    write_table(spark, scratch, "event_lines", rows)
+    windows = streams.late_event_drop_stream(spark, scratch).collect()
+    assert sorted((r["window_start"].minute * 60 + r["window_start"].second, r["event_count"]) for r in windows) == [
+        (0, 2), (30, 2), (60, 2), (90, 1)]
+
+
+def test_transactions_of_later_files_meet_closed_hours_and_stored_totals(spark, scratch):
+    hour = 3600
+    rows = [transaction(1, 5, 2 * hour, 10.0, "A", "data_part_0.parquet"),
+            transaction(2, 5, 9 * hour, 20.0, "A", "data_part_1.parquet"),
+            transaction(3, 5, 2 * hour + 60, 60.0, "A", "data_part_3.parquet"),
+            transaction(4, None, 9 * hour, 5.0, "A", "data_part_3.parquet")]
+    write_table(spark, scratch, "transactions", rows)
+    hours = streams.late_transaction_drop_stream(spark, scratch).collect()
+    assert sorted((r["window_start"].hour, r["txn_count"]) for r in hours) == [(2, 1), (9, 2)]
+    found = streams.stream_transaction_features(spark, scratch).collect()
+    assert {r["txn_id"]: r["rolling_avg_amount"] for r in found} == {1: 10.0, 2: 15.0, 3: 30.0, 4: None}
 
 
 def test_windows_do_not_depend_on_how_lines_land(spark, scratch):

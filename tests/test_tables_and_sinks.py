@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
 from ledgerflow.plans import feature_job as fj
 from ledgerflow.plans import transactions as tx
 from ledgerflow.plans.user_state import UserTotalsTable
 from ledgerflow.sources import read_transactions
 from tests.conftest import assert_same_rows
+from tests.tables import transaction
 
 
 def _sorted(df):
@@ -67,3 +69,18 @@ def test_incremental_update_emits_changes_and_rerun_changes_nothing(spark, mid_d
     assert_same_rows(summary, category_summary(rows).toPandas(), rel=1e-9)
 
 
+def test_changed_features_are_exactly_the_new_rows_and_moved_averages(spark):
+    old, new = "data_part_0.parquet", "data_part_1.parquet"
+    rows = [transaction(1, 1, 0, 10.0, "A", old), transaction(2, 1, 10, 20.0, "A", old),
+            transaction(3, 1, 20, 30.0, "A", old), transaction(4, 1, 10, 15.0, "A", new),  # 15 leaves the mean at 10 s, not at 20 s
+            transaction(5, 2, 0, 0.1, "A", old), transaction(6, 2, 10, 0.2, "A", old),
+            transaction(7, 2, 10, 0.15, "A", new),  # equal means whose doubles can differ in the last bit
+            transaction(8, 3, 0, 5.0, "A", old),  # no new row
+            transaction(9, 4, 5, 5.0, "A", old), transaction(10, 4, 0, None, "A", new),  # no new amount
+            transaction(11, None, 5, 4.0, "A", old), transaction(12, None, 0, 8.0, "A", new),
+            transaction(13, 6, 5, 1e7, "A", old), transaction(14, 6, 0, 10000000.00001, "A", new)]
+    found = fj.changed_features(spark.createDataFrame(rows, schemas.TRANSACTIONS),
+                                spark.createDataFrame([(new,)], "source_file string")).collect()
+    assert sorted(r["txn_id"] for r in found) == [3, 4, 7, 10, 11, 12, 13, 14]
+    averages = {r["txn_id"]: r["rolling_avg_amount"] for r in found}
+    assert (averages[3], averages[4], averages[10], averages[11], averages[12]) == (18.75, 15.0, None, 6.0, 8.0)
