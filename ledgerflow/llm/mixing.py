@@ -119,8 +119,11 @@ def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     agree.  Null, empty and wordless texts have size 0; a null source is a source
     of its own; repeated ids are drawn alike.  An empty table gives no rows.
     A source of any size is balanced in groups of about ``group_documents``; the
-    dozen documents that each group leaves open are balanced once more.
+    dozen documents that each group leaves open are balanced again, in as many rounds
+    as it takes until one group holds the rest.
     """
+    if group_documents < 4 * (LANDING_DOCUMENTS + 2):
+        raise ValueError(f"group_documents must be at least {4 * (LANDING_DOCUMENTS + 2)}")
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
                             word_count(F.col(text_col)).alias("size"))
     docs = checkpointed(docs)
@@ -138,10 +141,18 @@ def mixed(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .withColumns({"whole": F.floor("rate"), "chance": F.col("rate") - F.floor("rate"),
                            "part": F.floor(uniform("part") * F.col("groups"))})
              .drop("rate", "groups"))
-    settled = checkpointed(drawn.groupBy("source", "part").applyInPandas(_balanced(final=False), drawn.schema))
     between = (F.col("chance") > 0) & (F.col("chance") < 1)
-    last = settled.where(between).groupBy("source").applyInPandas(_balanced(final=True), drawn.schema)
+    settled = checkpointed(drawn.groupBy("source", "part").applyInPandas(_balanced(final=False), drawn.schema))
+    done, still_open = settled.where(~between), settled.where(between)
+    groups = totals.agg(F.coalesce(F.ceil(F.max("n") / group_documents), F.lit(0))).first()[0]
+    # What the groups of a large source leave open is balanced in fewer groups, until one holds all of it.
+    while groups * (LANDING_DOCUMENTS + 2) > group_documents:
+        groups = -(-groups * (LANDING_DOCUMENTS + 2) // group_documents)
+        dealt = still_open.withColumn("part", F.floor(uniform(f"part of {groups}") * groups))
+        settled = checkpointed(dealt.groupBy("source", "part").applyInPandas(_balanced(final=False), drawn.schema))
+        done, still_open = done.unionByName(settled.where(~between)), settled.where(between)
+    last = still_open.groupBy("source").applyInPandas(_balanced(final=True), drawn.schema)
     repeats = (F.col("whole") + F.col("chance")).cast("long")
-    return settled.where(~between).unionByName(last).select(
+    return done.unionByName(last).select(
         "doc_id", "source", "size", "source_size", "target", repeats.alias("repeats"),
         (repeats * F.col("size")).alias("taken"))
