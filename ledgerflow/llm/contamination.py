@@ -118,6 +118,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_col: str =
     words = items.agg(F.coalesce(F.sum(F.octet_length("body") / 4), F.lit(0))).first()[0]
     blocks = int(words // automaton_words) + 1
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"))
+    if blocks > 1:
+        # Rows may share an id but differ in text.
+        texts = texts.select(F.struct("doc_id", F.xxhash64("body").alias("text")).alias("doc_id"), "body")
     schema = _MATCHES.format(id=texts.schema["doc_id"].dataType.simpleString())
     found = None
     for block in range(blocks):
@@ -126,8 +129,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_col: str =
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found
-    merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items", "spans")}
-    return found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), *merged.values())
+    # Sets, so that repeated rows add nothing; every row was read once for each automaton.
+    merged = [F.array_sort(F.flatten(F.collect_set(c))).alias(c) for c in ("hits", "items", "spans")]
+    rows = found.groupBy("doc_id").agg(F.first("n_words").alias("n_words"), *merged, (F.count("*") / blocks).cast("int").alias("copies"))
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "doc_id.doc_id", "n_words", *[F.array_distinct(c).alias(c) for c in ("hits", "items", "spans")])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, percent: int = 5, **columns) -> DataFrame:
