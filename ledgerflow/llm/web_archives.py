@@ -59,8 +59,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
             F.lit("WARC-Payload-Digest: sha1:"), digest, F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
             length.cast("string"), F.lit(END), body)
 
-    responses = rows.join(sized_for_join(revisits.select("id")), "id", "left_anti").select(
-        record("response", base32(F.sha1("html")), F.octet_length("html") + len(HTTP_HEADER), F.concat(F.lit(HTTP_HEADER), "html")).alias("value"))
+    # Rows may share an id but differ in content.
+    responses = rows.withColumn("sha", F.sha1("html")).join(sized_for_join(revisits.select("id", "sha")), ["id", "sha"], "left_anti").select(
+        record("response", base32(F.col("sha")), F.octet_length("html") + len(HTTP_HEADER), F.concat(F.lit(HTTP_HEADER), "html")).alias("value"))
     copies = revisits.select(record(
         "revisit", base32(F.col("sha")), F.lit(len(HTTP_HEADER)), F.lit(HTTP_HEADER),
         F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
@@ -124,7 +125,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         _header("Content-Length"), F.lit("999999999999999999")).cast("long"))
     fields = [_header("WARC-Type").alias("record_type"), _header("WARC-Target-URI").alias("url"),
               F.regexp_extract("head", r"(?m)^WARC-Record-ID: <urn:page:(-?\d+)>", 1).alias("id"),
-              F.regexp_extract("head", r"(?m)^WARC-Refers-To: <urn:page:(-?\d+)>", 1).alias("refers")]
+              F.regexp_extract("head", r"(?m)^WARC-Refers-To: <urn:page:(-?\d+)>", 1).alias("refers"),
+              F.regexp_extract("head", r"(?m)^WARC-Payload-Digest: sha1:(\w+)", 1).alias("stated_digest")]
     size = F.octet_length("value").cast("long").alias("size")
     proposed = checkpointed(headed.select("file", "block", "piece", size, *fields, *(c.alias(n) for n, c in _parsed(F.col("value")).items())))
     verified = checkpointed(proposed.select("file", "block", "piece", "size", "length").groupBy("file").applyInArrow(
@@ -144,10 +146,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             "payload_bytes": F.coalesce("all_bytes", "payload_bytes"), "sha": F.coalesce("all_sha", "sha")})
 
     records = records.select(F.nullif("id", F.lit("")).cast("long").alias("page_id"), "url", "record_type", "payload_bytes",
-                             base32(F.col("sha")).alias("payload_digest"), F.nullif("refers", F.lit("")).cast("long").alias("refers_to"))
+                             base32(F.col("sha")).alias("payload_digest"), F.nullif("refers", F.lit("")).cast("long").alias("refers_to"), "stated_digest")
+    # Several pages may share an id; a revisit means the one with its digest.
     originals = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("original"), F.col("payload_bytes").alias("original_bytes"), F.col("payload_digest").alias("original_digest")).dropDuplicates(["original"])
+        F.col("page_id").alias("original"), F.col("payload_bytes").alias("original_bytes"), F.col("payload_digest").alias("original_digest")).distinct()
     revisit = F.col("refers_to").isNotNull()
-    return records.join(originals, records.refers_to == originals.original, "left").select(
+    return records.join(originals, (F.col("refers_to") == F.col("original")) & (F.col("stated_digest") == F.col("original_digest")), "left").select(
         "page_id", "url", "record_type", F.when(revisit, F.col("original_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("original_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"), "refers_to")

@@ -92,6 +92,14 @@ def test_contamination_counts_words_in_windows(spark, documents, texts, automato
     assert found[4].n_words == 0 and not found[7].hits
 
 
+@pytest.mark.parametrize("automaton_words", [200_000, 2])
+def test_contamination_of_rows_that_share_an_id(spark, automaton_words):
+    documents = spark.createDataFrame([(1, "see one two"), (1, "nothing"), (1, "see one two"), (None, "three four")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "one two"), (8, "three four")], "item_id long, text string")
+    rows = contamination.contamination(documents, benchmark, automaton_words=automaton_words).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in rows) == [(0, 2, 2, ["8"]), (1, 1, 0, []), (1, 3, 2, ["7"]), (1, 3, 2, ["7"])]
+
+
 def test_languages_learned_from_labels(spark):
     alphabets = {"aa": "abcdefg", "zz": "stuvwxyz"}
     rng = random.Random(3)
@@ -112,11 +120,12 @@ def test_licences_in_any_spelling(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
-def test_mix_meets_targets_and_repeats(spark):
+@pytest.mark.parametrize("group_documents", [2000, 50])
+def test_mix_meets_targets_and_repeats(spark, group_documents):
     rng = random.Random(9)
     rows = [(k, " ".join(["w"] * rng.randint(0, 400)), rng.choice(["a", "b", "c", None])) for k in range(3000)] + [(9000, None, "a")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    first, again = (mixing.mixed(d).toPandas().sort_values("doc_id", ignore_index=True) for d in (documents, documents.repartition(7)))
+    first, again = (mixing.mixed(d, group_documents=group_documents).toPandas().sort_values("doc_id", ignore_index=True) for d in (documents, documents.repartition(7)))
     assert first.equals(again) and len(first) == len(rows)
     assert (first.taken <= 2 * first["size"]).all()
     by_source = first.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
@@ -136,3 +145,13 @@ def test_pipeline_stages_keep_columns_on_odd_rows(spark, documents, tmp_path):
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert found.columns == columns
             assert found.count() <= docs.count()
+
+
+def test_pipeline_rejects_rows_and_not_ids(spark, tmp_path):
+    rows = [(1, "one two three", "en"), (1, None, "en"), (1, "item words here", "en"), (2, "four five", "en"), (None, None, None), (None, "six seven", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    spark.createDataFrame([(1, "item words here")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    lettered = corpus_pipeline.in_a_language(spark, documents, "")
+    assert {(r.doc_id, r.text) for r in lettered.collect()} == {(k, t) for k, t, _ in rows if t}
+    clean = corpus_pipeline.without_benchmark_text(spark, lettered, str(tmp_path))
+    assert {r.text for r in clean.collect()} == {"one two three", "four five", "six seven"}

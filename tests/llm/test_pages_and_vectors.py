@@ -40,6 +40,15 @@ def test_archive_round_trip_with_records_inside_payloads(spark, tmp_path):
         1: ("response", None), 2: ("revisit", 1), 3: ("response", None), 4: ("response", None), 5: ("revisit", 4), 6: ("response", None)}
 
 
+def test_archived_pages_that_share_an_id(spark, tmp_path):
+    pages = [(1, "a"), (1, "b"), (5, "a"), (5, "c"), (6, "b")]
+    web_archives.write_archives(spark.createDataFrame([(k, "u", t) for k, t in pages], "page_id long, url string, html string"), str(tmp_path / "w"))
+    found = web_archives.read_archives(spark, str(tmp_path / "w")).collect()
+    digest = {t: base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in "abc"}
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in found) == sorted(
+        [(1, digest["a"], 0), (1, digest["b"], 0), (5, digest["a"], 1), (5, digest["c"], 0), (6, digest["b"], 1)])
+
+
 def test_addresses_by_rule_and_by_trees(spark):
     urls = ["http://EXAMPLE.com/en/1", "https://www.example.com/en/", "http://a.net/es/x", "http://notcom/", None, "no scheme", "http://x.com?q=1",
             "http://a.b.com/p#f", "http://other.org/path", "http://a.net/es/x"]
