@@ -6,31 +6,44 @@ as Parquet before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import contamination, languages, mixing, near_duplicates, repeated_passages
 from ledgerflow.llm.recovery import checkpointed, shared_folder, sized_for_join
 
 
+def _name() -> Column:
+    """Tells rows with one id but different texts apart, so that a good one doesn't go with a bad one."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.select(_name().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``rejected``."""
-    ids = checkpointed(rejected.select("doc_id").distinct())
-    return docs.join(sized_for_join(ids), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that ``rejected`` names."""
+    names = checkpointed(rejected.select(F.col("doc_id").alias("name")).distinct())
+    return docs.join(sized_for_join(names), _name() == names["name"], "left_anti")
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language; those that are null or have no letters go."""
-    found = languages.identified_by_own_labels(docs)
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN)).where("doc_id is not null or text is not null")
+    learned = languages.prototypes(docs.where(~languages.held_out()), F.col("text"), F.col("lang"))
+    # Without any labelled text there is nothing to tell languages by, and all documents stay that have letters.
+    found = languages.identified(_named(docs), learned)
+    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id; repeated ids count once."""
     found = checkpointed(near_duplicates.near_duplicates(docs).select("doc_id", "component_id"))
-    kept = _without(docs, found.where("doc_id <> component_id"))
-    repeated = found.groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    later = checkpointed(found.where("doc_id <> component_id").select("doc_id").distinct())
+    kept = docs.join(sized_for_join(later), "doc_id", "left_anti").select(docs.columns)
+    if found.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +56,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is text of the benchmark."""
-    found = contamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = contamination.contamination(_named(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _without(docs, found.where("contaminated"))
 
 
