@@ -75,6 +75,21 @@ def test_nearest_vectors_against_all_distances(spark):
     assert set(found.query_id) == set(range(0, 600, 100))
 
 
+def test_nearest_vectors_when_groups_see_a_small_part(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 24)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0, group=8).toPandas().groupby("query_id").vec_id.agg(set)
+    far = ((vectors[::100, None].astype(float) - vectors[None].astype(float)) ** 2).sum(axis=2)
+    best = np.argsort(far, axis=1)[:, 1:11]
+    assert np.mean([len(found[100 * k] & set(row)) / 10 for k, row in enumerate(best.tolist())]) >= 0.9
+
+
+def test_neighbour_graph_of_points_equally_far_apart_ends(spark):
+    points = spark.createDataFrame([(k, [float(k == x) for x in range(300)]) for k in range(300)], "id long, vector array<float>")
+    graph = neighbours.neighbour_graph(points, degree=4, first_group=16, group=8, settled=0).collect()
+    assert len(graph) == 300 and all(len(set(r.near) - {r.id}) == 4 for r in graph)
+
+
 def test_suffix_arrays_against_sorting():
     rng = np.random.default_rng(1)
     for _ in range(200):
