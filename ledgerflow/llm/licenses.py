@@ -7,6 +7,9 @@ every copy has the digest of the known text and a hash join finds it.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ SPELLINGS = (
     ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("analyse", "analyze"), ("artefact", "artifact"),
     ("authorisation", "authorization"), ("authorised", "authorized"), ("calibre", "caliber"), ("cancelled", "canceled"),
     ("catalogue", "catalog"), ("centre", "center"), ("copyright holder", "copyright owner"), ("emphasised", "emphasized"),
-    ("favour", "favor"), ("favourite", "favorite"), ("fulfil", "fulfill"), ("fulfilment", "fulfillment"),
+    ("favour", "favor"), ("favourite", "favorite"), ("fulfil", "fulfill"), ("fulfilment", "fulfillment"), ("https", "http"),
     ("initialise", "initialize"), ("judgement", "judgment"), ("labelling", "labeling"), ("labour", "labor"),
     ("licence", "license"), ("licenced", "licensed"), ("maximise", "maximize"), ("modelled", "modeled"),
     ("modelling", "modeling"), ("non commercial", "noncommercial"), ("offence", "offense"), ("optimise", "optimize"),
@@ -24,7 +27,7 @@ SPELLINGS = (
     ("sub license", "sublicense"), ("sublicence", "sublicense"), ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
 )
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\s*(?:©|\(c\)|\d|:)|©|\(c\)\s*\d|all rights reserved).*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\s*(?:©|\(c\)|\d|:|[\[{<]y)|©|\(c\)\s*\d|all rights reserved).*$"
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -44,6 +47,22 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+
+
+def _full_texts() -> tuple[tuple[str, str], ...]:
+    """SPDX identifier and text of the files in ``license_texts``, named by identifier and perhaps ``_`` and a variant.
+
+    Copies often leave out the advice after the terms, or have bullets for numbers.
+    """
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        for form in dict.fromkeys((text, terms + end, terms)):
+            found += [(file.name.removesuffix(".txt").split("_")[0], x) for x in (form, re.sub(r"(?m)^\s*\d+\.\s", "\n", form))]
+    return tuple(found)
+
+
 #: SPDX identifier and text of known licences and of the notices that stand for them.
 KNOWN = (
     ("MIT", "MIT License\n" + _MIT_GRANT),
@@ -60,6 +79,7 @@ KNOWN = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *_full_texts(),
 )
 
 
@@ -71,18 +91,28 @@ def words_only(text: Column) -> Column:
     return F.concat(F.lit("  "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", "  "), F.lit("  "))
 
 
-def digest(words: Column) -> Column:
-    """Digest of :func:`words_only` text in one spelling."""
+def _canonical(words: Column) -> Column:
+    """:func:`words_only` text in one spelling."""
     for written, replacement in SPELLINGS:
         words = F.replace(words, F.lit(f" {written.replace(' ', '  ')} "), F.lit(f" {replacement.replace(' ', '  ')} "))
-    return F.sha2(F.trim(F.regexp_replace(words, " +", " ")), 256)
+    return F.trim(F.regexp_replace(words, " +", " "))
+
+
+def digest(words: Column) -> Column:
+    """Digest of :func:`words_only` text in one spelling."""
+    return F.sha2(_canonical(words), 256)
+
+
+def opening(words: Column) -> Column:
+    """The first characters of the text that :func:`digest` reads, found without spelling all of it."""
+    return F.substring(_canonical(F.substring(words, 1, 400)), 1, 60)
 
 
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
-    """``digest``, ``license`` and ``size`` of the known texts; of licences with one canonical text, the first by name."""
-    texts = spark.createDataFrame(list(known), "license string, body string")
-    return texts.groupBy(digest(words_only(F.col("body"))).alias("digest")).agg(
-        F.min("license").alias("license"), F.max(F.length(words_only(F.col("body")))).alias("size"))
+    """``digest``, ``license``, ``opening`` and ``size`` of the known texts; of licences with one canonical text, the first by name."""
+    texts = spark.createDataFrame(list(known), "license string, body string").select("license", words_only(F.col("body")).alias("words"))
+    return texts.groupBy(digest(F.col("words")).alias("digest")).agg(
+        F.min("license").alias("license"), F.min(opening(F.col("words"))).alias("opening"), F.max(F.length("words")).alias("size"))
 
 
 def license_scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", known=KNOWN) -> DataFrame:
@@ -92,18 +122,18 @@ def license_scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     (sorted licences that stand as a whole line).  Null, empty and wordless texts
     match nothing; repeated rows match alike.
     """
-    digests = known_digests(documents.sparkSession, known)
-    longest = digests.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
+    whole = known_digests(documents.sparkSession, known).collect()
+    digests = documents.sparkSession.createDataFrame([(r.digest, r.license) for r in whole], "digest string, license string")
     lines = [r for r in known_digests(documents.sparkSession, [k for k in known if "\n" not in k[1]]).collect()]
     by_digest = F.create_map(*[F.lit(x) for r in lines for x in (r.digest, r.license)]).cast("map<string,string>")
     longest_line = max([r.size for r in lines], default=0)
-    # One spelling is never twice as long as another, so longer texts can't equal a known one.
+    # One spelling is never twice as long as another, so longer lines can't equal a known one.
     of_line = F.transform(F.filter(F.transform(F.split("body", r"[\r\n]+"), words_only), lambda x: F.length(x) <= 2 * longest_line),
                           lambda x: F.try_element_at(by_digest, digest(x)))
     mentions = F.lower("body").rlike("licen[sc]e|released")
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"))
     scanned = texts.withColumn("words", words_only(F.col("body"))).select(
-        "doc_id", F.when(F.length("words") <= 2 * longest, digest(F.col("words"))).alias("digest"),
+        "doc_id", F.when(opening(F.col("words")).isin(sorted({r.opening for r in whole})), digest(F.col("words"))).alias("digest"),
         F.when(mentions, F.array_sort(F.array_distinct(F.array_compact(of_line)))).alias("notices"))
     # One row for each known text: a list fixed by the caller, so small enough for every executor.
     return scanned.join(F.broadcast(digests), "digest", "left").select(

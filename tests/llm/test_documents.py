@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 import re
 
 import pytest
@@ -120,6 +121,18 @@ def test_licences_in_any_spelling(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_texts_of_common_licences(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    texts = {name: (folder / f"{name}.txt").read_text() for name in (
+        "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0")}
+    rows = [(name, text) for name, text in texts.items()]
+    rows += [("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]), ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some One")),
+             ("BSD-2-Clause", "Copyright (c) 2020, Some One\n" + texts["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* ")),
+             (None, texts["MPL-2.0"] + "and more")]
+    found = licenses.license_scan(spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == {k: name for k, (name, _) in enumerate(rows)}
+
+
 @pytest.mark.parametrize("group_documents", [2000, 50])
 def test_mix_meets_targets_and_repeats(spark, group_documents):
     rng = random.Random(9)
