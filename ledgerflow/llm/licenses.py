@@ -29,6 +29,11 @@ SPELLINGS = (
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\s*(?:©|\(c\)|\d|:|[\[{<]y)|©|\(c\)\s*\d|all rights reserved).*$"
 
+#: Lines before the terms that name the licence or a holder, with or without a year.
+_HEADING = (r"\A(?:[^\p{L}\p{N}\n]*+(?:copyright\b[^\n]*+|(?:the )?(?:mit|expat|isc|zlib|(?:(?:new|modified|revised|simplified) )?bsd)"
+            r"(?:[ -](?:[23][ -]clause|\W?(?:new|revised|simplified|freebsd)\W?|or))* licen[sc]e(?: ?\([^)\n]*\))?[^\p{L}\p{N}\n]*+"
+            r"|all rights reserved[^\n]*+)?\n)++")
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
@@ -84,8 +89,8 @@ KNOWN = (
 
 
 def words_only(text: Column) -> Column:
-    """Lower-case words and numbers between double spaces, without copyright lines."""
-    lower = F.lower(text)
+    """Lower-case words and numbers between double spaces, without heading and copyright lines."""
+    lower = F.regexp_replace(F.lower(text), _HEADING, " ")
     marked = lower.contains("copyright") | lower.contains("©") | lower.contains("(c)") | lower.contains("all rights reserved")
     kept = F.when(marked, F.regexp_replace(lower, _COPYRIGHT_LINE, " ")).otherwise(lower)
     return F.concat(F.lit("  "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", "  "), F.lit("  "))

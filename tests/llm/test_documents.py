@@ -121,6 +121,14 @@ def test_licences_in_any_spelling(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_licences_below_any_heading(spark):
+    grant = licenses.KNOWN[1][1]
+    headings = ["Copyright Joyent, Inc. and other Node contributors.\n", "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n",
+                "# MIT License\r\n\r\nCopyright OpenJS Foundation and other contributors\r\n\r\n", "(The MIT License)\n\n", "Not the MIT License\n"]
+    found = licenses.license_scan(spark.createDataFrame([(k, x + grant) for k, x in enumerate(headings)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.license for r in found} == {0: "MIT", 1: "MIT", 2: "MIT", 3: "MIT", 4: None}
+
+
 def test_full_texts_of_common_licences(spark):
     folder = Path(licenses.__file__).parent / "license_texts"
     texts = {name: (folder / f"{name}.txt").read_text() for name in (
