@@ -12,13 +12,15 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.recovery import checkpointed
+
 #: Element names, and words in classes, ids and roles, that mark page furniture unless the labelled pages say otherwise.
 FURNITURE = frozenset("""
 ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments complementary consent
@@ -41,8 +43,8 @@ TAG_SCORE = -0.1
 #: Of a piece of furniture text, however long: an advert costs less than a word, a menu of links more than a sentence.
 FURNITURE_SCORE = -2.0
 LARGEST_WEIGHT = 3.0
-#: Distinct element marks that weights are kept for, the most frequent first.
-KEPT_WEIGHTS = 10_000
+#: Weights that every task gets, those of the most frequent marks; others are joined to the pages that have the mark.
+SENT_WEIGHTS = 10_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S)
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -106,22 +108,55 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array([outside[n] for n in names], pa.int64())], ["mark", "inside", "outside"])
 
 
-def mark_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
-    """Score of a word by each mark around it, from the pages that hold an article or main element."""
+def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = []
+        for mark, inside, outside in zip(*(column.to_pylist() for column in batch.columns)):
+            prior = (1, 50) if mark in FURNITURE else (50, 1)
+            odds = math.log((inside + prior[0]) / (outside + prior[1]))
+            weights.append(max(1.0 if mark == TEXT else -LARGEST_WEIGHT, min(LARGEST_WEIGHT, odds)))
+        words = [a + b for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64()), pa.array(words, pa.int64())], ["mark", "weight", "words"])
+
+
+def mark_weights(pages: DataFrame, html_col: str = "html", sent: int = SENT_WEIGHTS) -> tuple[dict[str, float], DataFrame | None]:
+    """Score of a word by each mark around it, from the pages that hold an article or main element.
+
+    Returns the weights of the ``sent`` most frequent marks and, if there are more,
+    a table of the others (``mark``, ``weight``).  Marks that score as plain text are left out.
+    """
     counted = pages.select(F.col(html_col).cast("string").alias("html")).where("html is not null").mapInArrow(
         _counts, "mark string, inside long, outside long")
-    rows = (counted.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-            .orderBy(F.desc(F.col("inside") + F.col("outside")), "mark").limit(KEPT_WEIGHTS).collect())
-    weights = {name: -LARGEST_WEIGHT for name in FURNITURE} | {TEXT: LARGEST_WEIGHT}
-    for row in rows:
-        prior = (1, 50) if row.mark in FURNITURE else (50, 1)
-        odds = math.log((row.inside + prior[0]) / (row.outside + prior[1]))
-        weights[row.mark] = max(-LARGEST_WEIGHT, min(LARGEST_WEIGHT, odds))
-    weights[TEXT] = max(weights[TEXT], 1.0)
-    return weights
-
-
-def main_text(page: str | None, weights: dict[str, float]) -> str:
+    learned = checkpointed(counted.groupBy("mark").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+                           .mapInArrow(_weights, "mark string, weight double, words long"))
+    known = {name: -LARGEST_WEIGHT for name in FURNITURE} | {TEXT: LARGEST_WEIGHT}
+    known |= {r.mark: r.weight for r in learned.where(F.col("mark").isin(*known)).collect()}
+    others = learned.where(~F.col("mark").isin(*known) & (F.col("weight") != known[TEXT]))
+    first = others.orderBy(F.desc("words"), "mark").limit(sent + 1).collect()
+    known |= {r.mark: r.weight for r in first[:sent]}
+    if len(first) <= sent:
+        return known, None
+    after = first[sent]
+    rest = others.where((F.col("words") < after.words) | (F.col("words") == after.words) & (F.col("mark") >= after.mark))
+    return known, rest.select("mark", "weight")
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(key, mark) for key, page in zip(batch.column(0).to_pylist(), batch.column(1))
+                 for mark in frozenset().union(*(around for _, _, around, _, _ in pieces(page.as_py())))]
+        yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], pa.string()) for k in (0, 1)], ["key", "mark"])
+
+
+def _with_own_weights(rows: DataFrame, rest: DataFrame) -> DataFrame:
+    """``rows`` with ``own``, the weights in ``rest`` of the marks that the page has."""
+    keyed = rows.withColumn("key", F.sha2("html", 256))
+    own = (keyed.where("html is not null").select("key", "html").mapInArrow(_marks, "key string, mark string").join(rest, "mark")
+           .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("mark", "weight"))).alias("own")))
+    return keyed.join(own, "key", "left").drop("key")
+
+
+def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     """Blocks of the highest-scoring run, one per line, with references decoded and white space made single."""
     found = [(block, text, min((weights.get(m, weights[TEXT]) for m in marks), default=weights[TEXT]), tags)
              for block, text, marks, _, tags in pieces(page or "")]
@@ -143,24 +178,27 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-               weights: dict[str, float] | None = None) -> DataFrame:
+               weights: dict[str, float] | None = None, sent: int = SENT_WEIGHTS) -> DataFrame:
     """The main text of every page.
 
     Returns ``page_id``, ``url``, ``text`` and ``n_chars`` (its code points).  A
     null or empty page, or one without running text, has an empty text.  Weights
     are learned from ``pages`` unless given.
     """
-    scores = weights or mark_weights(pages, html_col)
+    scores, rest = (weights, None) if weights else mark_weights(pages, html_col, sent)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                texts = [main_text(page.as_py(), scores) for page in part.column(2)]
+                own = part.column(3).to_pylist() if part.num_columns > 3 else [None] * len(part)
+                texts = [main_text(page.as_py(), ChainMap(dict(extra), scores) if extra else scores) for page, extra in zip(part.column(2), own)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                     ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
     kinds = [rows.schema[c].dataType.simpleString() for c in ("page_id", "url")]
+    if rest is not None:
+        rows = _with_own_weights(rows, rest)
     return rows.mapInArrow(extract, f"page_id {kinds[0]}, url {kinds[1]}, text string, n_chars long")

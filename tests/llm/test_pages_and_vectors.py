@@ -25,6 +25,16 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_main_text_without_rare_menus(spark):
+    article = "<article><p class='body'>" + "Words of the article. " * 20 + "</p></article>"
+    pages = [(k, "u", f"<div class='site{chr(97 + k // 26)}{chr(97 + k % 26)}'>{'Menu of this site ' * 60}</div>{article}") for k in range(60)]
+    pages += [pages[0], (99, "u", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    few, all_sent = (sorted(map(tuple, main_text.main_texts(table, sent=sent).collect())) for sent in (3, 1000))
+    assert few == all_sent and len(few) == 62
+    assert all("Menu" not in text and (text or k == 99) for k, _, text, _ in few)
+
+
 def test_archive_round_trip_with_records_inside_payloads(spark, tmp_path):
     inner = f"{web_archives.MAGIC}WARC-Type: response\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/\r\nX: y", "<p>é</p>"), (3, None, inner + "tail" + web_archives.MAGIC), (4, "c", None),
