@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.recovery import checkpointed
+
 #: (host, path, verdict); a rule fits its host and every subdomain.
 RULES = (
     ("com", "/", "allow"),
@@ -80,11 +82,12 @@ def judged_addresses(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     parts = parts.withColumns({
         "rule": _rule_column(rules, F.col("host"), F.col("path"), lambda r: r[0] + r[1]),
         "decided": _rule_column(rules, F.col("host"), F.col("path"), lambda r: r[2])})
+    known = parts.where("rule is not null").select("url", "host", "path", "decided").distinct()
+    blocked = (F.col("decided") == "block").cast("double")
+    suffixes = checkpointed(known.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+        ((F.sum(blocked) + 1) / (F.count("*") + 2)).alias("suffix_blocked")))
     # The hash order makes the sample the same in every run.
-    labelled = (_features(parts.where("rule is not null").select("url", "host", "path", "decided").distinct()
-                          .orderBy(F.xxhash64("url"), "url").limit(training_rows))
-                .withColumn("label", (F.col("decided") == "block").cast("double")))
-    suffixes = labelled.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"))
+    labelled = _features(known.orderBy(F.xxhash64("url"), "url").limit(training_rows)).withColumn("label", blocked)
     classes = [r.decided for r in labelled.select("decided").distinct().collect()]
     output = ["page_id", "host", "path", "rule"]
     if len(classes) < 2:
@@ -93,7 +96,7 @@ def judged_addresses(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
 
     def vectors(rows: DataFrame) -> DataFrame:
-        # At most one row for each labelled address, so small enough to send to every executor.
+        # At most one row for each rule, as a labelled host ends like its rule's, so small enough to send to every executor.
         return assembler.transform(rows.join(F.broadcast(suffixes), "suffix", "left").fillna(0.5, ["suffix_blocked"]))
 
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vectors(labelled).select("features", "label"))

@@ -70,6 +70,14 @@ def test_addresses_by_rule_and_by_trees(spark):
     assert all(found[k].rule is None and found[k].verdict in ("allow", "block") for k in (3, 4, 5, 6, 8))
 
 
+def test_suffixes_outside_the_training_rows_count(spark):
+    rules = (("com", "/a", "allow"), ("net", "/a", "block"), ("org", "/a", "block"), ("edu", "/a", "allow"))
+    urls = [f"http://h{k:04}.{suffix}/a" for suffix, size in (("com", 1000), ("net", 1000), ("org", 10), ("edu", 10)) for k in range(size)]
+    urls += ["http://h0000.org/b", "http://h0000.edu/b"]
+    rows = addresses.judged_addresses(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules, training_rows=40, trees=2, depth=2)
+    assert {r.host: r.verdict for r in rows.where("rule is null").collect()} == {"h0000.org": "block", "h0000.edu": "allow"}
+
+
 def test_nearest_vectors_against_all_distances(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 8)).astype(np.float32)
