@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import addresses, contamination, languages, licenses, main_text, mixing, near_duplicates, neighbours, repeated_passages, web_archives
+from ledgerflow.llm import (addresses, collocations, contamination, fill_in_middle, languages, licenses, main_text, mixing, near_duplicates,
+                            neighbours, repeated_lines, repeated_passages, web_archives)
 from ledgerflow.llm.recovery import shared_folder
 
 
@@ -65,3 +66,21 @@ def page_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return neighbours.nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_infilling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest phrases of each language over all documents."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without lines that an earlier one holds."""
+    return repeated_lines.without_repeated_lines(_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id", "n_lines", "n_dropped", "kept_sha256")
