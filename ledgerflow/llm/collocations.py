@@ -35,8 +35,8 @@ FILTER_BITS = 1 << 27
 HOT_SHARE = 0.001
 SLICES = 64
 #: Bytes of text that a task reads at a time, about, and phrases that it counts before it passes them on.
-STEP_BYTES = 4 << 20
-HELD_PHRASES = 2_000_000
+STEP_BYTES = 2 << 20
+HELD_PHRASES = 1_000_000
 
 _PIECE_END = np.zeros(256, dtype=bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -68,7 +68,7 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             of_document = languages.indices.to_numpy()
             # The same word is another one in another language.
             words = mix(hasher(data, starts, ends) + codes[of_document[documents]]) if len(starts) else np.zeros(0, dtype=np.uint64)
-            pieces = np.cumsum(_PIECE_END[data])[starts] + documents if len(starts) else documents
+            pieces = np.searchsorted(np.flatnonzero(_PIECE_END[data]), starts) + documents
             yield languages.dictionary.to_pylist(), of_document, data, starts, ends, words, documents, pieces
 
 
@@ -104,11 +104,11 @@ class FrequentIds:
         return holds
 
 
-def _stripe_rows(found: list[tuple[np.ndarray, ...]], hot: np.ndarray) -> pa.RecordBatch:
+def _stripe_rows(found: tuple[np.ndarray, ...], hot: np.ndarray) -> pa.RecordBatch:
     """One row for each prefix, or slice of a hot one, with its counter as three lists."""
-    ids, prefixes, suffixes, counts = (np.concatenate(x) for x in zip(*found))
+    ids, prefixes, suffixes, counts = found
     slices = np.where(np.isin(prefixes, hot), mix(ids) % np.uint64(SLICES), np.uint64(0)).astype(np.int64)
-    order = np.lexsort((ids, slices, prefixes))
+    order = np.lexsort((slices, prefixes))
     ids, prefixes, suffixes, counts, slices = (x[order] for x in (ids, prefixes, suffixes, counts, slices))
     cuts = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]) | (slices[1:] != slices[:-1])))
     ends = pa.array(np.append(cuts, len(ids)), pa.int32())
@@ -135,19 +135,23 @@ def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray):
                 found.append((phrases, ids[at[where]], ids[at[where] + 1], counts))
                 held += len(phrases)
             if held > HELD_PHRASES:
-                found, held = [_added_up(found)], 0
-                yield _stripe_rows(found, hot)
-                found = []
+                found = [_added_up(found)]
+                held = len(found[0][0])
+                if held > HELD_PHRASES // 2:
+                    yield _stripe_rows(found[0], hot)
+                    found, held = [], 0
         if found:
-            yield _stripe_rows([_added_up(found)], hot)
+            yield _stripe_rows(_added_up(found), hot)
 
     return run
 
 
 def _added_up(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     ids, prefixes, suffixes, counts = (np.concatenate(x) for x in zip(*found))
-    distinct, where, number = np.unique(ids, return_index=True, return_inverse=True)
-    return distinct, prefixes[where], suffixes[where], np.bincount(number, counts, len(distinct)).astype(np.int64)
+    order = np.argsort(ids)
+    first = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
+    where = order[first]
+    return ids[where], prefixes[where], suffixes[where], np.add.reduceat(counts[order], first)
 
 
 def _extended(stripes: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
@@ -194,7 +198,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
     counted = checkpointed(texts.mapInArrow(_word_counts, "lang string, id long, phrase string, n long")
-                           .groupBy("lang", "id").agg(F.min("phrase").alias("phrase"), F.sum("n").alias("n")))
+                           .groupBy("lang", "id", "phrase").agg(F.sum("n").alias("n")))
     totals = checkpointed(counted.groupBy("lang").agg(F.sum("n").alias("total")))
     words = totals.agg(F.sum("total")).first()[0] or 0
     shorter = checkpointed(counted.where(F.col("n") >= min_count).withColumn("heads", F.array("n")).withColumn("tails", F.array("n")))
