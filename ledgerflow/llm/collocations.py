@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than by chance.
 
-Counts come in stripes: each prefix has one counter of the words that follow it, with
-the phrases that they complete as keys.  Tasks build the stripes of their documents,
-and equal prefixes meet and are added up key by key.  A stripe so holds the counts of
+Counts come in stripes: each prefix has one counter of the words that follow it.  Its
+keys stand for the phrase without its first word, which tells the next word too.  Tasks
+build the stripes of their documents, and those of a prefix meet and are added up key by key.  A stripe so holds the counts of
 all extensions of a phrase, and its largest count tells whether a longer phrase covers
 the shorter one everywhere.
 
@@ -33,7 +33,8 @@ UNKNOWN = "und"
 FILTER_BITS = 1 << 27
 #: A prefix with more than this share of all words has its stripe cut into slices, so at most 1 / share do.
 HOT_SHARE = 0.001
-SLICES = 64
+#: Groups of candidates in a language whose best are found before they are ranked together.
+RANKED_APART = 64
 #: Bytes of text that a task reads at a time, about, and phrases that it counts before it passes them on.
 STEP_BYTES = 2 << 20
 HELD_PHRASES = 1_000_000
@@ -74,11 +75,30 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for names, of_document, data, starts, ends, words, documents, _ in _steps(batches):
-        ids, where, counts = np.unique(words, return_index=True, return_counts=True)
+        _, where, counts = np.unique(words, return_index=True, return_counts=True)
         spelled = [data[a:b].tobytes().lower() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([names[k] for k in of_document[documents[where]].tolist()], pa.string()), pa.array(ids.view(np.int64)),
-             pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "id", "phrase", "n"])
+            [pa.array([names[k] for k in of_document[documents[where]].tolist()], pa.string()),
+             pa.array(spelled, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+
+
+def _word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("phrase"))
+        codes = np.array([_language_code(x) for x in batch.column("lang").to_pylist()], dtype=np.uint64)
+        yield batch.append_column("id", pa.array(mix(hasher(data, offsets[:-1], offsets[1:]) + codes).view(np.int64)))
+
+
+def _joined_ids(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Ids of phrases from those of their parts without the last and without the first word."""
+    return mix(prefixes * _FACTOR + suffixes)
+
+
+def _phrase_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prefixes, suffixes = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "suffix"))
+        yield batch.append_column("id", pa.array(_joined_ids(prefixes, suffixes).view(np.int64)))
 
 
 class FrequentIds:
@@ -104,33 +124,44 @@ class FrequentIds:
         return holds
 
 
-def _stripe_rows(found: tuple[np.ndarray, ...], hot: np.ndarray) -> pa.RecordBatch:
-    """One row for each prefix, or slice of a hot one, with its counter as three lists."""
-    ids, prefixes, suffixes, counts = found
-    slices = np.where(np.isin(prefixes, hot), mix(ids) % np.uint64(SLICES), np.uint64(0)).astype(np.int64)
-    order = np.lexsort((slices, prefixes))
-    ids, prefixes, suffixes, counts, slices = (x[order] for x in (ids, prefixes, suffixes, counts, slices))
-    cuts = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]) | (slices[1:] != slices[:-1])))
-    ends = pa.array(np.append(cuts, len(ids)), pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64))) for x in (ids, suffixes, counts)]
-    return pa.RecordBatch.from_arrays([pa.array(prefixes[cuts].view(np.int64)), pa.array(slices[cuts]), *lists],
-                                      ["prefix", "slice", "ids", "suffixes", "counts"])
+def _added_up(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    ids, prefixes, suffixes, counts = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(ids)
+    first = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
+    where = order[first]
+    return ids[where], prefixes[where], suffixes[where], np.add.reduceat(counts[order], first)
+
 
+def _stripe_rows(found: tuple[np.ndarray, ...], hot: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The stripes in ``found``, packed in one row for each shard; a hot prefix has a slice in every shard."""
+    _, prefixes, suffixes, counts = found
+    dealt = (mix(np.where(np.isin(prefixes, hot), suffixes, prefixes)) % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((prefixes, dealt))
+    prefixes, suffixes, counts, dealt = (x[order] for x in (prefixes, suffixes, counts, dealt))
+    stripes = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]) | (dealt[1:] != dealt[:-1])))
+    rows = np.flatnonzero(np.append(True, np.diff(dealt[stripes]) != 0))
+    ends = pa.array(np.append(stripes, len(prefixes)), pa.int32())
+    counters = pa.StructArray.from_arrays(
+        [pa.array(prefixes[stripes].view(np.int64)), pa.ListArray.from_arrays(ends, pa.array(suffixes.view(np.int64))),
+         pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))], ["prefix", "suffixes", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(dealt[stripes[rows]]), pa.ListArray.from_arrays(
+        pa.array(np.append(rows, len(stripes)), pa.int32()), counters)], ["shard", "stripes"])
 
-def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray):
+
+def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray, shards: int):
     """Stripes of the prefixes of ``size - 1`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holds, found, held = frequent.opened(), [], 0
         for *_, words, _, pieces in _steps(batches):
             ids = words
-            for k in range(1, size - 1):
-                ids = mix(ids[:-1] * _FACTOR + words[k:])
+            for _ in range(size - 2):
+                ids = _joined_ids(ids[:-1], ids[1:])
             if len(ids) < 2:
                 continue
             known = holds(ids)
             at = np.flatnonzero(known[:-1] & known[1:] & (pieces[:len(ids) - 1] == pieces[size - 1:]))
-            phrases, where, counts = np.unique(mix(ids[at] * _FACTOR + words[at + size - 1]), return_index=True, return_counts=True)
+            phrases, where, counts = np.unique(_joined_ids(ids[at], ids[at + 1]), return_index=True, return_counts=True)
             if len(phrases):
                 found.append((phrases, ids[at[where]], ids[at[where] + 1], counts))
                 held += len(phrases)
@@ -138,28 +169,20 @@ def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray):
                 found = [_added_up(found)]
                 held = len(found[0][0])
                 if held > HELD_PHRASES // 2:
-                    yield _stripe_rows(found[0], hot)
+                    yield _stripe_rows(found[0], hot, shards)
                     found, held = [], 0
         if found:
-            yield _stripe_rows(_added_up(found), hot)
+            yield _stripe_rows(_added_up(found), hot, shards)
 
     return run
 
 
-def _added_up(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    ids, prefixes, suffixes, counts = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(ids)
-    first = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
-    where = order[first]
-    return ids[where], prefixes[where], suffixes[where], np.add.reduceat(counts[order], first)
-
-
 def _extended(stripes: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
     """The frequent phrases in ``stripes``, spelled and counted with all their beginnings and endings."""
-    # Dealt by prefix and slice, the entries of a counter are added up where its stripes meet.
-    met = stripes.repartition("prefix", "slice").select("prefix", "slice", F.inline(F.arrays_zip("ids", "suffixes", "counts")))
-    merged = checkpointed(met.groupBy("prefix", "slice", F.col("ids").alias("id")).agg(
-        F.min("suffixes").alias("suffix"), F.sum("counts").alias("n")).where(F.col("n") >= min_count))
+    # A prefix (or the slice of a hot one) is in one shard, so where its stripes meet they are added up without another shuffle.
+    entries = stripes.repartition("shard").select("shard", F.inline("stripes")).select("shard", "prefix", F.inline(F.arrays_zip("suffixes", "counts")))
+    merged = entries.groupBy("shard", "prefix", F.col("suffixes").alias("suffix")).agg(F.sum("counts").alias("n")).where(F.col("n") >= min_count)
+    merged = merged.select("prefix", "suffix", "n").mapInArrow(_phrase_ids, "prefix long, suffix long, n long, id long")
     begin = shorter.select("lang", F.col("id").alias("prefix"), F.col("phrase").alias("begin"), "heads")
     end = shorter.select(F.col("id").alias("suffix"), F.col("phrase").alias("end"), "tails")
     return merged.join(begin, "prefix").join(end, "suffix").select(
@@ -197,16 +220,18 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ties go to the more frequent phrase, then to the first in byte order.
     """
     texts = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
-    counted = checkpointed(texts.mapInArrow(_word_counts, "lang string, id long, phrase string, n long")
-                           .groupBy("lang", "id", "phrase").agg(F.sum("n").alias("n")))
+    counted = checkpointed(texts.mapInArrow(_word_counts, "lang string, phrase string, n long")
+                           .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     totals = checkpointed(counted.groupBy("lang").agg(F.sum("n").alias("total")))
     words = totals.agg(F.sum("total")).first()[0] or 0
-    shorter = checkpointed(counted.where(F.col("n") >= min_count).withColumn("heads", F.array("n")).withColumn("tails", F.array("n")))
+    frequent = counted.where(F.col("n") >= min_count).mapInArrow(_word_ids, "lang string, phrase string, n long, id long")
+    shorter = checkpointed(frequent.withColumn("heads", F.array("n")).withColumn("tails", F.array("n")))
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = None
     for size in range(2, max_words + 1):
         hot = shorter.where(F.col("n") > HOT_SHARE * words).select("id").toArrow().column("id").to_numpy().view(np.uint64)
-        stripes = texts.mapInArrow(_stripes(size, FrequentIds(shorter.select("id")), hot),
-                                   "prefix long, slice long, ids array<long>, suffixes array<long>, counts array<long>")
+        stripes = texts.mapInArrow(_stripes(size, FrequentIds(shorter.select("id")), hot, shards),
+                                   "shard long, stripes array<struct<prefix: long, suffixes: array<long>, counts: array<int>>>")
         longer = checkpointed(_extended(stripes, shorter, min_count))
         if size > 2:
             kept = _uncovered(shorter, longer) if kept is None else kept.unionByName(_uncovered(shorter, longer))
@@ -214,8 +239,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     last = shorter.select("lang", "phrase", "n", "heads", "tails")
     kept = last if kept is None else kept.unionByName(last)
     scored = kept.join(F.broadcast(totals), "lang").withColumn("cut", _best_cut(kept))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    # No task ranks all phrases of a language: the best of each group are few.
+    for groups in (RANKED_APART, 1):
+        rank = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(groups)))
+                                   .orderBy(F.desc("cut.score"), F.desc("n"), "phrase"))
+        scored = scored.withColumn("rank", rank).where(F.col("rank") <= top)
+    return scored.select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
 
 
