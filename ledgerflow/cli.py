@@ -43,6 +43,8 @@ def _event_closed(spark, args) -> None:
     job = event_closed_job(spark, args.landing, args.load_runs, args.output, glob=args.glob,
                            max_files_per_trigger=args.max_files_per_trigger, state_partitions=args.state_partitions)
     job.run_available()
+    if args.finish:
+        job.finish_input()
 
 
 def _generate(spark, args) -> None:
@@ -71,10 +73,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--glob", default=None, help="only stream files matching this name pattern")
         p.add_argument("--max-files-per-trigger", type=int, default=None)
         p.add_argument("--state-partitions", type=int, default=None,
-                       help="state store partitions, fixed at the job's first run (default: one per core)")
-        if name == "stream-metrics":
-            p.add_argument("--finish", action="store_true", help="input has ended: emit the last windows")
-        else:
+                       help="shuffle partitions of each micro-batch (default: one per core)")
+        p.add_argument("--finish", action="store_true", help="input has ended: write the last windows")
+        if name == "event-closed-windows":
             p.add_argument("--load-runs", required=True, help="folder holding load_runs.parquet")
         p.set_defaults(run=fn)
 

@@ -1,18 +1,17 @@
-"""The consumer's drifting windows, computed in batch without gathering a run.
+"""The consumer's drifting windows, computed without gathering a run in one task.
 
 The rule, per run and in arrival order (ties by line number): the first
 window opens at the run's start; an event at least ``L`` seconds after the
 open window's start closes it (and belongs to it); the next window opens at
 that event's arrival.  The last open window is not reported.
 
-Each boundary depends on the one before, but only through one number: from a
-window opening at ``s`` the closing arrival is ``f(s)``, the first arrival at
-or after ``s + L``.  So the boundaries are ``f(start), f(f(start)), ...``, a
-path in the graph ``a -> f(a)`` over a run's distinct arrival times, and the
-path is found with pointer doubling: ``f`` is computed for every arrival with
-an as-of lookup, ``f^2, f^4, ...`` by self-joins, and the path from the start
-by joining the growing set of found boundaries with those jump tables.  That
-takes ``log2(windows)`` rounds of joins and never puts a run in one task.
+Each boundary depends on the one before, but only through one number: with the
+last boundary at ``s``, the next is the first arrival at or after ``s + L``.  What a
+block of a run's time does is therefore a function: from the time that the next
+boundary must reach when the block begins to the same time when it ends.  It is a
+step function with steps in the block's first ``L`` seconds only.  Blocks are worked
+out apart from one another, 64 functions at a time are composed into one, and the
+times at which blocks are entered lead back to the boundaries in each.
 
 Consecutive boundaries are at least ``L`` apart, so an aligned ``L``-second
 bucket holds at most one; events are assigned to windows by bucket, with a
@@ -23,107 +22,125 @@ aggregates of :mod:`ledgerflow.operators.windows`.
 
 from __future__ import annotations
 
-import math
+import sys
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import windows as win
+from ledgerflow.session import stored
+
+# Shipping this module by value lets executors run its functions without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MICROS = 1_000_000
+#: Windows that fit in one block of a run's time, and blocks that are composed into one.
+BLOCK_WINDOWS = 120
+COMPOSED_BLOCKS = 64
 
+_STEPS = "run_id long, part long, entries array<long>, exits array<long>"
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting the lineage between rounds."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+def _merged(entries: np.ndarray, exits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same step function with neighbouring equal steps as one."""
+    last = np.append(exits[1:] != exits[:-1], True)
+    return entries[last], exits[last]
 
-def _first_at_or_after(targets: DataFrame, arrivals: DataFrame, bucket_us: int) -> DataFrame:
-    """For each ``(run_id, node, target)``, the first arrival ``>= target`` of the same run.
 
-    Inside the target's bucket this is an as-of lookup over the bucket's own
-    rows; otherwise it is the smallest arrival of the next non-empty bucket.
-    """
-    bucket = F.floor(F.col("t") / F.lit(bucket_us)).cast("bigint")
-    probe = targets.select("run_id", "node", F.col("target").alias("t"), F.lit(True).alias("_probe"))
-    marks = arrivals.select("run_id", F.lit(None).cast("bigint").alias("node"), F.col("a").alias("t"),
-                            F.lit(False).alias("_probe"))
-    both = probe.unionByName(marks).withColumn("_bk", bucket)
-    # A running minimum in descending time order is the minimum over all later
-    # times (a running frame is linear; a frame to the end would be quadratic).
-    # Arrivals sort before probes of the same time, so an arrival equal to the
-    # target is found.
-    ahead = (Window.partitionBy("run_id", "_bk").orderBy(F.col("t").desc(), F.col("_probe").asc())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (both.withColumn("_next", F.min(F.when(~F.col("_probe"), F.col("t"))).over(ahead))
-             .where(F.col("_probe")).select("run_id", "node", "t", "_bk", "_next"))
-
-    filled = (arrivals.groupBy("run_id", F.floor(F.col("a") / F.lit(bucket_us)).cast("bigint").alias("_bk"))
-              .agg(F.min("a").alias("_min")))
-    wanted = found.where(F.col("_next").isNull()).select("run_id", "_bk").distinct()
-    buckets = (filled.select("run_id", "_bk", "_min")
-               .unionByName(wanted.select("run_id", "_bk", F.lit(None).cast("bigint").alias("_min"))))
-    later = Window.partitionBy("run_id").orderBy("_bk").rangeBetween(1, Window.unboundedFollowing)
-    spill = (buckets.withColumn("_after", F.min("_min").over(later))
-             .groupBy("run_id", "_bk").agg(F.min("_after").alias("_after")))
-    out = found.join(spill, ["run_id", "_bk"], "left")
-    return out.select("run_id", "node", F.coalesce("_next", "_after").alias("next_node"))
-
-
-def boundaries(spark: SparkSession, events: DataFrame, starts: DataFrame, work_dir: str,
-               length_s: float = 5.0) -> DataFrame:
-    """The closing arrivals of every run: ``(run_id, k, boundary)`` with ``k = 1, 2, ...``.
-
-    ``events`` has ``run_id`` and ``arrival_us``; ``starts`` has ``run_id``
-    and ``started_us``.
+def _block_steps(length_us: int, block_us: int):
+    """The function of one block, from its distinct arrivals."""
+
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        arrivals = np.sort(group.column("arrival_us").to_numpy())
+        following = np.searchsorted(arrivals, arrivals + length_us)
+        at = np.arange(min(len(arrivals), int(np.searchsorted(arrivals, key[1].as_py() * block_us + length_us)) + 1))
+        moved = following[at]
+        while (moved < len(arrivals)).any():
+            at = np.where(moved < len(arrivals), moved, at)
+            moved = following[at]
+        entries, exits = _merged(arrivals[:len(at)], arrivals[at] + length_us)
+        return pa.table({"run_id": [key[0].as_py()], "part": [key[1].as_py()], "entries": [entries], "exits": [exits]})
+
+    return run
+
+
+def _in_order(group: pa.Table) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    rows = group.select(["part", "entries", "exits"]).sort_by("part")
+    return [(part.as_py(), entries.values.to_numpy(), exits.values.to_numpy())
+            for part, entries, exits in zip(*(rows.column(c) for c in rows.column_names))]
+
+
+def _composed(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """One function for consecutive parts of a run."""
+    parts = _in_order(group)
+    _, entries, exits = parts.pop()
+    for _, before, left in reversed(parts):
+        step = np.searchsorted(entries, left)
+        through = np.where(step < len(entries), exits[np.minimum(step, len(entries) - 1)], left)
+        # What meets no arrival in the earlier part meets the first one of the later.
+        entries, exits = _merged(np.append(before, entries[0]), np.append(through, exits[0]))
+    return pa.table({"run_id": [key[0].as_py()], "part": [key[1].as_py()], "entries": [entries], "exits": [exits]})
+
+
+def _entered(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """The time to reach at the begin of each part, from that at the begin of the first."""
+    target, parts, targets = group.column("target")[0].as_py(), [], []
+    for part, entries, exits in _in_order(group):
+        parts.append(part)
+        targets.append(target)
+        step = int(np.searchsorted(entries, target))
+        target = int(exits[step]) if step < len(entries) else target
+    return pa.table({"run_id": pa.array([key[0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.int64()),
+                     "target": pa.array(targets, pa.int64())})
+
+
+def _boundaries_in_block(length_us: int):
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        arrivals, target, found = np.sort(group.column("arrival_us").to_numpy()), group.column("target")[0].as_py(), []
+        at = int(np.searchsorted(arrivals, target))
+        while at < len(arrivals):
+            found.append(int(arrivals[at]))
+            at = int(np.searchsorted(arrivals, found[-1] + length_us))
+        return pa.table({"run_id": pa.array([key[0].as_py()] * len(found), pa.int64()), "boundary": pa.array(found, pa.int64())})
+
+    return run
+
+
+def boundaries(events: DataFrame, starts: DataFrame, length_s: float = 5.0, block_windows: int = BLOCK_WINDOWS,
+               composed_blocks: int = COMPOSED_BLOCKS) -> DataFrame:
+    """The closing arrivals of every run, as ``(run_id, boundary)`` in epoch microseconds.
+
+    ``events`` has ``run_id`` and ``arrival_us``; ``starts`` has ``run_id`` and ``started_us``.
     """
     length_us = int(round(length_s * MICROS))
-    arrivals = _stage(events.select("run_id", F.col("arrival_us").alias("a")).distinct(), f"{work_dir}/arrivals")
-    nodes = arrivals.select("run_id", F.col("a").alias("node")).unionByName(
-        starts.select("run_id", F.col("started_us").alias("node"))).distinct()
-    targets = nodes.withColumn("target", F.col("node") + F.lit(length_us))
-    jump = _stage(_first_at_or_after(targets, arrivals, length_us).where(F.col("next_node").isNotNull()),
-                  f"{work_dir}/jump0")
-
-    span = (arrivals.groupBy("run_id").agg(F.max("a").alias("_hi"))
-            .join(starts, "run_id").agg(F.max(F.col("_hi") - F.col("started_us"))).head()[0])
-    rounds = 1 + max(0, math.ceil(math.log2(max(2, (span or 0) // length_us + 2))))
-    jumps = [jump]
-    for k in range(1, rounds):
-        prev = jumps[-1]
-        nxt = (prev.alias("x").join(prev.alias("y"), (F.col("x.run_id") == F.col("y.run_id"))
-                                    & (F.col("x.next_node") == F.col("y.node")))
-               .select(F.col("x.run_id").alias("run_id"), F.col("x.node").alias("node"),
-                       F.col("y.next_node").alias("next_node")))
-        jumps.append(_stage(nxt, f"{work_dir}/jump{k}"))
-
-    # x_1 = f(start), then P <- P + f^(2^k)(P) for k from the largest down: offsets 0 .. 2^rounds - 1.
-    first = (starts.select("run_id", F.col("started_us").alias("node"))
-             .join(jumps[0], ["run_id", "node"]).select("run_id", F.col("next_node").alias("boundary"),
-                                                        F.lit(0).cast("bigint").alias("k0")))
-    found = _stage(first, f"{work_dir}/path_start")
-    for k in reversed(range(rounds)):
-        step = (found.alias("p").join(jumps[k].alias("j"), (F.col("p.run_id") == F.col("j.run_id"))
-                                      & (F.col("p.boundary") == F.col("j.node")))
-                .select(F.col("p.run_id").alias("run_id"), F.col("j.next_node").alias("boundary"),
-                        (F.col("p.k0") + F.lit(2 ** k)).alias("k0")))
-        found = _stage(found.unionByName(step), f"{work_dir}/path{k}")
-    return found.select("run_id", (F.col("k0") + F.lit(1)).alias("k"), "boundary")
-
-
-def event_closed_windows(spark: SparkSession, events: DataFrame, starts: DataFrame, work_dir: str,
-                         length_s: float = 5.0) -> DataFrame:
-    """Per run and closed window: start, end, count, throughput, exact p50/p95/p99, purchase volume.
-
-    ``events`` are valid events with ``run_id``, ``arrival_ts``, ``line_no``,
-    ``latency_ms``, ``type`` and ``amount``; ``starts`` has ``run_id`` and
-    ``started_at``.
+    block_us = block_windows * length_us
+    first = starts.select("run_id", (F.col("started_us") + length_us).alias("target"))
+    # No earlier arrival closes a window.
+    arrivals = (events.select("run_id", "arrival_us").join(first, "run_id").where(F.col("arrival_us") >= F.col("target"))
+                .select("run_id", F.floor(F.col("arrival_us") / F.lit(block_us)).alias("part"), "arrival_us").distinct())
+    whole = F.floor(F.col("part") / F.lit(composed_blocks))
+    blocks = arrivals.groupBy("run_id", "part").applyInArrow(_block_steps(length_us, block_us), _STEPS)
+    groups = blocks.groupBy("run_id", whole.alias("whole")).applyInArrow(_composed, _STEPS)
+    into_groups = groups.join(first, "run_id").groupBy("run_id").applyInArrow(_entered, "run_id long, part long, target long")
+    into_blocks = (blocks.withColumn("whole", whole).join(into_groups.withColumnRenamed("part", "whole"), ["run_id", "whole"])
+                   .groupBy("run_id", "whole").applyInArrow(_entered, "run_id long, part long, target long"))
+    return arrivals.join(into_blocks, ["run_id", "part"]).groupBy("run_id", "part").applyInArrow(
+        _boundaries_in_block(length_us), "run_id long, boundary long")
+
+
+def in_closed_windows(events: DataFrame, starts: DataFrame, length_s: float = 5.0) -> DataFrame:
+    """``events`` with the window that each is in: ``opened_us``, and ``closed_us`` unless it is still open.
+
+    ``events`` has ``run_id``, ``arrival_ts``, ``line_no``, ``latency_ms`` and ``amount`` and is read several
+    times, so it should be stored; ``starts`` has ``run_id`` and ``started_us``.
     """
     length_us = int(round(length_s * MICROS))
     ev = events.withColumn("arrival_us", F.unix_micros("arrival_ts"))
-    st = starts.select("run_id", F.unix_micros("started_at").alias("started_us"))
-    bounds = boundaries(spark, ev, st, work_dir, length_s)
+    st = starts.select("run_id", "started_us")
+    bounds = stored(boundaries(ev, st, length_s), "window-boundaries")
 
     # The closer of a boundary is its first row in line order; a landing repeat
     # of it opens the next window.  Only rows at a boundary's arrival need a
@@ -155,15 +172,17 @@ def event_closed_windows(spark: SparkSession, events: DataFrame, starts: DataFra
     placed = placed.withColumn("_start", F.when(after_mark, F.col("_here"))
                                .otherwise(F.coalesce(F.col("_before"), F.col("started_us"))))
 
-    ends = bounds.select("run_id", "k", "boundary")
-    chain = (ends.unionByName(st.select("run_id", F.lit(0).cast("bigint").alias("k"),
-                                        F.col("started_us").alias("boundary")))
-             .withColumn("_end", F.lead("boundary").over(Window.partitionBy("run_id").orderBy("k"))))
-    closed = chain.where(F.col("_end").isNotNull()).select("run_id", F.col("boundary").alias("_start"), "_end")
+    chain = (bounds.unionByName(st.select("run_id", F.col("started_us").alias("boundary")))
+             .select("run_id", F.col("boundary").alias("opened_us"),
+                     F.lead("boundary").over(Window.partitionBy("run_id").orderBy("boundary")).alias("closed_us")))
+    return placed.withColumnRenamed("_start", "opened_us").join(chain, ["run_id", "opened_us"], "left").select(
+        *events.columns, "opened_us", "closed_us")
+
 
-    grouped = (placed.join(closed, ["run_id", "_start"], "inner")
-               .groupBy("run_id", "_start", "_end").agg(*win.metric_aggregates()))
+def window_metrics(placed: DataFrame, length_s: float = 5.0) -> DataFrame:
+    """Per run and closed window of :func:`in_closed_windows`: start, end, count, throughput, exact p50/p95/p99, purchase volume."""
+    grouped = placed.where(F.col("closed_us").isNotNull()).groupBy("run_id", "opened_us", "closed_us").agg(*win.metric_aggregates())
     metrics = win.finish_metrics(grouped, length_s)
-    return metrics.select("run_id", F.timestamp_micros("_start").alias("window_start"),
-                          F.timestamp_micros("_end").alias("window_end"), "event_count", "throughput",
+    return metrics.select("run_id", F.timestamp_micros("opened_us").alias("window_start"),
+                          F.timestamp_micros("closed_us").alias("window_end"), "event_count", "throughput",
                           "p50_ms", "p95_ms", "p99_ms", "total_purchase_volume")

@@ -288,12 +288,12 @@ def load_level_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_closed_windows(spark: SparkSession, base_dir: str, length_s: float = 5.0) -> DataFrame:
-    """The consumer's drifting windows per run, computed in batch without gathering a run.
+    """The consumer's drifting windows per run, computed in batch without gathering a run in one task."""
+    return closed_windows.window_metrics(_consumer_windows(spark, base_dir, length_s), length_s)
 
-    Equal to the streamed form's result; see
-    :mod:`ledgerflow.operators.closed_windows` for the pointer-doubling plan.
-    """
-    work = new_work_path(spark, "event_closed_windows")
-    events = staged_events(spark, base_dir, "event_closed_windows")
-    starts = read_load_runs(spark, base_dir).select("run_id", "started_at")
-    return closed_windows.event_closed_windows(spark, events, starts, work, length_s)
+
+def _consumer_windows(spark: SparkSession, base_dir: str, length_s: float = 5.0) -> DataFrame:
+    """Every valid event with the drifting window it is in."""
+    events = staged_events(spark, base_dir, "consumer_windows")
+    starts = read_load_runs(spark, base_dir).select("run_id", F.unix_micros("started_at").alias("started_us"))
+    return closed_windows.in_closed_windows(events, starts, length_s)

@@ -22,6 +22,7 @@ from ledgerflow.session import new_work_path
 from ledgerflow.sources import read_load_runs, read_transactions
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import jobs
+from ledgerflow.streaming.line_windows import LineWindowJob
 from ledgerflow.streaming.sources import in_landing_order, landed_lines, table_location
 
 WINDOW_COLUMNS = ["run_id", "window_start", "window_end", "event_count", "throughput",
@@ -54,18 +55,22 @@ def _run_as_landed(rows: DataFrame, position: Column, job: jobs.StreamJob, parts
 
 def metrics_job(spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None,
-                state_partitions: int | None = None) -> jobs.LineWindowJob:
+                state_partitions: int | None = None) -> LineWindowJob:
     """The stream metrics job: five-second arrival windows per run, with quarantine."""
-    return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="aligned",
+    return LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="aligned",
                               max_files_per_trigger=max_files_per_trigger,
                               state_partitions=state_partitions or _cores(spark))
 
 
 def event_closed_job(spark: SparkSession, landing_dir: str, runs_dir: str, out_dir: str,
                      glob: str | None = None, max_files_per_trigger: int | None = None,
-                     state_partitions: int | None = None) -> jobs.LineWindowJob:
-    """The consumer's drifting windows per run, opened at each run's start."""
-    return jobs.LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="event_closed",
+                     state_partitions: int | None = None, wait_seconds: float = 60) -> LineWindowJob:
+    """The consumer's drifting windows per run, opened at each run's start.
+
+    Each window depends on all before it, so an event is held back until its run's clock
+    is ``wait_seconds`` past it, in case an earlier one has yet to land.
+    """
+    return LineWindowJob(spark, landing_dir, out_dir, glob=glob, rule="event_closed", wait_seconds=wait_seconds,
                               load_runs=read_load_runs(spark, runs_dir), quarantine=False,
                               max_files_per_trigger=max_files_per_trigger,
                               state_partitions=state_partitions or _cores(spark))
@@ -83,7 +88,7 @@ def stream_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusable lines set aside with their reason by the stream job, as its quarantine table."""
     folder, glob = _lines(spark, base_dir)
-    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "bad_line_quarantine"), glob=glob,
+    job = LineWindowJob(spark, folder, new_work_path(spark, "bad_line_quarantine"), glob=glob,
                              windows=False, state_partitions=_cores(spark))
     job.run_available()
     return job.quarantined()
@@ -92,7 +97,7 @@ def bad_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report the stream job writes for each five-second window when it closes."""
     folder, glob = _lines(spark, base_dir)
-    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "window_report"), glob=glob, rule="aligned",
+    job = LineWindowJob(spark, folder, new_work_path(spark, "window_report"), glob=glob, rule="aligned",
                              quarantine=False, state_partitions=_cores(spark))
     job.run_available()
     job.finish_input()
@@ -105,7 +110,7 @@ def dedup_window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     Repeats are recognised over the whole run, whichever micro-batch they come in.
     """
     folder, glob = _lines(spark, base_dir)
-    job = jobs.LineWindowJob(spark, folder, new_work_path(spark, "dedup_window_metrics"), glob=glob,
+    job = LineWindowJob(spark, folder, new_work_path(spark, "dedup_window_metrics"), glob=glob,
                              rule="aligned", quarantine=False, state_partitions=_cores(spark),
                              dedup=True)
     job.run_available()
@@ -145,6 +150,7 @@ def stream_event_closed_window(spark: SparkSession, base_dir: str) -> DataFrame:
     folder, glob = _lines(spark, base_dir)
     job = event_closed_job(spark, folder, base_dir, new_work_path(spark, "stream_event_closed_window"), glob=glob)
     job.run_available()
+    job.finish_input()
     return job.windows().select(*WINDOW_COLUMNS)
 
 

@@ -23,17 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow import schemas
 from ledgerflow.functions import events as ev
-from ledgerflow.functions.formatting import window_report_text
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import transactions as txo
 from ledgerflow.operators import windows as win
 from ledgerflow.plans.user_state import UserTotalsTable
 from ledgerflow.sources.versioned import VersionedTable, replace_by_key
-from ledgerflow.streaming import run_windows as rw
 from ledgerflow.streaming.sources import landed_lines, landed_transactions
 
 #: Event time of the control row that closes every watermark-based window.
@@ -87,135 +84,6 @@ class StreamJob:
         return writer.trigger(availableNow=True)
 
 
-# ------------------------------------------------------------------ lines
-
-
-_EVENT_COLUMNS = ["run_id", "line_no", "arrival_ts", "event_id", "event_us", "amount", "type", "is_end"]
-
-
-class LineWindowJob(StreamJob):
-    """Per-run window metrics over landed lines, with quarantine of unusable lines.
-
-    ``rule`` is ``"aligned"`` (epoch-aligned tumbling windows on the run's
-    arrival clock) or ``"event_closed"`` (the consumer's drifting windows,
-    which start at the run's ``started_at`` taken from ``load_runs``).
-    With ``dedup``, a repeated event counts once in its run, at its first arrival,
-    however much later the repeat comes.
-    Outputs: ``events/`` (valid events, from which :meth:`windows` computes aligned
-    windows) or ``windows/`` (event-closed windows), and ``quarantine/`` (unusable
-    lines with their reason).
-    """
-
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, glob: str | None = None,
-                 rule: str = "aligned", window_seconds: int = 5, load_runs: DataFrame | None = None,
-                 max_files_per_trigger: int | None = None, quarantine: bool = True,
-                 state_partitions: int | None = None, dedup: bool = False,
-                 windows: bool = True):
-        super().__init__(spark, landing_dir, out_dir, glob, max_files_per_trigger, state_partitions)
-        if not (windows or quarantine):
-            raise ValueError("the job needs windows, quarantine or both")
-        self.with_windows = windows
-        if dedup and rule != "aligned":
-            raise ValueError("repeated events can only be dropped with the aligned rule")
-        self.dedup = dedup
-        if rule not in ("aligned", "event_closed"):
-            raise ValueError(f"unknown window rule {rule!r}")
-        if rule == "event_closed" and load_runs is None:
-            raise ValueError("the event-closed rule needs load_runs for each run's start")
-        self.rule = rule
-        self.window_seconds = window_seconds
-        self.load_runs = load_runs
-        self.quarantine = quarantine
-        self.windows_path = f"{self.out_dir}/windows"
-        self.events_path = f"{self.out_dir}/events"
-        self.quarantine_path = f"{self.out_dir}/quarantine"
-
-    def _lines(self) -> DataFrame:
-        self._ensure_control(schemas.EVENT_LINES)
-        landed = landed_lines(self.spark, self.landing_dir, self.glob, self.max_files)
-        control = landed_lines(self.spark, self.control_dir)
-        return landed.unionByName(control)
-
-    def _state_input(self, decoded: DataFrame) -> DataFrame:
-        status = F.col("line_status")
-        rows = decoded.where(status.isin(ev.VALID, ev.END_OF_INPUT)).select(
-            "run_id",
-            F.unix_micros("arrival_ts").alias("arrival_us"),
-            "line_no",
-            ev.latency_ms(F.col("arrival_ts"), F.col("event_us")).alias("latency_ms"),
-            F.when(ev.is_purchase(F.col("type")), F.col("amount")).alias("purchase_amount"),
-            (status == ev.END_OF_INPUT).alias("is_end"))
-        if self.load_runs is not None:
-            starts = self.load_runs.select("run_id", F.unix_micros("started_at").alias("started_us"))
-            return rows.join(starts, "run_id", "left")
-        return rows.withColumn("started_us", F.lit(None).cast("bigint"))
-
-    def start(self) -> list[StreamingQuery]:
-        decoded = ev.with_decoded_event(self._lines())
-        queries = []
-        if self.with_windows and self.rule == "aligned":
-            events = decoded.where(F.col("line_status").isin(ev.VALID, ev.END_OF_INPUT)).withColumn(
-                "is_end", F.col("line_status") == ev.END_OF_INPUT).select(*_EVENT_COLUMNS)
-            queries.append(self._trigger(events.writeStream.format("parquet").outputMode("append")
-                                         .option("checkpointLocation", self.checkpoint("events")))
-                           .start(self.events_path))
-        elif self.with_windows:
-            step = rw.event_closed_windows(self.window_seconds)
-            windows = (self._state_input(decoded).groupBy("run_id")
-                       .applyInPandasWithState(step, rw.OUTPUT_SCHEMA, rw.STATE_SCHEMA, "append",
-                                               GroupStateTimeout.NoTimeout))
-            windows = windows.withColumn("report", window_report_text(
-                F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"),
-                F.col("total_purchase_volume")))
-            queries.append(self._trigger(windows.writeStream.format("parquet").outputMode("append")
-                                         .option("checkpointLocation", self.checkpoint("windows")))
-                           .start(self.windows_path))
-        if self.quarantine:
-            bad = (decoded.where(F.col("line_status").isin(*ev.REASONS))
-                   .select("line_no", "run_id", "arrival_ts", "line", F.col("line_status").alias("reason")))
-            queries.append(self._trigger(bad.writeStream.format("parquet").outputMode("append")
-                                         .option("checkpointLocation", self.checkpoint("quarantine")))
-                           .start(self.quarantine_path))
-        return queries
-
-    def finish_input(self) -> None:
-        """Mark the end of every run seen so far and emit the runs' last windows."""
-        if not self.with_windows:
-            return
-        landed = self.spark.read.schema(schemas.EVENT_LINES)
-        if self.glob:
-            landed = landed.option("pathGlobFilter", self.glob)
-        runs = landed.parquet(self.landing_dir).select("run_id").distinct()
-        markers = runs.select(F.lit(None).cast("bigint").alias("line_no"), "run_id",
-                              F.lit(None).cast("timestamp").alias("arrival_ts"),
-                              F.lit(None).cast("string").alias("line"))
-        markers.write.mode("append").parquet(self.control_dir)
-        self.run_available()
-
-    def windows(self) -> DataFrame:
-        """Each closed window once, with its text report.
-
-        An aligned window is closed when its run has a later arrival or has ended.
-        Aligned windows are computed from all events streamed so far, so they are the
-        same however the lines were split over files and micro-batches, and a line
-        that lands late is counted in its own window.
-        """
-        if self.rule == "event_closed":
-            return self.spark.read.parquet(self.windows_path)
-        rows = self.spark.read.parquet(self.events_path)
-        runs = rows.groupBy("run_id").agg(F.max("arrival_ts").alias("_latest"), F.bool_or("is_end").alias("_ended"))
-        events = rows.where(~F.col("is_end"))
-        if self.dedup:
-            events = ev.first_arrivals(events)
-        metrics = win.arrival_window_metrics(ev.with_latency(events), ["run_id"], self.window_seconds)
-        closed = metrics.join(runs, "run_id").where(F.col("_ended") | (F.col("_latest") >= F.col("window_end")))
-        return closed.select(*metrics.columns, window_report_text(
-            F.col("throughput"), F.col("p50_ms"), F.col("p95_ms"), F.col("p99_ms"), F.col("total_purchase_volume")).alias("report"))
-
-    def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
-
-
 class EventTimeWindowJob(StreamJob):
     """Five-second windows per run on a watermarked clock, with Spark's ``window()``.
 

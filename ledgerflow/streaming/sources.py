@@ -54,9 +54,16 @@ def landed_transactions(spark: SparkSession, folder: str, glob: str | None = Non
     return landed_stream(spark, folder, schemas.TRANSACTIONS, glob, max_files_per_trigger)
 
 
-def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newline-delimited text files (such as published NDJSON events) as a stream of ``line``."""
-    reader = spark.readStream.format("text")
+def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      by_run: bool = False) -> DataFrame:
+    """Newline-delimited text files (such as published NDJSON events) as a stream of ``line``.
+
+    With ``by_run``, the files lie in a folder ``run_id=N`` for each run, and the stream has ``run_id`` too.
+    Only a newline ends a line.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if by_run:
+        reader = reader.schema(T.StructType().add("value", "string").add("run_id", "long"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).withColumnRenamed("value", "line")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -14,6 +15,7 @@ from ledgerflow.plans import streams
 from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.sources import read_transactions
 from ledgerflow.streaming import jobs
+from ledgerflow.streaming.line_windows import LineWindowJob
 from tests.conftest import assert_same_rows
 from tests.tables import BASE_UTC, event_line, transaction, write_table
 
@@ -128,7 +130,7 @@ def test_repeats_in_a_later_micro_batch_count_once(spark, scratch):
     _land(spark, first, schemas.EVENT_LINES, landing)
 
     def job():
-        return jobs.LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False, dedup=True)
+        return LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False, dedup=True)
 
     job().run_available()
     _land(spark, second, schemas.EVENT_LINES, landing)
@@ -164,20 +166,57 @@ def test_transactions_of_later_files_meet_closed_hours_and_stored_totals(spark,
     assert {r["txn_id"]: r["rolling_avg_amount"] for r in found} == {1: 10.0, 2: 15.0, 3: 30.0, 4: None}
 
 
-def test_windows_do_not_depend_on_how_lines_land(spark, scratch):
-    """Made-up lines of one run, landed at once, in order, and latest first."""
-    stamp = 1_704_067_200
-    rows = [(k, 1, dt.datetime.fromtimestamp(stamp + 3 * k, dt.timezone.utc),
-             f'{{"event_id": {10000 + k}, "timestamp": {stamp + 3 * k}, "amount": 5.0, "type": "purchase"}}') for k in range(8)]
-    schema = "line_no long, run_id long, arrival_ts timestamp, line string"
-    found = []
-    for name, parts in (("whole", [rows]), ("ordered", [rows[:4], rows[4:]]), ("shuffled", [rows[5:], rows[:2], rows[2:5]])):
+# Lines of one run made up for the test: an event every three seconds.
+STAMP = 1_704_067_200
+RUN_LINES = [(k, 1, dt.datetime.fromtimestamp(STAMP + 3 * k, dt.timezone.utc),
+              f'{{"event_id": {10000 + k}, "timestamp": {STAMP + 3 * k}, "amount": 5.0, "type": "purchase"}}') for k in range(8)]
+LANDINGS = {"whole": [RUN_LINES], "ordered": [RUN_LINES[:4], RUN_LINES[4:]], "latest first": [RUN_LINES[4:], RUN_LINES[:4]],
+            "shuffled": [RUN_LINES[5:], RUN_LINES[:2], RUN_LINES[2:5]]}
+
+
+@pytest.mark.parametrize("rule", ["aligned", "event_closed"])
+@pytest.mark.parametrize("wait_seconds", [0, 60])
+def test_windows_of_lines_landed_in_any_order(spark, scratch, rule, wait_seconds):
+    """With a wait as long as the disorder the windows are the same; without it, late events are set aside."""
+    starts = spark.createDataFrame([(1, RUN_LINES[0][2])], "run_id long, started_at timestamp")
+    found = {}
+    for name, parts in LANDINGS.items():
         landing = f"{scratch}/{name}"
-        job = jobs.LineWindowJob(spark, landing, f"{scratch}/{name}-job", quarantine=False, max_files_per_trigger=1)
+        job = LineWindowJob(spark, landing, f"{scratch}/{name}-job", rule=rule, load_runs=starts, quarantine=False,
+                            max_files_per_trigger=1, wait_seconds=wait_seconds)
         for part in parts:
-            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+            _land(spark, part, schemas.EVENT_LINES, landing)
             job.run_available()
         job.finish_input()
-        found.append(sorted(map(tuple, job.windows().collect())))
-    assert found[0] == found[1] == found[2]
-    assert sum(row[3] for row in found[0]) == len(rows)
+        windows = sorted(map(tuple, job.windows().collect()))
+        assert len({w[:2] for w in windows}) == len(windows)
+        late = job.late().count()
+        assert not (late and (wait_seconds or name in ("whole", "ordered")))
+        if rule == "aligned":
+            assert sum(w[3] for w in windows) + late == len(RUN_LINES)
+        found[name] = windows
+    if rule == "event_closed":
+        assert [w[3] for w in found["ordered"]] == [3, 2, 2]
+    assert found["whole"] == found["ordered"]
+    if wait_seconds:
+        assert found["whole"] == found["latest first"] == found["shuffled"]
+
+
+def test_a_micro_batch_reads_open_windows_only(spark, scratch):
+    landing = f"{scratch}/landing"
+    job = LineWindowJob(spark, landing, f"{scratch}/job", quarantine=False)
+    for part, still_open in ((RUN_LINES[:4], 1), (RUN_LINES[4:], 1)):
+        _land(spark, part, schemas.EVENT_LINES, landing)
+        job.run_available()
+        last = job.batches.latest().attempt
+        assert spark.read.parquet(f"{scratch}/job/open/attempt={last}").count() <= still_open + 1
+
+
+def test_a_repeated_micro_batch_is_written_once(spark, scratch):
+    lines = spark.createDataFrame(RUN_LINES, schemas.EVENT_LINES)
+    job = LineWindowJob(spark, f"{scratch}/landing", f"{scratch}/job")
+    attempt = job.batches.new_attempt()
+    job.batches.write("windows", spark.createDataFrame([], job.windows().schema), attempt)  # a failed attempt's leftovers
+    for _ in range(2):
+        job._process(lines, 0)
+    assert sum(r.event_count for r in job.windows().collect()) == 7
