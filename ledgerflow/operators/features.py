@@ -136,3 +136,33 @@ def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK) -> Da
         *_KEYS, F.col("event_timestamp").asc_nulls_first())
     out = with_deviation(ordered)
     return out.select(*df.columns, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
+
+
+def in_billionths(amount: Column) -> Column:
+    """``amount`` as a whole number of billionths, which adds up without rounding; NULL from 10^18 on."""
+    return (amount.try_cast("decimal(27,9)") * F.lit(1_000_000_000)).cast("decimal(28,0)")
+
+
+def deviation_extremes(tx: DataFrame) -> DataFrame:
+    """Per user the rows with the largest deviation above (``side`` ``above``) and below the cumulative average.
+
+    A side without a deviation has no row, nor have NULL users.  Ties go to the earliest
+    time, then to the smallest ``txn_id``.  Deviations are compared as whole
+    quadrillionths from exact sums, so rounding neither makes nor breaks a tie.
+    """
+    amount = F.col("transaction_amount")
+    exact = tx.where(F.col("user_id").isNotNull()).withColumn("_exact", in_billionths(amount))
+    totals = with_running_totals(exact, ["transaction_amount", "_exact"])
+    # amount - sum / count, times count; the division then cuts off below a quadrillionth.
+    above = (F.col("_exact") * F.col("_exact_count") - F.col("_exact_sum")).cast("decimal(31,0)") * F.lit(1_000_000)
+    away = F.when(above >= 0, F.floor(above / F.col("_exact_count"))).otherwise(F.ceil(above / F.col("_exact_count")))
+    priced = totals.select("user_id", "txn_id", "event_timestamp", "transaction_amount",
+                           (F.col("transaction_amount_sum") / F.col("transaction_amount_count")).alias("rolling_avg_amount"), away.alias("away"))
+    columns = ["txn_id", "event_timestamp", "transaction_amount", "rolling_avg_amount"]
+    # The smallest of these is the furthest away, then the earliest, then the one with the smallest id.
+    best = [F.min(F.when(way * F.col("away") > 0, F.struct((-way * F.col("away")).alias("order"), F.col("event_timestamp").alias("time"),
+                                                          F.col("txn_id").alias("id"), F.struct(*columns).alias("row")))).alias(side)
+            for side, way in (("above", F.lit(1)), ("below", F.lit(-1)))]
+    sides = priced.where(F.col("away") != 0).groupBy("user_id").agg(*best).select("user_id", F.inline(F.array(
+        *[F.struct(F.lit(side).alias("side"), F.col(f"{side}.row").alias("row")) for side in ("above", "below")]))).where("row is not null")
+    return with_deviation(sides.select("user_id", "side", "row.*"))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import events as ev
 from ledgerflow.functions.formatting import window_report_text
-from ledgerflow.operators import closed_windows
+from ledgerflow.operators import backlog, closed_windows
 from ledgerflow.operators import windows as win
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
-from ledgerflow.session import new_work_path
+from ledgerflow.session import new_work_path, stored
 from ledgerflow.sources import read_event_lines, read_load_runs
 
 #: A latency above one window length marks an event as late.
@@ -297,3 +297,49 @@ def _consumer_windows(spark: SparkSession, base_dir: str, length_s: float = 5.0)
     events = staged_events(spark, base_dir, "consumer_windows")
     starts = read_load_runs(spark, base_dir).select("run_id", F.unix_micros("started_at").alias("started_us"))
     return closed_windows.in_closed_windows(events, starts, length_s)
+
+
+def unreported_event_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, what the consumer received and never reported, as its last drifting window was still open at the end.
+
+    ``status`` is as stored; ``open_since`` is when that window opened, and reported and
+    unreported events add up to the run's valid events.
+    """
+    placed = _consumer_windows(spark, base_dir)
+    unreported = F.col("closed_us").isNull()
+    found = placed.groupBy("run_id").agg(
+        F.max("closed_us").alias("last"), F.count_if(~unreported).alias("reported"), F.count_if(unreported).alias("unreported"),
+        F.sum(F.when(unreported & ev.is_purchase(F.col("type")), F.col("amount"))).alias("volume"))
+    return read_load_runs(spark, base_dir).join(found, "run_id", "left").select(
+        "run_id", "status", F.coalesce(F.timestamp_micros("last"), "started_at").alias("open_since"),
+        F.coalesce("reported", F.lit(0)).cast("long").alias("reported_events"),
+        F.coalesce("unreported", F.lit(0)).cast("long").alias("unreported_events"), F.col("volume").alias("unreported_purchase_volume"))
+
+
+def event_closed_vs_aligned_windows(spark: SparkSession, base_dir: str, length_s: int = 5) -> DataFrame:
+    """Each of the consumer's drifting windows beside the aligned windows that it overlaps.
+
+    Both kinds meet in the aligned buckets of their run that a drifting window spans, so no
+    window is compared with all others.  A window that no event closes for long spans empty
+    buckets too; these are bounded by the run's duration.
+    """
+    placed = stored(_consumer_windows(spark, base_dir, length_s), "consumer_windows")
+    drifting = closed_windows.window_metrics(placed, length_s).drop("throughput")
+    aligned = win.arrival_window_metrics(placed, ["run_id"], length_s)
+    aligned = aligned.select("run_id", F.col("window_start").alias("aligned_start"), F.col("event_count").alias("aligned_event_count"),
+                             *[F.col(c).alias(f"aligned_{c}") for c in ("p50_ms", "p95_ms", "p99_ms", "total_purchase_volume")])
+    length = F.make_dt_interval(secs=F.lit(length_s))
+    spanned = F.sequence(win.window_start(F.col("window_start"), length_s), win.window_start(F.col("window_end"), length_s), length)
+    pairs = drifting.withColumn("aligned_start", F.explode(spanned)).join(aligned, ["run_id", "aligned_start"])
+    shared = placed.where("closed_us is not null").groupBy(
+        "run_id", F.timestamp_micros("opened_us").alias("window_start"), win.window_start(F.col("arrival_ts"), length_s).alias("aligned_start")).agg(
+        F.count(F.lit(1)).alias("shared_events"))
+    both = [c for name in ("p50_ms", "p95_ms", "p99_ms", "total_purchase_volume") for c in (name, f"aligned_{name}")]
+    return pairs.join(shared, ["run_id", "window_start", "aligned_start"], "left").select(
+        "run_id", "window_start", "window_end", "aligned_start", "event_count", "aligned_event_count",
+        F.coalesce("shared_events", F.lit(0)).cast("long").alias("shared_events"), *both)
+
+
+def peak_backlog_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, the most events that were created but not yet received at one instant, and when that first was."""
+    return backlog.peak_backlog(valid_events_with_latency(spark, base_dir))

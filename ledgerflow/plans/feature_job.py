@@ -70,11 +70,6 @@ def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_pa
     return out
 
 
-def _in_billionths(amount: Column) -> Column:
-    """``amount`` as a whole number of billionths, which adds up without rounding."""
-    return (amount.try_cast("decimal(27,9)") * F.lit(1_000_000_000)).cast("decimal(28,0)")
-
-
 def changed_features(tx: DataFrame, new_files: DataFrame) -> DataFrame:
     """Feature rows that a set of newly landed files adds or changes.
 
@@ -83,19 +78,21 @@ def changed_features(tx: DataFrame, new_files: DataFrame) -> DataFrame:
     so only those rows are compared.  A row is emitted when it comes from a new
     file, or when the mean of the user's amounts up to its time differs with and
     without the new files.  The two means are compared as exact fractions of whole
-    billionths, so rounding neither hides a change nor makes one up.
+    billionths, so rounding neither hides a change nor makes one up.  A new amount too
+    large for that counts as a change of every row that it reaches.
     """
     tagged = join_null_safe(tx, new_files.select("source_file").distinct().withColumn("_new", F.lit(True)),
                             ["source_file"], "left").withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
     first_new = (tagged.where("_new").groupBy("user_id")
                  .agg(F.min("event_timestamp").alias("_first_new")))
     scope = (join_null_safe(tagged, first_new, ["user_id"], "inner")
-             .withColumn("_all", _in_billionths(F.col("transaction_amount")))
-             .withColumn("_old", F.when(~F.col("_new"), F.col("_all"))))
-    totals = feat.with_running_totals(scope, ["transaction_amount", "_all", "_old"])
+             .withColumn("_all", feat.in_billionths(F.col("transaction_amount")))
+             .withColumn("_old", F.when(~F.col("_new"), F.col("_all")))
+             .withColumn("_huge", F.when(F.col("_new") & F.col("_all").isNull() & F.col("transaction_amount").isNotNull(), F.lit(1))))
+    totals = feat.with_running_totals(scope, ["transaction_amount", "_all", "_old", "_huge"])
     same_mean = (F.try_multiply(F.col("_all_sum"), F.col("_old_count"))
                  == F.try_multiply(F.col("_old_sum"), F.col("_all_count")))
-    moved = (F.col("_all_count") > F.col("_old_count")) & ~F.coalesce(same_mean, F.lit(False))
+    moved = ((F.col("_all_count") > F.col("_old_count")) & ~F.coalesce(same_mean, F.lit(False))) | (F.col("_huge_count") > 0)
     out = (totals.where((F.col("event_timestamp") >= F.col("_first_new")) | F.col("_new")).where(F.col("_new") | moved)
            .withColumn("rolling_avg_amount", F.col("transaction_amount_sum") / F.col("transaction_amount_count")))
     out = feat.with_deviation(feat.with_log_feature(out))

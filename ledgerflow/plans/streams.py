@@ -12,10 +12,13 @@ which it first came in, and run the job after each.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.functions.events import is_purchase
 from ledgerflow.operators.transactions import file_number
 from ledgerflow.plans.user_state import TOTALS_SCHEMA
 from ledgerflow.session import new_work_path
@@ -216,3 +219,43 @@ def stream_transaction_features(spark: SparkSession, base_dir: str) -> DataFrame
     job = jobs.StreamingFeatureJob(spark, f"{work}/landing", f"{work}/job")
     _run_as_landed(read_transactions(spark, base_dir), file_number(F.col("source_file")), job)
     return job.features()
+
+
+def text_run_totals(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per run: valid events, unusable lines and purchase volume of raw text files, streamed through the metrics job.
+
+    The files lie in a folder ``run_id=N`` for each run.  A line's arrival is the time it is
+    read, so windows differ between executions, and their sums don't.
+    """
+    job = LineWindowJob(spark, landing_dir, new_work_path(spark, "text_run_totals"), text=True,
+                        max_files_per_trigger=max_files_per_trigger, state_partitions=_cores(spark))
+    job.run_available()
+    job.finish_input()
+    # Events that were read after their window closed are in no window, but in the run's totals.
+    late = job.late().groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(is_purchase(F.col("type")), F.col("amount"))).alias("volume"))
+    windows = job.windows().select("run_id", F.col("event_count").alias("n"), F.col("total_purchase_volume").alias("volume"))
+    zero = F.lit(0).cast("long")
+    counted = windows.unionByName(late).withColumn("bad", zero).unionByName(
+        job.quarantined().select("run_id", zero.alias("n"), F.lit(None).cast("double").alias("volume"), F.lit(1).cast("long").alias("bad")))
+    return counted.groupBy("run_id").agg(F.sum("n").alias("valid_events"), F.sum("bad").alias("bad_lines"),
+                                         F.sum("volume").alias("total_purchase_volume"))
+
+
+def stream_drain_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How fast the metrics job drains each run's lines, against the rate that its producer aimed at.
+
+    All runs drain together, so a run's seconds are those of the micro-batches that held
+    its lines: here the whole job, from its start until the last windows are written.
+    """
+    folder, glob = _lines(spark, base_dir)
+    job = metrics_job(spark, folder, new_work_path(spark, "stream_drain_rate"), glob=glob)
+    began = time.monotonic()
+    job.run_available()
+    job.finish_input()
+    seconds = time.monotonic() - began
+    lines = read_table(spark, base_dir, "event_lines").groupBy("run_id").agg(F.count(F.lit(1)).alias("lines"))
+    runs = read_load_runs(spark, base_dir).select("run_id", "target_rate").join(lines, "run_id", "left")
+    rate = F.col("lines") / F.col("drain_seconds")
+    return runs.withColumn("drain_seconds", F.when(F.col("lines") > 0, F.lit(seconds))).select(
+        "run_id", "target_rate", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "drain_seconds", rate.alias("drain_rate"),
+        F.when(F.col("target_rate") != 0, rate / F.col("target_rate")).alias("rate_to_target"))

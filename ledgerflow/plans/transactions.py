@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import transactions as txo
+from ledgerflow.operators.drift import largest_gap, mix_change
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
+from ledgerflow.operators.trailing import trailing_features
 from ledgerflow.plans import feature_job as fj
 from ledgerflow.plans.user_state import UserTotalsTable
 from ledgerflow.session import new_work_path
@@ -221,3 +223,28 @@ def approx_amount_percentiles_by_category(spark: SparkSession, base_dir: str,
     return approx_percentiles(tx, ["category_code"], "transaction_amount",
                               accuracy=accuracy, count_name="n_amounts").select(
         "category_code", "n_amounts", "p50", "p95", "p99")
+
+
+def trailing_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transaction with its user's count and average of the seven days before it, and the time since the last one.
+
+    Nothing at or after a transaction's own time counts, so a model trained on these
+    features sees what was known then.
+    """
+    found = trailing_features(read_transactions(spark, base_dir), days=7)
+    return found.select("txn_id", "user_id", "event_timestamp", "transaction_amount", F.col("txn_count").alias("txn_count_7d"),
+                        F.col("avg_amount").alias("avg_amount_7d"), "seconds_since_previous")
+
+
+def daily_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each day's amounts and category mix are from those of the day before, from 0 (same) to 1."""
+    rows = read_transactions(spark, base_dir).select(F.col("event_timestamp").cast("date").alias("day"), "transaction_amount", "category_code")
+    amounts = largest_gap(rows, "transaction_amount").withColumnRenamed("distance", "amount_distance")
+    mix = mix_change(rows, "category_code").withColumnRenamed("distance", "category_distance")
+    return rows.groupBy("day").agg(F.count(F.lit(1)).alias("txn_count")).join(amounts, "day", "left").join(mix, "day", "left").select(
+        "day", "txn_count", "amount_distance", "category_distance")
+
+
+def user_deviation_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the transactions furthest above and furthest below the user's cumulative average."""
+    return feat.deviation_extremes(read_transactions(spark, base_dir))

@@ -54,7 +54,8 @@ class StreamJob:
         return f"{self.out_dir}/_checkpoints/{name}"
 
     def _ensure_control(self, schema) -> None:
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(self.control_dir)
+        empty = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        empty.coalesce(1).write.mode("append").parquet(self.control_dir)
 
     def start(self) -> list[StreamingQuery]:
         raise NotImplementedError

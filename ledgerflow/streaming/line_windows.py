@@ -173,6 +173,7 @@ class LineWindowJob(StreamJob):
         """Mark the end of every run seen so far and write the windows that this closes."""
         if not self.with_windows:
             return
+        self.batches.latest()
         none = F.lit(None)
         running = self.batches.state("clocks", _CLOCKS).where("not ended")
         running.select(none.cast("long").alias("line_no"), "run_id", none.cast("timestamp").alias("arrival_ts"),
