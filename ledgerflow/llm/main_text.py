@@ -52,18 +52,53 @@ _WORD = re.compile(r"[a-z]+")
 _RAW_END = {name: re.compile(f"</{name}\\b[^<>]*>", re.I) for name in RAW}
 
 
-def pieces(page: str) -> Iterator[tuple[int, str, frozenset[str], bool, int]]:
-    """The page's text in order: (block number, text, marks of the elements around it, labelled as article, tags before it)."""
-    stack: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+class Element:
+    """An open element: the one around it, the marks it adds to those further out, and whether it is marked or in a labelled article."""
+
+    __slots__ = ("name", "parent", "marks", "marked", "labelled", "judged")
+
+    def __init__(self, name: str, parent: Element | None, marks: frozenset[str]):
+        self.name, self.parent, self.marks = name, parent, marks
+        self.marked = bool(marks) or parent is not None and parent.marked
+        self.labelled = name in LABELS or parent is not None and parent.labelled
+        self.judged: tuple[float, Element | None] | None = None
+
+    def judge(self, weights: Mapping[str, float]) -> tuple[float, Element | None]:
+        """Lowest weight of all marks around, and the outermost element that this makes page furniture."""
+        waiting, element = [], self
+        while element is not None and element.judged is None:
+            waiting.append(element)
+            element = element.parent
+        weight, furniture = element.judged if element else (math.inf, None)
+        for element in reversed(waiting):
+            weight = min([weight, *(weights.get(m, weights[TEXT]) for m in element.marks)])
+            if furniture is None and weight <= 0:
+                furniture = element
+            element.judged = weight, furniture
+        return weights[TEXT] if weight == math.inf else weight, furniture
+
+
+def pieces(page: str) -> Iterator[tuple[int, str, Element, int]]:
+    """The page's text in order: (block number, text, element that it is in, tags before it)."""
+    stack = [Element("", None, frozenset())]
+    open_marks: Counter[str] = Counter()
+    open_names = Counter([""])
+
+    def close() -> Element:
+        element = stack.pop()
+        open_marks.subtract(element.marks)
+        open_names[element.name] -= 1
+        return element
+
     block = tags = at = 0
     while True:
         token = _TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
         if text and not text.isspace():
-            yield block, text, stack[-1][1], stack[-1][2], tags
+            yield block, text, stack[-1], tags
             tags = 0
         elif text:
-            yield block, " ", stack[-1][1], stack[-1][2], 0
+            yield block, " ", stack[-1], 0
         if not token:
             return
         at = token.end()
@@ -78,31 +113,60 @@ def pieces(page: str) -> Iterator[tuple[int, str, frozenset[str], bool, int]]:
         if name not in INLINE:
             block += 1
         elif name == "br":
-            yield block, " ", stack[-1][1], stack[-1][2], 0
+            yield block, " ", stack[-1], 0
         if token[1]:
-            if any(name == entry[0] for entry in stack):
-                while stack.pop()[0] != name:
+            if open_names[name]:
+                while close().name != name:
                     pass
             continue
         marks = {w for m in _MARK.finditer(token[3]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
         if name in VOID or token[3].endswith("/") or name in INLINE and not marks:
             continue
-        if name not in INLINE and stack[-1][0] in ("p", name if name in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"):
-            stack.pop()
+        if name not in INLINE and stack[-1].name in ("p", name if name in ("li", "dt", "dd", "tr", "td", "th", "option") else "p"):
+            close()
         if name in FURNITURE:
             marks.add(name)
-        stack.append((name, stack[-1][1] | marks, stack[-1][2] or name in LABELS))
+        # Marks are held where they first appear, so deep nesting copies nothing.
+        stack.append(Element(name, stack[-1], frozenset(m for m in marks if not open_marks[m])))
+        open_marks.update(stack[-1].marks)
+        open_names[name] += 1
+
+
+def _add_words(words: dict[Element, int], inside: Counter, outside: Counter) -> None:
+    """Count the words of each element for every mark around it, inside labelled articles and outside."""
+    below: dict[Element, list[int]] = {}
+    order, known = [], set()
+    for element, size in words.items():
+        below.setdefault(element, [0, 0])[element.labelled] += size
+        if not element.marked:
+            (inside if element.labelled else outside)[TEXT] += size
+        path = []
+        while element is not None and element not in known:
+            known.add(element)
+            path.append(element)
+            element = element.parent
+        order += reversed(path)
+    # Every element comes after the one around it.
+    for element in reversed(order):
+        out, within = below.get(element, [0, 0])
+        for mark in element.marks:
+            inside[mark] += within
+            outside[mark] += out
+        if element.parent is not None:
+            above = below.setdefault(element.parent, [0, 0])
+            above[0] += out
+            above[1] += within
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for batch in batches:
         for page in batch.column(0):
-            found = list(pieces(page.as_py()))
-            if any(labelled for *_, labelled, _ in found):
-                for _, text, marks, labelled, _ in found:
-                    for mark in marks or (TEXT,):
-                        (inside if labelled else outside)[mark] += len(text.split())
+            words: dict[Element, int] = {}
+            for _, text, element, _ in pieces(page.as_py()):
+                words[element] = words.get(element, 0) + len(text.split())
+            if any(element.labelled for element in words):
+                _add_words(words, inside, outside)
     names = list(inside | outside)
     yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inside[n] for n in names], pa.int64()),
                                       pa.array([outside[n] for n in names], pa.int64())], ["mark", "inside", "outside"])
@@ -141,10 +205,20 @@ def mark_weights(pages: DataFrame, html_col: str = "html", sent: int = SENT_WEIG
     return known, rest.select("mark", "weight")
 
 
+def _elements(page: str) -> set[Element]:
+    """All elements that have text somewhere inside."""
+    found: set[Element] = set()
+    for _, _, element, _ in pieces(page):
+        while element is not None and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(key, mark) for key, page in zip(batch.column(0).to_pylist(), batch.column(1))
-                 for mark in frozenset().union(*(around for _, _, around, _, _ in pieces(page.as_py())))]
+                 for mark in {m for element in _elements(page.as_py()) for m in element.marks}]
         yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], pa.string()) for k in (0, 1)], ["key", "mark"])
 
 
@@ -158,20 +232,22 @@ def _with_own_weights(rows: DataFrame, rest: DataFrame) -> DataFrame:
 
 def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     """Blocks of the highest-scoring run, one per line, with references decoded and white space made single."""
-    found = [(block, text, min((weights.get(m, weights[TEXT]) for m in marks), default=weights[TEXT]), tags)
-             for block, text, marks, _, tags in pieces(page or "")]
+    found = [(block, text, *element.judge(weights), tags) for block, text, element, tags in pieces(page or "")]
     best = total = 0.0
-    start, run = 0, (0, 0)
-    for k, (_, text, weight, tags) in enumerate(found):
-        total += TAG_SCORE * tags
-        if total <= 0:
-            total, start = 0.0, k
-        total += weight * len(text.split()) if weight > 0 else FURNITURE_SCORE
+    start, run, charged = 0, (0, 0), None
+    for k, (_, text, weight, furniture, tags) in enumerate(found):
+        # A piece of furniture costs the same however much is in it.
+        if furniture is None or furniture is not charged:
+            total += TAG_SCORE * tags
+            if total <= 0:
+                total, start = 0.0, k
+            total += weight * len(text.split()) if furniture is None else FURNITURE_SCORE
+            charged = furniture
         if total > best:
             best, run = total, (start, k + 1)
     blocks: dict[int, list[str]] = {}
-    for block, text, weight, _ in found[slice(*run)]:
-        if weight > 0:
+    for block, text, _, furniture, _ in found[slice(*run)]:
+        if furniture is None:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -21,6 +21,8 @@ from ledgerflow.llm.recovery import checkpointed
 WEIGHTS = (5, 2, 1)
 #: Documents that one task balances at a time.
 GROUP_DOCUMENTS = 2_000
+#: A document with more than this share of its group's undecided words is decided before the others.
+LARGE_SHARE = 0.05
 #: Documents kept out of the moves, from which the last choice makes up the difference.
 LANDING_DOCUMENTS = 10
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
@@ -54,6 +56,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, percent
         "source", "source_size", "n", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
+def decide_large(chance: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Draw the documents that are too large for others to make up for, and spread the difference over the rest.
+
+    The expected words stay the same.  As many documents as the landing takes are left open.
+    """
+    out = chance.copy()
+    order = [k for k in np.argsort(-sizes, kind="stable").tolist() if 0 < out[k] < 1]
+    for place, k in enumerate(order[:max(0, len(order) - LANDING_DOCUMENTS - 2)]):
+        rest = np.array(order[place + 1:])
+        room, expected = sizes[rest].sum(), out[rest] @ sizes[rest]
+        if sizes[k] <= LARGE_SHARE * room:
+            break
+        taken = float(draws[k] < out[k])
+        left = expected + (out[k] - taken) * sizes[k]
+        if not 0 < left < room:
+            taken = 1 - taken
+            left = expected + (out[k] - taken) * sizes[k]
+            if not 0 < left < room:
+                break
+        out[k] = taken
+        out[rest] = out[rest] * (left / expected) if left < expected else 1 - (1 - out[rest]) * ((room - left) / (room - expected))
+    return out
+
+
 def balance(chance: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Move probabilities to 0 or 1, keeping their sum and their sum of sizes; at most two stay between.
 
@@ -98,8 +124,9 @@ def _balanced(final: bool):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["place", "doc_id", "size"], ignore_index=True)
         chance, sizes = group["chance"].to_numpy(dtype=float), group["size"].to_numpy(dtype=float)
-        chance, moved = chance.copy(), slice(LANDING_DOCUMENTS, None)
-        chance[moved] = balance(chance[moved], sizes[moved], group["draw"].to_numpy()[moved])
+        draws, moved = group["draw"].to_numpy(), slice(LANDING_DOCUMENTS, None)
+        chance = decide_large(chance, sizes, draws)
+        chance[moved] = balance(chance[moved], sizes[moved], draws[moved])
         if final:
             between = (chance > 0) & (chance < 1)
             chance[between] = land(chance[between], sizes[between])

@@ -176,3 +176,18 @@ def test_pipeline_rejects_rows_and_not_ids(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in lettered.collect()} == {(k, t) for k, t, _ in rows if t}
     clean = corpus_pipeline.without_benchmark_text(spark, lettered, str(tmp_path))
     assert {r.text for r in clean.collect()} == {"one two three", "four five", "six seven"}
+
+
+def test_pipeline_keeps_lettered_documents_without_any_label(spark):
+    rows = [(1, "one two three", None), (2, "été", None), (3, None, None), (4, "12 !?", None), (5, "", None)]
+    kept = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_mix_with_a_document_as_large_as_half_its_source(spark):
+    rng = random.Random(2)
+    rows = [(k, " ".join(["w"] * (6000 if k % 60 == 0 else rng.randint(1, 300))), f"s{k // 60}") for k in range(600)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    by_source = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert ((by_source.taken - by_source.target).abs() <= 0.01 * by_source.target).all()
+    assert (found.taken <= 2 * found["size"]).all()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -25,6 +26,21 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_main_text_on_both_sides_of_a_list_of_links():
+    links = "".join(f"<li><a href='/{k}'>Other story {k}</a></li>" for k in range(30))
+    page = f"<article><p>Four words stand here.</p><aside><ul>{links}</ul></aside><p>The article goes on.</p></article>"
+    weights = {name: -3.0 for name in main_text.FURNITURE} | {main_text.TEXT: 3.0}
+    assert main_text.main_text(page, weights) == "Four words stand here.\nThe article goes on."
+
+
+def test_deeply_nested_pages_take_linear_time():
+    marks = ["".join(chr(97 + k // 26 ** place % 26) for place in range(4)) for k in range(16_000)]
+    page = "".join(f"<div class='{mark}'>word " for mark in marks)
+    began = time.process_time()
+    assert main_text.main_text(page, {main_text.TEXT: 3.0}).count("word") == len(marks)
+    assert time.process_time() - began < 5
+
+
 def test_main_text_without_rare_menus(spark):
     article = "<article><p class='body'>" + "Words of the article. " * 20 + "</p></article>"
     pages = [(k, "u", f"<div class='site{chr(97 + k // 26)}{chr(97 + k % 26)}'>{'Menu of this site ' * 60}</div>{article}") for k in range(60)]
