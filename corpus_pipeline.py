@@ -6,6 +6,7 @@ as Parquet before the next one reads it.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language; those that are null or have no letters go."""
     learned = languages.prototypes(docs.where(~languages.held_out()), F.col("text"), F.col("lang"))
-    # Without any labelled text there is nothing to tell languages by, and all documents stay that have letters.
-    found = languages.identified(_named(docs), learned)
+    # Without any labelled text there is nothing to tell languages by: all letters are of one language.
+    found = languages.identified(_named(docs), learned or {"any": np.ones(languages.DIMENSIONS)})
     return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
 
 
