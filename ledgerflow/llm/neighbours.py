@@ -24,7 +24,7 @@ DEGREE = 32
 #: Points compared with one another to begin with.
 FIRST_GROUP = 512
 #: Points, about, that one task improves in a pass; each is compared with the neighbours of all.
-GROUP = 4096
+GROUP = 1024
 #: The graph is done when a pass replaces less than this share of all neighbours.
 SETTLED = 0.05
 #: Nearest points that a query keeps on its walk, which ends when the neighbours of all of them are known.
@@ -96,6 +96,17 @@ def _improved(degree: int):
     return run
 
 
+def centred(points: DataFrame) -> DataFrame:
+    """``points`` moved to lie around their mean, as 32-bit floats.
+
+    That changes no distance, and far from the origin small distances would drown in
+    the squares of large coordinates.
+    """
+    sums = points.select(F.posexplode("vector").alias("place", "x")).groupBy("place").agg(F.avg(F.col("x").cast("double")).alias("mean"))
+    mean = F.array(*[F.lit(r["mean"]) for r in sums.orderBy("place").collect()])
+    return points.withColumn("vector", F.zip_with("vector", mean, lambda x, m: (x - m).cast("float")))
+
+
 def neighbour_graph(points: DataFrame, degree: int = DEGREE, first_group: int = FIRST_GROUP, group: int = GROUP,
                     settled: float = SETTLED) -> DataFrame:
     """``id`` and ``near``, the ids of about the ``degree`` nearest, for ``points`` (id, vector) with distinct vectors."""
@@ -141,7 +152,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, id_col: str =
     rows = rows.withColumn("vector", F.transform("vector", lambda x: F.when(x == 0, F.abs(x)).otherwise(x)))
     points = checkpointed(rows.groupBy("vector").agg(F.min("vec_id").alias("id")).select("id", "vector"))
     placed = checkpointed(rows.join(points, "vector").select("vec_id", "id", "asked").distinct())
-    graph = neighbour_graph(points, degree, group=group)
+    graph = neighbour_graph(checkpointed(centred(points)), degree, group=group)
 
     # All queries with one vector walk as one.
     asked = placed.where("asked").select(F.col("id").alias("query")).distinct()

@@ -118,6 +118,15 @@ def test_nearest_vectors_when_groups_see_a_small_part(spark):
     assert np.mean([len(found[100 * k] & set(row)) / 10 for k, row in enumerate(best.tolist())]) >= 0.9
 
 
+def test_nearest_vectors_far_from_the_origin(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 16)).astype(np.float32) + np.float32(3000)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    far = ((vectors[::100, None].astype(float) - vectors[None].astype(float)) ** 2).sum(axis=2)
+    best = np.argsort(far, axis=1)[:, 1:11]
+    assert np.mean([len(found[100 * k] & set(row)) / 10 for k, row in enumerate(best.tolist())]) >= 0.98
+
+
 def test_neighbour_graph_of_points_equally_far_apart_ends(spark):
     points = spark.createDataFrame([(k, [float(k == x) for x in range(300)]) for k in range(300)], "id long, vector array<float>")
     graph = neighbours.neighbour_graph(points, degree=4, first_group=16, group=8, settled=0).collect()
