@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import events as ev
 from ledgerflow.functions.formatting import window_report_text
-from ledgerflow.operators import backlog, closed_windows
+from ledgerflow.operators import backlog, closed_windows, lateness, shortfalls
 from ledgerflow.operators import windows as win
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
@@ -343,3 +343,13 @@ def event_closed_vs_aligned_windows(spark: SparkSession, base_dir: str, length_s
 def peak_backlog_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, the most events that were created but not yet received at one instant, and when that first was."""
     return backlog.peak_backlog(valid_events_with_latency(spark, base_dir))
+
+
+def late_loss_by_waiting_time(spark: SparkSession, base_dir: str, waits: tuple[int, ...] = (0, 1, 5, 10, 30, 60, 120)) -> DataFrame:
+    """Per run and waiting time, what event-time windows would lose, to choose how long a stream waits for late events."""
+    return lateness.loss_by_waiting_time(ev.valid_events(read_event_lines(spark, base_dir)), waits)
+
+
+def target_rate_shortfalls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches in which a run received fewer events than its target rate, to see when the stream stopped keeping up."""
+    return shortfalls.rate_shortfalls(ev.valid_events(read_event_lines(spark, base_dir)), read_load_runs(spark, base_dir))

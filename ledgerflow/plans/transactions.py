@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import transactions as txo
 from ledgerflow.operators.drift import largest_gap, mix_change
+from ledgerflow.operators.forecast import forecast_spending
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
 from ledgerflow.operators.trailing import trailing_features
+from ledgerflow.operators.user_days import user_days
 from ledgerflow.plans import feature_job as fj
 from ledgerflow.plans.user_state import UserTotalsTable
 from ledgerflow.session import new_work_path
@@ -248,3 +250,24 @@ def daily_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_deviation_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, the transactions furthest above and furthest below the user's cumulative average."""
     return feat.deviation_extremes(read_transactions(spark, base_dir))
+
+
+def labelled_user_features(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2024, 1, 8), last: dt.date = dt.date(2024, 1, 24),
+                           split: dt.date = dt.date(2024, 1, 22)) -> DataFrame:
+    """Per user and day, what was known as the day began and what the user spent in the next seven days.
+
+    Days whose seven days end by ``split`` are for training and days from ``split`` on for
+    testing.  Those between are left out, so no training label overlaps a test day.
+    """
+    days = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    used = [day for day in days if day >= split or day + dt.timedelta(days=7) <= split]
+    found = user_days(txo.dedup_transactions(read_transactions(spark, base_dir)), used)
+    return found.select("user_id", "day", F.col("txn_count").alias("txn_count_7d"), F.col("spent").alias("spent_7d"), "avg_amount", "days_since_last",
+                        F.col("spent_next").alias("spent_next_7d"), F.when(F.col("day") >= F.lit(split), "test").otherwise("train").alias("split"))
+
+
+def weekly_spend_forecast(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2024, 1, 24)) -> DataFrame:
+    """What each user was expected to spend in the week from ``day`` on, beside the week before and what was then spent."""
+    found = forecast_spending(txo.dedup_transactions(read_transactions(spark, base_dir)), day)
+    return found.select("user_id", F.col("spent").alias("spent_last_7d"), F.col("spent_next").alias("spent_next_7d"),
+                        F.col("predicted_next").alias("predicted_next_7d"))
