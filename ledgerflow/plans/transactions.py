@@ -19,6 +19,7 @@ from ledgerflow.operators.drift import largest_gap, mix_change
 from ledgerflow.operators.forecast import forecast_spending
 from ledgerflow.operators.keys import join_null_safe
 from ledgerflow.operators.percentiles import approx_percentiles, exact_percentiles
+from ledgerflow.operators.serving_skew import serving_skew
 from ledgerflow.operators.trailing import trailing_features
 from ledgerflow.operators.user_days import user_days
 from ledgerflow.plans import feature_job as fj
@@ -271,3 +272,8 @@ def weekly_spend_forecast(spark: SparkSession, base_dir: str, day: dt.date = dt.
     found = forecast_spending(txo.dedup_transactions(read_transactions(spark, base_dir)), day)
     return found.select("user_id", F.col("spent").alias("spent_last_7d"), F.col("spent_next").alias("spent_next_7d"),
                         F.col("predicted_next").alias("predicted_next_7d"))
+
+
+def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing file, how far the user averages known when it landed are from those computed with all files."""
+    return serving_skew(read_transactions(spark, base_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import statistics
 
 import pytest
@@ -108,6 +109,41 @@ def test_labelled_user_features(spark, folder):
     assert same(transactions.labelled_user_features(spark, folder).collect(), expected)
 
 
+@pytest.fixture(scope="module")
+def landed(spark, tmp_path_factory) -> str:
+    """Made up for the test: six files, each with rows older than those of the files before it, ties and NULLs."""
+    folder = str(tmp_path_factory.mktemp("landed"))
+    rows = [transaction(k, [1, 1, 2, None][k % 4], (k * 37 % 50) * 7000 + (k % 6) * 20_000, None if k % 11 == 0 else k * 1.37,
+                        "A", f"data_part_{[0, 1, 2, 5, 9, 10][k % 6]}.parquet") for k in range(150)]
+    # The second user of these is served nothing before the later file lands.
+    rows += [transaction(200, 7, 50, None, "A", "data_part_1.parquet"), transaction(201, 7, 50, 3.0, "A", "data_part_2.parquet"),
+             transaction(202, 1, 0, 1e6, "A", "unnumbered.parquet")]
+    write_table(spark, folder, "transactions", [*rows, rows[3]])
+    return folder
+
+
+@pytest.mark.parametrize("table", ["landed", "odd_dir"])
+def test_training_serving_skew(spark, request, table):
+    folder, files, users = request.getfixturevalue(table), {}, {}
+    for r in read_transactions(spark, folder).collect():
+        number = re.search(r"_(\d+)\.parquet$", r.source_file)
+        if number:
+            users.setdefault(r.user_id, []).append((int(number[1]), r.event_timestamp, r.transaction_amount))
+    for rows in users.values():
+        for number, at, _ in rows:
+            seen = [(k, x) for k, t, x in rows if t <= at and x is not None]
+            served = [x for k, x in seen if k <= number]
+            stale = len(served) < len(seen)
+            gap = abs(math.fsum(x for _, x in seen) / len(seen) - math.fsum(served) / len(served)) if stale and served else None
+            files.setdefault(number, []).append((stale, gap))
+    expected = []
+    for number, rows in files.items():
+        gaps = [gap for _, gap in rows if gap is not None]
+        expected.append((number, len(rows), sum(stale for stale, _ in rows), math.fsum(gaps) / len(gaps) if gaps else None, max(gaps, default=None)))
+    assert any(row[2] for row in expected)
+    assert same(transactions.training_serving_skew(spark, folder).collect(), expected)
+
+
 def test_forecast_beats_last_week(spark, mid_dir):
     rows = transactions.weekly_spend_forecast(spark, mid_dir).collect()
     assert all(r.predicted_next_7d is not None for r in rows)
