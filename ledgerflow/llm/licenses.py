@@ -114,10 +114,21 @@ def opening(words: Column) -> Column:
 
 
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
-    """``digest``, ``license``, ``opening`` and ``size`` of the known texts; of licences with one canonical text, the first by name."""
+    """``digest``, ``license``, ``opening``, ``size`` and ``longest`` word of the known texts; of licences with one canonical text, the first by name."""
     texts = spark.createDataFrame(list(known), "license string, body string").select("license", words_only(F.col("body")).alias("words"))
+    longest = F.array_max(F.transform(F.split(_canonical(F.col("words")), " "), lambda x: F.struct(F.length(x), x.alias("word"))))["word"]
     return texts.groupBy(digest(F.col("words")).alias("digest")).agg(
-        F.min("license").alias("license"), F.min(opening(F.col("words"))).alias("opening"), F.max(F.length("words")).alias("size"))
+        F.min("license").alias("license"), F.min(opening(F.col("words"))).alias("opening"), F.max(F.length("words")).alias("size"),
+        F.min(longest).alias("longest"))
+
+
+def _spellings(word: str) -> set[str]:
+    """Patterns for all that :func:`digest` may read as ``word``, or as words that hold it."""
+    found, new = set(), {word, *(written for written, replacement in SPELLINGS if word in replacement.split())}
+    while new:
+        found |= new
+        new = {f" {x} ".replace(f" {replacement} ", f" {written} ").strip() for x in found for written, replacement in SPELLINGS} - found
+    return {r"[^\p{L}\p{N}]+".join(x.split()) for x in found}
 
 
 def license_scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", known=KNOWN) -> DataFrame:
@@ -135,7 +146,9 @@ def license_scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     # One spelling is never twice as long as another, so longer lines can't equal a known one.
     of_line = F.transform(F.filter(F.transform(F.split("body", r"[\r\n]+"), words_only), lambda x: F.length(x) <= 2 * longest_line),
                           lambda x: F.try_element_at(by_digest, digest(x)))
-    mentions = F.lower("body").rlike("licen[sc]e|released")
+    # Only texts with the longest word of a known line can hold that line.
+    marks = sorted({x for r in lines for x in _spellings(r.longest)})
+    mentions = F.lower("body").rlike("|".join(marks)) if marks else F.lit(False)
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("body"))
     scanned = texts.withColumn("words", words_only(F.col("body"))).select(
         "doc_id", F.when(opening(F.col("words")).isin(sorted({r.opening for r in whole})), digest(F.col("words"))).alias("digest"),

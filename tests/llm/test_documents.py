@@ -121,6 +121,16 @@ def test_licences_in_any_spelling(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_notices_named_by_the_caller(spark):
+    known = [("Own-1.0", "Free for non-commercial use."), ("Own-2.0", "Ask the copyright owner"), ("Own-3.0", "Terms\nof two lines")]
+    rows = [(1, "text\nfree for noncommercial use\nmore"), (2, "Free for NON commercial use!"), (3, "a\n* Ask the copyright holder *"),
+            (4, "ask the copyright owner today"), (5, "terms of two lines"), (6, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.license, r.notices) for r in licenses.license_scan(documents, known=known).collect()}
+    assert found == {1: (None, ["Own-1.0"]), 2: ("Own-1.0", ["Own-1.0"]), 3: (None, ["Own-2.0"]), 4: (None, []), 5: ("Own-3.0", []), 6: (None, [])}
+    assert [r.notices for r in licenses.license_scan(documents.limit(1), known=known[2:]).collect()] == [[]]
+
+
 def test_licences_below_any_heading(spark):
     grant = licenses.KNOWN[1][1]
     headings = ["Copyright Joyent, Inc. and other Node contributors.\n", "The MIT License (MIT)\n\nCopyright (c) 2020 Some One\n\n",

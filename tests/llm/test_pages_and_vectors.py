@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import time
 
 import numpy as np
@@ -86,6 +87,26 @@ def test_addresses_by_rule_and_by_trees(spark):
     assert all(found[k].rule is None and found[k].verdict in ("allow", "block") for k in (3, 4, 5, 6, 8))
 
 
+def test_rules_against_a_plain_version(spark):
+    parts = ["", "http", "://", "HTTP://", "com", "net", "org", ".", "example", "www.", "/", "/en/", "/es/", "/fr", "?", "#", "a", "\n", "é"]
+    rng = random.Random(5)
+    urls = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(300)]
+    urls += ["http://" + "".join(rng.choices(parts[4:], k=rng.randint(1, 6))) for _ in range(700)]
+    expected = {}
+    for k, url in enumerate(urls):
+        host, path = "", ""
+        if "://" in url:
+            rest = url.split("://", 1)[1]
+            end = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+            host, rest = "".join(c.lower() if c.isascii() else c for c in rest[:end]), rest[end:]
+            path = rest[:min([rest.find(c) for c in "?#" if c in rest], default=len(rest))]
+        fits = [(len(h + p), h + p, verdict) for h, p, verdict in addresses.RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        expected[k] = (host, path, *(max(fits)[1:] if fits else (None, None)))
+    rows = addresses.judged_addresses(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), trees=2, depth=2).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict if r.rule else None) for r in rows} == expected
+    assert len({x[2] for x in expected.values()}) > 3
+
+
 def test_suffixes_outside_the_training_rows_count(spark):
     rules = (("com", "/a", "allow"), ("net", "/a", "block"), ("org", "/a", "block"), ("edu", "/a", "allow"))
     urls = [f"http://h{k:04}.{suffix}/a" for suffix, size in (("com", 1000), ("net", 1000), ("org", 10), ("edu", 10)) for k in range(size)]
