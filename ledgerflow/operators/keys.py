@@ -1,4 +1,4 @@
-"""Joins on grouping keys that may be NULL.
+"""Joins on grouping keys that may be NULL, and tasks of even size by key.
 
 Grouping treats NULL as a value of its own (a NULL category or user is one
 group), so joins that bring per-group results back must match NULL to NULL.
@@ -13,6 +13,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task groups or sorts, about.
+TASK_ROWS = 500_000
+
+
+def dealt_by_key(rows: DataFrame, *keys: str, of: DataFrame | None = None, per_row: int = 1) -> DataFrame:
+    """``rows`` with equal ``keys`` in one task, in tasks of about :data:`TASK_ROWS` rows.
+
+    Grouping by nearly unique keys shrinks nothing ahead of the shuffle, so there a task would
+    hold all groups of its share of the input, which grows with the input.  Dealt out first, rows
+    are grouped in tasks of the same size however many there are.  ``of`` is a table that is
+    quicker to count, with a row for each ``per_row`` of ``rows``.
+    """
+    tasks = (rows if of is None else of).count() * per_row // TASK_ROWS + 1
+    return rows.repartition(tasks, *keys)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``left`` and ``right`` on the columns ``on`` with NULL equal to NULL.

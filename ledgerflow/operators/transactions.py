@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.keys import dealt_by_key
 
 #: The category codes the feature job's input is meant to hold.
 VALID_CATEGORIES = ["A", "B", "C", "D"]
@@ -236,7 +237,8 @@ def nanos_to_micros_ntz(ns: Column) -> Column:
 
 def file_stats(tx: DataFrame) -> DataFrame:
     """Per landing file: rows, distinct ids, repeated rows, NULL users, time range."""
-    return (tx.groupBy("source_file")
+    rows = tx.select("source_file", "txn_id", "user_id", "event_timestamp")
+    return (dealt_by_key(rows, "txn_id", of=tx).groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("txn_id").alias("distinct_txns"),
                  F.count(F.when(F.col("user_id").isNull(), F.lit(1))).alias("null_user_rows"),
