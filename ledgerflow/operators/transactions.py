@@ -183,7 +183,8 @@ def user_features_as_of(tx: DataFrame, instant: _dt.datetime) -> DataFrame:
 
 def timestamp_ties(tx: DataFrame) -> DataFrame:
     """(user, time) pairs held by two or more rows, with their distinct transaction count."""
-    return (tx.where(F.col("user_id").isNotNull())
+    rows = tx.where(F.col("user_id").isNotNull()).select("user_id", "event_timestamp", "txn_id")
+    return (dealt_by_key(rows, "user_id", "event_timestamp", of=tx)
             .groupBy("user_id", "event_timestamp")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("txn_id").alias("distinct_txns"))
