@@ -59,7 +59,7 @@ def sort_features(features: DataFrame, *tie_break: str) -> DataFrame:
 
 def dedup_transactions(tx: DataFrame) -> DataFrame:
     """One row per ``txn_id``; rows sharing a ``txn_id`` are copies."""
-    return tx.dropDuplicates(["txn_id"])
+    return dealt_by_key(tx, "txn_id").dropDuplicates(["txn_id"])
 
 
 def reject_reason() -> Column:

@@ -29,7 +29,7 @@ def first_shuffle(df) -> tuple[str, int, bool]:
     return key, int(tasks), "Aggregate" in lines.splitlines()[-1] or "Aggregate" in lines.split(last)[-1]
 
 
-@pytest.mark.parametrize("query, key", [(txo.file_stats, "txn_id"), (txo.timestamp_ties, "user_id")])
+@pytest.mark.parametrize("query, key", [(txo.dedup_transactions, "txn_id"), (txo.file_stats, "txn_id"), (txo.timestamp_ties, "user_id")])
 def test_rows_are_grouped_in_tasks_of_even_size(tx, monkeypatch, query, key):
     monkeypatch.setattr(keys, "TASK_ROWS", 10)
     assert first_shuffle(query(tx)) == (key, 11, False)
