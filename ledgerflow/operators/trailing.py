@@ -3,8 +3,10 @@
 A row's window reaches back ``days`` days from its own time and ends just before it.
 It is three parts that only add up, so nothing cancels: the end of the day on which
 the window begins, the whole days between, and the row's own day until its time.
-Rows of one user and time share all values and are added up first.  Every part is
-computed by user and day, so no task needs a user's whole history.
+
+Rows meet by user and day, so no task needs a user's whole history.  Every row goes to
+its own day, and its time and amount also to the day ``days`` later, where they leave the
+windows one by one.  A header row brings each day what the whole days before it add.
 """
 
 from __future__ import annotations
@@ -12,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.keys import join_null_safe
-from ledgerflow.session import stored
+from ledgerflow.operators.keys import dealt_by_key
 
 _SUMS = ["n", "amounts", "total"]
+_DAY_MICROS = 86_400_000_000
+_DAY = ["_user", "_day"]
 
 
 def _summed(over=None) -> list[F.Column]:
-    return [(F.sum(c).over(over) if over is not None else F.sum(c)).alias(c) for c in _SUMS]
+    return [(F.sum(f"_{c}").over(over) if over is not None else F.sum(f"_{c}")).alias(f"_{c}") for c in _SUMS]
 
 
 def trailing_features(tx: DataFrame, days: int = 7, user: str = "user_id", ts: str = "event_timestamp",
@@ -30,35 +33,33 @@ def trailing_features(tx: DataFrame, days: int = 7, user: str = "user_id", ts: s
     row's time up to, but not including, that time.  ``seconds_since_previous`` looks back
     without limit and is NULL for a user's first time, as is ``avg_amount`` without an amount.
     """
-    times = stored(tx.groupBy(F.col(user).alias("user"), F.col(ts).alias("at")).agg(
-        F.count(F.lit(1)).alias("n"), F.count(amount).alias("amounts"), F.sum(amount).alias("total")), "user_times")
-    day = F.datediff(F.col("at").cast("date"), F.lit("1970-01-01").cast("date"))
-    times = times.withColumn("day", day)
-    by_day = Window.partitionBy("user", "day")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    timed = tx.select("*", F.col(user).alias("_user"), micros.alias("_at")).withColumn(
+        "_day", F.floor(F.col("_at") / F.lit(_DAY_MICROS)).cast("int"))
 
-    # The row's own day, up to its time.
-    before = by_day.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    own = times.select("user", "at", "day", *_summed(before), F.max("at").over(before).alias("previous"))
+    # The whole days between, and the latest time of all earlier days.
+    daily = timed.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("_n"), F.count(amount).alias("_amounts"), F.sum(amount).alias("_total"),
+                                     F.max("_at").alias("_last"))
+    earlier = Window.partitionBy("_user").orderBy("_day")
+    headers = daily.select(*_DAY, *_summed(earlier.rangeBetween(1 - days, -1)),
+                           F.max("_last").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_last"), F.lit("header").alias("_kind"))
 
-    # The day on which the window begins: a mark at that moment collects what comes at or after it.
-    marks = times.select("user", (F.col("at") - F.make_dt_interval(F.lit(days))).alias("at"), F.col("at").alias("of")).withColumn("day", day)
-    held = times.select("user", "at", "day", *_SUMS, F.lit(None).cast("timestamp_ntz").alias("of"))
-    # Only days that the user has rows on can hold anything.
-    begun = held.unionByName(marks, allowMissingColumns=True).select(
-        "user", "of", *_summed(by_day.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))).where("of is not null")
+    leaving = timed.select("_user", (F.col("_day") + days).alias("_day"), (F.col("_at") + days * _DAY_MICROS).alias("_at"),
+                           F.col(amount), F.lit("leaving").alias("_kind"))
+    rows = timed.withColumn("_kind", F.lit("own")).unionByName(leaving, allowMissingColumns=True).unionByName(headers, allowMissingColumns=True)
+    met = dealt_by_key(rows, *_DAY, of=tx, per_row=2)
+    header, gone = F.col("_kind") == "header", F.col("_kind") == "leaving"
+    one = {"n": F.lit(1), "amounts": F.col(amount).isNotNull().cast("int"), "total": F.col(amount)}
+    met = met.select("*", *[F.when(header, F.col(f"_{c}")).when(~gone, one[c]).alias(f"_in_{c}") for c in _SUMS],
+                     *[F.when(gone, one[c]).alias(f"_out_{c}") for c in _SUMS],
+                     F.when(header, F.col("_last")).when(~gone, F.col("_at")).alias("_seen"))
 
-    # The whole days between, and the latest time of all earlier days.
-    daily = times.groupBy("user", "day").agg(*_summed(), F.max("at").alias("last"))
-    earlier = Window.partitionBy("user").orderBy("day")
-    between = daily.select("user", "day", *_summed(earlier.rangeBetween(1 - days, -1)),
-                           F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("last"))
-    whole = join_null_safe(own.select("user", "at", "day"), between, ["user", "day"])
-    none = F.lit(None).cast("timestamp_ntz")
-    parts = (own.select("user", "at", *_SUMS, "previous")
-             .unionByName(begun.select("user", F.col("of").alias("at"), *_SUMS, none.alias("previous")))
-             .unionByName(whole.select("user", "at", *_SUMS, F.col("last").alias("previous"))))
-    found = parts.groupBy("user", "at").agg(*_summed(), F.max("previous").alias("previous")).select(
-        F.col("user").alias(user), F.col("at").alias(ts), F.coalesce("n", F.lit(0)).cast("long").alias("txn_count"),
-        F.when(F.col("amounts") > 0, F.col("total") / F.col("amounts")).alias("avg_amount"),
-        F.timestamp_diff("SECOND", F.col("previous"), F.col("at")).alias("seconds_since_previous"))
-    return join_null_safe(tx, found, [user, ts])
+    # A header has no time and comes first.  What leaves at a row's time or later is still in its window.
+    by_day = Window.partitionBy(*_DAY)
+    before = by_day.orderBy(F.col("_at").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, -1)
+    staying = by_day.orderBy(F.col("_at").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = met.select("*", *[F.sum(f"_in_{c}").over(before).alias(f"_before_{c}") for c in _SUMS], F.max("_seen").over(before).alias("_previous"),
+                       *[F.sum(f"_out_{c}").over(staying).alias(f"_staying_{c}") for c in _SUMS]).where(F.col("_kind") == "own")
+    n, amounts, total = [F.coalesce(f"_before_{c}", F.lit(0)) + F.coalesce(f"_staying_{c}", F.lit(0)) for c in _SUMS]
+    return found.select(*tx.columns, n.cast("long").alias("txn_count"), F.when(amounts > 0, total / amounts).alias("avg_amount"),
+                        F.floor((F.col("_at") - F.col("_previous")) / F.lit(1_000_000)).cast("long").alias("seconds_since_previous"))
