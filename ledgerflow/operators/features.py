@@ -27,7 +27,7 @@ user key plus a flag, so they come first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,15 +52,17 @@ def with_log_feature(df: DataFrame, amount: str = "transaction_amount",
     return df.withColumn(out, log_amount(F.col(amount)))
 
 
-def _keyed_totals(df: DataFrame, user: str, ts: str, amounts: Sequence[str], block: str) -> DataFrame:
+def _keyed_totals(df: DataFrame, user: str, ts: str, amounts: Sequence[Column], block: str) -> DataFrame:
     """Rows with running totals ``_cc0``/``_cs0``, ... of each of ``amounts``, range-partitioned
-    and sorted by ``(_uk, _un, _blk, ts)``; the helper key columns are kept."""
+    and sorted by ``(_uk, _un, _blk, ts)``; the helper key columns are kept.
+
+    What a row adds to the totals is computed after the shuffle, which so moves little more than the rows."""
     keyed = df.select("*", F.coalesce(F.col(user), F.lit(_NULL_USER)).alias("_uk"), F.col(user).isNull().alias("_un"))
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
     keyed = keyed.withColumn("_blk", F.timestamp_diff(block, epoch, F.col(ts).cast("timestamp_ntz")))
 
-    sums = [part for i, name in enumerate(amounts)
-            for part in (F.count(F.col(name)).alias(f"_bc{i}"), F.sum(F.col(name)).alias(f"_bs{i}"))]
+    sums = [part for i, amount in enumerate(amounts)
+            for part in (F.count(amount).alias(f"_bc{i}"), F.sum(amount).alias(f"_bs{i}"))]
     totals = keyed.groupBy(*_KEYS).agg(*sums)
     earlier = Window.partitionBy("_uk", "_un").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = [part for i in range(len(amounts))
@@ -68,10 +70,11 @@ def _keyed_totals(df: DataFrame, user: str, ts: str, amounts: Sequence[str], blo
                             F.sum(f"_bs{i}").over(earlier).alias(f"_wv{i}"))]
     headers = totals.select(*_KEYS, *offsets, F.lit(True).alias("_header"))
 
-    own = [part for i, name in enumerate(amounts)
-           for part in (F.col(name).isNotNull().cast("bigint").alias(f"_wc{i}"), F.col(name).alias(f"_wv{i}"))]
-    rows = keyed.select("*", *own, F.lit(False).alias("_header"))
+    rows = keyed.select("*", F.lit(False).alias("_header"))
     both = rows.unionByName(headers, allowMissingColumns=True).repartitionByRange(*_KEYS)
+    header = F.col("_header")
+    both = both.withColumns({name: F.when(header, F.col(name)).otherwise(own) for i, amount in enumerate(amounts)
+                             for name, own in ((f"_wc{i}", amount.isNotNull().cast("bigint")), (f"_wv{i}", amount))})
     inside = Window.partitionBy(*_KEYS).orderBy(F.col(ts).asc_nulls_first()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = [part for i in range(len(amounts))
@@ -79,14 +82,16 @@ def _keyed_totals(df: DataFrame, user: str, ts: str, amounts: Sequence[str], blo
     return both.select("*", *running).where(~F.col("_header"))
 
 
-def with_running_totals(df: DataFrame, amounts: Sequence[str], user: str = "user_id", ts: str = "event_timestamp",
+def with_running_totals(df: DataFrame, amounts: Sequence[str] | Mapping[str, Column], user: str = "user_id", ts: str = "event_timestamp",
                         block: str = DEFAULT_BLOCK) -> DataFrame:
     """Append ``<name>_count`` and ``<name>_sum`` for each column in ``amounts``: the user's
     non-null values up to and including each row's time (the sum is NULL while the count is 0).
+    ``amounts`` may also map names to expressions over the row's columns.
 
     All columns share one shuffle.  Sums keep the column's kind, so decimals add up exactly.
     """
-    running = _keyed_totals(df, user, ts, amounts, block)
+    values = [amounts[name] if isinstance(amounts, Mapping) else F.col(name) for name in amounts]
+    running = _keyed_totals(df, user, ts, values, block)
     totals = [part for i, name in enumerate(amounts)
               for part in (F.col(f"_cc{i}").alias(f"{name}_count"),
                            F.when(F.col(f"_cc{i}") > 0, F.col(f"_cs{i}")).alias(f"{name}_sum"))]
@@ -119,7 +124,7 @@ def with_deviation(df: DataFrame, amount: str = "transaction_amount",
 def with_features(df: DataFrame) -> DataFrame:
     """All three feature columns, in the feature table's column order."""
     cols = df.columns
-    out = with_deviation(cumulative_average(with_log_feature(df)))
+    out = with_deviation(with_log_feature(cumulative_average(df)))
     return out.select(*cols, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
 
 
@@ -129,12 +134,11 @@ def features_in_user_time_order(df: DataFrame, block: str = DEFAULT_BLOCK) -> Da
     The order comes from the range partitioning and window sort that compute
     the averages, so Spark adds no second shuffle for it.
     """
-    running = _keyed_totals(with_log_feature(df), "user_id", "event_timestamp", ["transaction_amount"],
-                            block)
+    running = _keyed_totals(df, "user_id", "event_timestamp", [F.col("transaction_amount")], block)
     avg = F.when(F.col("_cc0") > 0, F.col("_cs0")) / F.col("_cc0")
     ordered = running.select("*", avg.alias("rolling_avg_amount")).orderBy(
         *_KEYS, F.col("event_timestamp").asc_nulls_first())
-    out = with_deviation(ordered)
+    out = with_deviation(with_log_feature(ordered))
     return out.select(*df.columns, "log_transaction", "rolling_avg_amount", "amount_diff_from_avg")
 
 

@@ -10,8 +10,8 @@ replacing earlier output:
 * ``summary/`` - per category code, rows with a user and total amount,
   ordered by category with NULL first.
 
-The summary needs none of the features, and Catalyst prunes it to a scan of
-three columns with a partial aggregate.  Errors propagate, so a failed run
+The summary needs none of the features.  It reads three columns of the written
+feature table, which holds every input row once the copies are gone.  Errors propagate, so a failed run
 fails the calling process.
 """
 
@@ -65,8 +65,8 @@ def run_feature_job(spark: SparkSession, input_paths: list[str] | str, output_pa
     if dedup:
         tx = txo.dedup_transactions(tx)
     out = FeatureOutputs(f"{output_path}/features", f"{output_path}/summary")
-    write_summary(tx, out.summary_path)
     feat.features_in_user_time_order(tx).write.mode("overwrite").parquet(out.features_path)
+    write_summary(spark.read.schema(schemas.FEATURES).parquet(out.features_path), out.summary_path)
     return out
 
 
