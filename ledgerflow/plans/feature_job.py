@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -28,6 +28,10 @@ from ledgerflow.operators import transactions as txo
 from ledgerflow.operators.keys import join_null_safe
 
 
+#: Users that are sent to every task, at most.
+FEW_USERS = 200_000
+
+
 @dataclass(frozen=True)
 class FeatureOutputs:
     features_path: str
@@ -74,8 +78,7 @@ def changed_features(tx: DataFrame, new_files: DataFrame) -> DataFrame:
     """Feature rows that a set of newly landed files adds or changes.
 
     ``new_files`` has one column ``source_file``.  Only users with a row in
-    the new files can change, and only at or after their earliest new time,
-    so only those rows are compared.  A row is emitted when it comes from a new
+    the new files can change, so if they are few, only their rows are compared.  A row is emitted when it comes from a new
     file, or when the mean of the user's amounts up to its time differs with and
     without the new files.  The two means are compared as exact fractions of whole
     billionths, so rounding neither hides a change nor makes one up.  A new amount too
@@ -83,17 +86,18 @@ def changed_features(tx: DataFrame, new_files: DataFrame) -> DataFrame:
     """
     tagged = join_null_safe(tx, new_files.select("source_file").distinct().withColumn("_new", F.lit(True)),
                             ["source_file"], "left").withColumn("_new", F.coalesce(F.col("_new"), F.lit(False)))
-    first_new = (tagged.where("_new").groupBy("user_id")
-                 .agg(F.min("event_timestamp").alias("_first_new")))
-    scope = (join_null_safe(tagged, first_new, ["user_id"], "inner")
-             .withColumn("_all", feat.in_billionths(F.col("transaction_amount")))
-             .withColumn("_old", F.when(~F.col("_new"), F.col("_all")))
-             .withColumn("_huge", F.when(F.col("_new") & F.col("_all").isNull() & F.col("transaction_amount").isNotNull(), F.lit(1))))
-    totals = feat.with_running_totals(scope, ["transaction_amount", "_all", "_old", "_huge"])
-    same_mean = (F.try_multiply(F.col("_all_sum"), F.col("_old_count"))
-                 == F.try_multiply(F.col("_old_sum"), F.col("_all_count")))
-    moved = ((F.col("_all_count") > F.col("_old_count")) & ~F.coalesce(same_mean, F.lit(False))) | (F.col("_huge_count") > 0)
-    out = (totals.where((F.col("event_timestamp") >= F.col("_first_new")) | F.col("_new")).where(F.col("_new") | moved)
+    users = tagged.where("_new").select("user_id").distinct()
+    if users.limit(FEW_USERS + 1).count() <= FEW_USERS:
+        tagged = join_null_safe(tagged, F.broadcast(users), ["user_id"], "left_semi")
+    amount, exact = F.col("transaction_amount"), feat.in_billionths(F.col("transaction_amount"))
+    totals = feat.with_running_totals(tagged, {
+        "transaction_amount": amount, "_all": exact, "_late": F.when(F.col("_new"), exact),
+        "_huge": F.when(F.col("_new") & exact.isNull() & amount.isNotNull(), F.lit(1))})
+    old_count = F.col("_all_count") - F.col("_late_count")
+    old_sum = F.col("_all_sum") - F.coalesce("_late_sum", F.lit(0))
+    same_mean = (old_count > 0) & (F.try_multiply(F.col("_all_sum"), old_count) == F.try_multiply(old_sum, F.col("_all_count")))
+    moved = ((F.col("_late_count") > 0) & ~F.coalesce(same_mean, F.lit(False))) | (F.col("_huge_count") > 0)
+    out = (totals.where(F.col("_new") | moved)
            .withColumn("rolling_avg_amount", F.col("transaction_amount_sum") / F.col("transaction_amount_count")))
     out = feat.with_deviation(feat.with_log_feature(out))
     return out.select(*[f.name for f in schemas.FEATURES.fields])
@@ -103,10 +107,15 @@ def merge_feature_table(old_features: DataFrame, changed: DataFrame) -> DataFram
     """The feature table after replacing changed rows and adding new ones.
 
     Rows of one ``txn_id`` are copies with equal features, so the old rows of
-    every changed ``txn_id`` are dropped and all changed rows are added.
+    every changed ``txn_id`` are dropped and all changed rows are added.  Copies also
+    share user and time, so one shuffle brings them together and orders the table.
+    Columns that follow from a row alone are computed after it.
     """
-    keep = old_features.join(changed.select("txn_id").distinct(), "txn_id", "left_anti")
-    return keep.unionByName(changed)
+    both = old_features.withColumn("_changed", F.lit(False)).unionByName(changed.withColumn("_changed", F.lit(True))).drop(
+        "log_transaction", "amount_diff_from_avg")
+    copies = Window.partitionBy("user_id", "event_timestamp", "txn_id")
+    judged = both.repartitionByRange("user_id", "event_timestamp").withColumn("_replaced", F.max("_changed").over(copies))
+    return feat.with_deviation(feat.with_log_feature(judged.where("_changed or not _replaced"))).select(old_features.columns)
 
 
 def run_incremental_update(spark: SparkSession, tx: DataFrame, feature_path: str,

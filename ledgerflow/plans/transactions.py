@@ -113,7 +113,7 @@ def incremental_feature_update(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_path(spark, "incremental_feature_update")
     old_rows = join_null_safe(tx, new_files, ["source_file"], "left_anti")
     fj.write_summary(old_rows, f"{work}/v1/summary")
-    fj.write_features(fj.build_features(old_rows), f"{work}/v1/features")
+    feat.features_in_user_time_order(old_rows).write.parquet(f"{work}/v1/features")
     return fj.run_incremental_update(spark, tx, f"{work}/v1/features", f"{work}/v1/summary",
                                      new_files, f"{work}/v2")
 
