@@ -90,7 +90,9 @@ class LineWindowJob(StreamJob):
         if last is not None and last.batch_id >= batch_id:
             return
         attempt = self.batches.new_attempt()
-        decoded = ev.with_latency(ev.with_decoded_event(with_min_parallelism(lines))).persist()
+        decoded = ev.with_latency(ev.with_decoded_event(with_min_parallelism(lines)))
+        # Only unusable lines are written as text; the others would be most of what is kept and read again.
+        decoded = decoded.withColumn("line", F.when(F.col("line_status").isin(*ev.REASONS), F.col("line"))).persist()
         if self.quarantine:
             bad = decoded.where(F.col("line_status").isin(*ev.REASONS)).withColumnRenamed("line_status", "reason")
             self.batches.write("quarantine", bad.select(*_QUARANTINE.names), attempt)

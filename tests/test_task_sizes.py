@@ -1,14 +1,19 @@
-"""Tasks that group or sort rows keep their size as tables grow."""
+"""Tasks that group or sort rows keep their size as tables grow, and rows are moved no more than needed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import features as feat
 from ledgerflow.operators import keys
 from ledgerflow.operators import transactions as txo
+from ledgerflow.operators.trailing import trailing_features
+from ledgerflow.plans import feature_job as fj
+from ledgerflow.streaming.line_windows import LineWindowJob
 
 
 @pytest.fixture
@@ -46,3 +51,40 @@ def test_results_do_not_depend_on_task_size(tx, monkeypatch):
         "part_0.parquet": (60, 50, 10), "part_1.parquet": (60, 50, 10)}
     ties = txo.timestamp_ties(twice).collect()
     assert len(ties) == 50 and sum(r.row_count for r in ties) == 120 and all(r.distinct_txns == 2 for r in ties)
+
+
+def shuffles(df) -> int:
+    return sum("Exchange" in line for line in df._jdf.queryExecution().executedPlan().toString().splitlines())
+
+
+def test_a_moving_window_takes_one_shuffle_of_the_rows(tx):
+    # The others are the daily totals and their running sums.
+    assert shuffles(trailing_features(tx)) == 3
+
+
+def test_the_feature_table_is_merged_and_ordered_in_one_shuffle(tx):
+    features = feat.with_features(tx).localCheckpoint()
+    merged = txo.sort_features(fj.merge_feature_table(features, features.where("txn_id < 5")))
+    assert shuffles(merged) == 1 and merged.count() == 100
+    assert merged.exceptAll(features).isEmpty()
+
+
+def test_the_summary_reads_rows_whose_copies_are_gone(spark, tx, scratch, monkeypatch):
+    tx.unionByName(tx).write.parquet(f"{scratch}/in")
+    read = []
+    monkeypatch.setattr(fj, "write_summary", lambda rows, path: read.extend(rows.inputFiles()))
+    out = fj.run_feature_job(spark, f"{scratch}/in", f"{scratch}/out", dedup=True)
+    assert read and all(out.features_path in name for name in read)
+
+
+def test_only_unusable_lines_are_kept_as_text(spark, scratch, monkeypatch):
+    """Made-up lines: one event and one that is no JSON."""
+    lines = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), '{"event_id": 1, "timestamp": 1.0, "type": "view"}'),
+                                   (2, 1, dt.datetime(2024, 1, 1), "broken")], "line_no long, run_id long, arrival_ts timestamp, line string")
+    lines.write.parquet(f"{scratch}/in")
+    kept = []
+    monkeypatch.setattr(LineWindowJob, "_advance", lambda self, decoded, attempt: kept.extend(decoded.select("line_no", "line").collect()))
+    job = LineWindowJob(spark, f"{scratch}/in", f"{scratch}/out")
+    job.run_available()
+    assert sorted(map(tuple, kept)) == [(1, None), (2, "broken")]
+    assert [r.line for r in job.quarantined().collect()] == ["broken"]
