@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.features import in_billionths, with_running_totals
-from ledgerflow.operators.keys import join_null_safe
+from ledgerflow.operators.keys import dealt_by_key, join_null_safe
 from ledgerflow.operators.transactions import file_number
 from ledgerflow.session import stored
 
@@ -50,7 +50,9 @@ def _added_later(cells: DataFrame, digits: int) -> DataFrame:
         *group, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("amounts", "total")])
     upto = Window.partitionBy(*group, "day").orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     sums = met.select(*_CELL, "digit", "before", "day", "asks", *[F.sum(c).over(upto).alias(c) for c in ("amounts", "total")]).where("asks")
-    return join_null_safe(sums, starts, [*group, "day"]).groupBy(*_CELL).agg(
+    added = join_null_safe(sums, starts, [*group, "day"])
+    # A row asks once for each 0 among its digits, about half of them.
+    return dealt_by_key(added, "user_id", "event_timestamp", of=cells, per_row=digits // 2 + 1).groupBy(*_CELL).agg(
         F.sum(F.col("amounts") + F.col("amounts_before")).alias("later_amounts"), F.sum(F.col("total") + F.col("total_before")).alias("later_total"))
 
 
@@ -63,7 +65,8 @@ def serving_skew(tx: DataFrame) -> DataFrame:
     """
     exact = tx.select("user_id", "event_timestamp", file_number(F.col("source_file")).alias("file_number"),
                       in_billionths(F.col("transaction_amount")).alias("exact")).where("file_number is not null")
-    cells = stored(exact.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("n"), F.count("exact").alias("amounts"),
+    # Most users have one row at a time, so grouping ahead of the shuffle would only hold all rows.
+    cells = stored(dealt_by_key(exact, "user_id", "event_timestamp", of=tx).groupBy(*_CELL).agg(F.count(F.lit(1)).alias("n"), F.count("exact").alias("amounts"),
                                              F.coalesce(F.sum("exact"), F.lit(0)).alias("total")), "landed_amounts")
     files = cells.groupBy("file_number").agg(F.sum("n").alias("row_count"))
     last = cells.agg(F.max("file_number")).first()[0] or 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import features as feat
-from ledgerflow.operators import keys
+from ledgerflow.operators import keys, serving_skew
 from ledgerflow.operators import transactions as txo
 from ledgerflow.operators.trailing import trailing_features
 from ledgerflow.plans import feature_job as fj
@@ -77,6 +77,14 @@ def test_the_summary_reads_rows_whose_copies_are_gone(spark, tx, scratch, monkey
     assert read and all(out.features_path in name for name in read)
 
 
+def test_landed_amounts_are_grouped_in_tasks_of_even_size(tx, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 10)
+    plans = []
+    monkeypatch.setattr(serving_skew, "stored", lambda df, name: plans.append(first_shuffle(df)) or df.localCheckpoint())
+    serving_skew.serving_skew(tx)
+    assert plans[0] == ("user_id", 11, False)
+
+
 def test_only_unusable_lines_are_kept_as_text(spark, scratch, monkeypatch):
     """Made-up lines: one event and one that is no JSON."""
     lines = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), '{"event_id": 1, "timestamp": 1.0, "type": "view"}'),
