@@ -9,9 +9,9 @@ reaches a threshold.  The join finds every link in three steps:
    leaves room for.  Documents that share one, directly or through others, form
    a cluster.
 3. Within a cluster the sets stand in a prefix tree, frequent shingles first.  A
-   walk for one set counts the overlap with a shared beginning once for all sets
-   that have it, and leaves a subtree when its remaining lengths can't reach the
-   threshold or when all of it is already linked with the set.
+   walk for some hundred sets at once counts their overlap with a shared beginning
+   once for all sets that have it, and leaves out subtrees whose lengths can't
+   reach the threshold or which are already linked with the sets.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ from ledgerflow.llm.words import SHINGLE_WORDS, WordHasher, shingle_sets
 SIMILARITY_PERCENT = 80
 #: Sets in one prefix tree; a larger cluster is joined in pairs of parts.
 TREE_SETS = 4_000
+#: Sets that walk a tree together, and nodes with rare shingles that they look at, about.
+WALKED_SETS = 256
+LISTED_NODES = 4_000_000
+#: Most bytes of a tree's table of frequent shingles.
+TABLE_BYTES = 128 << 20
 
 
 def tolerated(size: int | np.ndarray, percent: int):
@@ -141,88 +146,125 @@ class PrefixTree:
     """Sorted arrays of numbers in a tree whose nodes hold what their sets have in common.
 
     Node k covers ``sets[first[k]:last[k]]`` and the places ``start[k]:end[k]`` of
-    each of them.
+    each of them.  Nodes are numbered by ``depth``, and one of ``leaf`` ends each set.
+    ``order`` tells which of the given arrays each of ``sets`` is.
     """
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sets = sorted(sets, key=lambda s: s.tolist())
-        self.first, self.last, self.start, self.end, self.children = [], [], [], [], []
-        lengths = [len(s) for s in self.sets]
-        shared = [0] * len(sets)
+        # Big-endian bytes sort like the numbers.
+        keys = [s.astype(">u4").tobytes() for s in sets]
+        self.order = np.array(sorted(range(len(sets)), key=keys.__getitem__))
+        self.sets = [sets[k] for k in self.order]
+        shared = np.zeros(len(sets), dtype=np.int64)
         for k in range(1, len(sets)):
             a, b = self.sets[k - 1], self.sets[k]
             n = min(len(a), len(b))
-            differ = np.flatnonzero(a[:n] != b[:n])
-            shared[k] = int(differ[0]) if len(differ) else n
-        pending = [(0, len(sets), 0, None)]
-        while pending:
-            first, last, start, parent = pending.pop()
-            end = min(shared[first + 1:last], default=lengths[first])
-            node = len(self.first)
-            for column, value in zip((self.first, self.last, self.start, self.end, self.children), (first, last, start, end, [])):
-                column.append(value)
-            if parent is not None:
-                self.children[parent].append(node)
-            if last - first > 1:
-                cuts = [first, *(k for k in range(first + 1, last) if shared[k] == end), last]
-                pending += [(a, b, end, node) for a, b in zip(cuts, cuts[1:])]
-        self.shortest = [min(lengths[a:b]) for a, b in zip(self.first, self.last)]
-        self.longest = [max(lengths[a:b]) for a, b in zip(self.first, self.last)]
+            differ = a[:n] != b[:n]
+            at = int(differ.argmax()) if n else 0
+            shared[k] = at if n and differ[at] else n
+        nodes, level, depth = [], [(0, len(sets), 0, 0)], 0
+        while level:
+            below = []
+            for first, last, start, parent in level:
+                end = int(shared[first + 1:last].min()) if last - first > 1 else len(self.sets[first])
+                if last - first > 1:
+                    cuts = [first, *(np.flatnonzero(shared[first + 1:last] == end) + first + 1).tolist(), last]
+                    below += [(a, b, end, len(nodes)) for a, b in zip(cuts, cuts[1:])]
+                nodes.append((first, last, start, end, parent, depth))
+            level, depth = below, depth + 1
+        self.first, self.last, self.start, self.end, self.parent, self.depth = np.array(nodes).T
+        single = np.flatnonzero(self.last - self.first == 1)
+        self.leaf = single[np.argsort(self.first[single])]
+
+
+class Overlaps:
+    """How many numbers sets have in common, counted along a :class:`PrefixTree` for many sets at once.
+
+    Numbers are ranks by frequency, and ``counts`` tells in how many sets each occurs.
+    Frequent ones are columns of a table; of the others, the nodes that hold them are listed.
+    """
+
+    def __init__(self, tree: PrefixTree, counts: np.ndarray) -> None:
+        self.tree = tree
+        nodes, sets = len(tree.first), len(tree.sets)
+        common = int(np.count_nonzero(counts > 1))
+        self.columns = min(int(np.count_nonzero(counts[:common] * 16 > sets)), TABLE_BYTES // nodes)
+        segments = [tree.sets[f][a:b] for f, a, b in zip(tree.first.tolist(), tree.start.tolist(), tree.end.tolist())]
+        self.segments, node, number = self._table(segments, common)
+        self.members, owner, rare = self._table(tree.sets, common)
+        order = np.argsort(number, kind="stable")
+        self.holders = node[order]
+        begins = np.searchsorted(number[order], np.arange(self.columns, common + 1))
+        self.begin, self.length = begins[rare - self.columns], np.diff(begins)[rare - self.columns]
+        self.rare_from = np.searchsorted(owner, np.arange(sets + 1))
+        #: Listed nodes to look at for each set.
+        self.cost = np.bincount(owner, self.length, sets)
+
+    def _table(self, parts: list[np.ndarray], common: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Frequent numbers of each part as a table, and the others (but those of one set) as pairs."""
+        part, number = np.repeat(np.arange(len(parts)), [len(x) for x in parts]), np.concatenate(parts)
+        table = np.zeros((len(parts), self.columns), dtype=bool)
+        frequent = number < self.columns
+        table[part[frequent], number[frequent]] = True
+        listed = ~frequent & (number < common)
+        return table, part[listed], number[listed]
+
+    def between(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The overlap of each of ``others`` with each of ``rows``; subtrees without any of ``others`` are left out."""
+        tree = self.tree
+        wanted = np.zeros(len(tree.sets) + 1, dtype=np.int64)
+        wanted[others + 1] = 1
+        wanted = np.cumsum(wanted)
+        walked = wanted[tree.last] > wanted[tree.first]
+        place, nodes = np.cumsum(walked) - 1, np.flatnonzero(walked)
+        overlap = np.zeros((len(nodes), len(rows)), dtype=np.float32)
+        for at in range(0, self.columns, 1024):
+            part = slice(at, at + 1024)
+            overlap += self.segments[nodes, part].astype(np.float32) @ self.members[rows, part].astype(np.float32).T
+        listed = np.concatenate([np.arange(self.rare_from[k], self.rare_from[k + 1]) for k in rows])
+        length = self.length[listed]
+        row = np.repeat(np.repeat(np.arange(len(rows)), self.rare_from[rows + 1] - self.rare_from[rows]), length)
+        holder = self.holders[np.arange(len(row)) + np.repeat(self.begin[listed] - np.cumsum(length) + length, length)]
+        inside = walked[holder]
+        overlap += np.bincount(place[holder[inside]] * len(rows) + row[inside], minlength=overlap.size).reshape(overlap.shape)
+        # What a shared beginning has in common with a set counts for all that is below.
+        levels = np.flatnonzero(np.diff(tree.depth[nodes])) + 1
+        for a, b in zip(levels, np.append(levels[1:], len(nodes))):
+            overlap[a:b] += overlap[place[tree.parent[nodes[a:b]]]]
+        return overlap[place[tree.leaf[others]]].astype(np.int64)
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> list[int]:
     """For each set the number of the first set that it reaches by links."""
-    distinct, ranks = np.unique(np.concatenate(sets), return_inverse=True)
-    frequency = np.argsort(np.argsort(-np.bincount(ranks), kind="stable"), kind="stable")
-    cuts = np.cumsum([len(s) for s in sets])[:-1]
-    ordered = [np.sort(part) for part in np.split(frequency[ranks], cuts)]
-    order = sorted(range(len(sets)), key=lambda k: ordered[k].tolist())
-    tree = PrefixTree(ordered)
-    parent = list(range(len(sets)))
-
-    def root(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = parent[parent[k]]
-            k = parent[k]
-        return k
-
-    #: For a subtree whose sets are all linked, one of them.
-    uniform = [a if b - a == 1 else None for a, b in zip(tree.first, tree.last)]
-    member = np.zeros(len(distinct), dtype=bool)
-    for k, own in enumerate(tree.sets):
-        member[own] = True
-        size = len(own)
-        path = [(0, 0, False)]
-        while path:
-            node, overlap, done = path.pop()
-            if done:
-                roots = {None if uniform[c] is None else root(uniform[c]) for c in tree.children[node]}
-                if len(roots) == 1 and None not in roots:
-                    uniform[node] = tree.first[node]
-                continue
-            if uniform[node] is not None and root(uniform[node]) == root(k):
-                continue
-            if tree.longest[node] * 100 < size * percent or size * 100 < tree.shortest[node] * percent:
-                continue
-            start, end = tree.start[node], tree.end[node]
-            segment = tree.sets[tree.first[node]][start:end]
-            overlap += int(np.count_nonzero(member[segment]))
-            if not tree.children[node]:
-                if 100 * overlap >= percent * (size + end - overlap):
-                    parent[max(root(k), root(tree.first[node]))] = min(root(k), root(tree.first[node]))
-                continue
-            # Members after the last shared one are all that can still be in common.
-            rest = size - int(np.searchsorted(own, segment[-1], "right")) if len(segment) else size
-            if 100 * (overlap + rest) < percent * (size + end - overlap):
-                continue
-            path.append((node, overlap, True))
-            path += [(child, overlap, False) for child in tree.children[node]]
-        member[own] = False
-    groups = [0] * len(sets)
-    lowest: dict[int, int] = {}
-    for k in sorted(range(len(sets)), key=lambda k: order[k]):
-        groups[order[k]] = lowest.setdefault(root(k), order[k])
-    return groups
+    _, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    by_frequency = np.argsort(-counts, kind="stable")
+    frequency = np.argsort(by_frequency)
+    tree = PrefixTree([np.sort(part) for part in np.split(frequency[ranks], np.cumsum([len(s) for s in sets])[:-1])])
+    overlaps = Overlaps(tree, counts[by_frequency])
+    sizes = np.array([len(s) for s in tree.sets])
+    groups = tree.order.copy()
+    left = np.arange(len(sets))
+    while len(left):
+        # Sets of the largest group go first, as they need no comparison with one another.
+        members = np.bincount(groups[left], minlength=len(sets))[groups[left]]
+        left = left[np.lexsort((groups[left], -members))]
+        rows = left[:max(1, min(WALKED_SETS, int(np.searchsorted(np.cumsum(overlaps.cost[left]), LISTED_NODES))))]
+        others = left if (groups[rows] != groups[rows[0]]).any() else left[groups[left] != groups[rows[0]]]
+        left = left[len(rows):]
+        others = others[(sizes[others] * 100 >= sizes[rows].min() * percent) & (sizes[others] * percent <= sizes[rows].max() * 100)]
+        if not len(others):
+            continue
+        overlap = overlaps.between(rows, others)
+        linked = 100 * overlap >= percent * (sizes[others][:, None] + sizes[rows] - overlap)
+        for row, found in zip(rows, linked.T):
+            reached = groups[others[found]]
+            reached = np.unique(reached[reached != groups[row]])
+            if len(reached):
+                reached = np.append(reached, groups[row])
+                groups[np.isin(groups, reached)] = reached.min()
+    out = np.empty(len(sets), dtype=np.int64)
+    out[tree.order] = groups
+    return out.tolist()
 
 
 def _joined(percent: int):

@@ -6,7 +6,9 @@ import hashlib
 import random
 from pathlib import Path
 import re
+import time
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -62,6 +64,26 @@ def test_large_clusters_are_joined_in_parts(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_a_cluster_of_thousands_of_near_copies_is_joined_in_seconds():
+    rng = random.Random(9)
+    base, copies = words(6, 300), []
+    for _ in range(2000):
+        edited = list(base)
+        for _ in range(rng.randint(1, 10)):
+            edited[rng.randrange(300)] = f"new{rng.randrange(1000)}"
+        copies.append(edited)
+    numbers: dict[tuple, int] = {}
+    sets = [np.unique([numbers.setdefault(tuple(c[k:k + 5]), len(numbers)) for k in range(296)]).astype(np.uint64) for c in copies]
+    began = time.process_time()
+    groups = near_duplicates.linked_groups(sets, 80)
+    assert time.process_time() - began < 10
+    for k in rng.sample(range(2000), 50):
+        common = np.array([len(np.intersect1d(sets[k], s, assume_unique=True)) for s in sets])
+        linked = 100 * common >= 80 * (len(sets[k]) + np.array([len(s) for s in sets]) - common)
+        assert {groups[j] for j in np.flatnonzero(linked)} == {groups[k]}
+    assert 1 < len(set(groups)) < 2000
+
+
 def test_repeated_passages_match_all_windows(documents, texts):
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
