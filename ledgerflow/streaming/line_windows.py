@@ -90,16 +90,18 @@ class LineWindowJob(StreamJob):
         if last is not None and last.batch_id >= batch_id:
             return
         attempt = self.batches.new_attempt()
-        decoded = ev.with_latency(ev.with_decoded_event(with_min_parallelism(lines)))
+        decoded = ev.with_decoded_event(with_min_parallelism(lines))
         # Only unusable lines are written as text; the others would be most of what is kept and read again.
-        decoded = decoded.withColumn("line", F.when(F.col("line_status").isin(*ev.REASONS), F.col("line"))).persist()
+        decoded = decoded.withColumn("line", F.when(F.col("line_status").isin(*ev.REASONS), F.col("line")))
+        if self.with_windows:
+            # Windows read the events several times. Files are split by size, so no task reads more of a larger micro-batch.
+            decoded = ev.with_latency(self.batches.write("decoded", decoded, attempt))
         if self.quarantine:
             bad = decoded.where(F.col("line_status").isin(*ev.REASONS)).withColumnRenamed("line_status", "reason")
             self.batches.write("quarantine", bad.select(*_QUARANTINE.names), attempt)
         if self.with_windows:
             self._advance(decoded, attempt)
         self.batches.commit(batch_id, attempt)
-        decoded.unpersist()
 
     def _advance(self, decoded: DataFrame, attempt: str) -> None:
         """Add a micro-batch to the open windows and write those that its arrivals close."""

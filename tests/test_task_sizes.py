@@ -96,3 +96,13 @@ def test_only_unusable_lines_are_kept_as_text(spark, scratch, monkeypatch):
     job.run_available()
     assert sorted(map(tuple, kept)) == [(1, None), (2, "broken")]
     assert [r.line for r in job.quarantined().collect()] == ["broken"]
+
+
+def test_windows_read_decoded_events_from_files(spark, scratch, monkeypatch):
+    """A made-up event; kept in memory, events would have as many parts as the cluster has cores, of any size."""
+    line = '{"event_id": 1, "timestamp": 1.0, "type": "view"}'
+    spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), line)], "line_no long, run_id long, arrival_ts timestamp, line string").write.parquet(f"{scratch}/in")
+    read = []
+    monkeypatch.setattr(LineWindowJob, "_advance", lambda self, decoded, attempt: read.extend(decoded.inputFiles()))
+    LineWindowJob(spark, f"{scratch}/in", f"{scratch}/out").run_available()
+    assert read and all(f"{scratch}/out/decoded" in name for name in read)
