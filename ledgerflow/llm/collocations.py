@@ -2,14 +2,18 @@
 
 Counts come in stripes: each prefix has one counter of the words that follow it.  Its
 keys stand for the phrase without its first word, which tells the next word too.  Tasks
-build the stripes of their documents, and those of a prefix meet and are added up key by key.  A stripe so holds the counts of
-all extensions of a phrase, and its largest count tells whether a longer phrase covers
-the shorter one everywhere.
+build the stripes of their documents, and those of a prefix meet and are added up key by
+key, without a row for each; only frequent phrases become rows.
 
 Phrases grow by a word in each pass, and only where both parts one word shorter are
 frequent.  Tasks look that up in a bitmap of fixed size.  A bit shared by two phrases
 lets one be counted in vain, and never hides one.  Words and phrases are told apart by
 64-bit hashes.
+
+Most pairs of frequent words are rare, and their number grows faster than a corpus in
+which ever more words become frequent.  So pairs are first counted by the slot of the
+bitmap that they fall on, in about three bytes each, and only those on slots with enough
+pairs get into stripes.
 """
 
 from __future__ import annotations
@@ -38,6 +42,10 @@ RANKED_APART = 64
 #: Bytes of text that a task reads at a time, about, and phrases that it counts before it passes them on.
 STEP_BYTES = 2 << 20
 HELD_PHRASES = 1_000_000
+#: Places of word pairs that a task gathers before it passes on how many fell on each slot.
+HELD_PLACES = 4_000_000
+#: Slots whose counts are added up together; a slot's number within them takes 16 bits.
+PAGE_SLOTS = 1 << 16
 
 _PIECE_END = np.zeros(256, dtype=bool)
 _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -95,12 +103,6 @@ def _joined_ids(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mix(prefixes * _FACTOR + suffixes)
 
 
-def _phrase_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        prefixes, suffixes = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "suffix"))
-        yield batch.append_column("id", pa.array(_joined_ids(prefixes, suffixes).view(np.int64)))
-
-
 class FrequentIds:
     """A bitmap of ids; it may claim to hold an id that it doesn't, and never the reverse."""
 
@@ -148,22 +150,75 @@ def _stripe_rows(found: tuple[np.ndarray, ...], hot: np.ndarray, shards: int) ->
         pa.array(np.append(rows, len(stripes)), pa.int32()), counters)], ["shard", "stripes"])
 
 
-def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray, shards: int):
-    """Stripes of the prefixes of ``size - 1`` words."""
+def _candidates(size: int, words: np.ndarray, pieces: np.ndarray, holds: Callable) -> tuple[np.ndarray, ...]:
+    """Ids of all phrases of ``size`` words whose parts one word shorter are frequent, and of these parts, place by place."""
+    if len(words) < size:
+        return (words[:0],) * 3
+    ids = words
+    for _ in range(size - 2):
+        ids = _joined_ids(ids[:-1], ids[1:])
+    known = holds(ids)
+    at = np.flatnonzero(known[:-1] & known[1:] & (pieces[:len(ids) - 1] == pieces[size - 1:]))
+    return _joined_ids(ids[at], ids[at + 1]), ids[at], ids[at + 1]
+
+
+def _slot_counts(frequent: FrequentIds, min_count: int):
+    """How many pairs of frequent words fall on each slot, packed in one row for each page of slots."""
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        slots, counts = np.unique(np.concatenate(found), return_counts=True)
+        # More than enough is enough, so most counts take a byte.
+        counts = np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
+        pages = slots // PAGE_SLOTS
+        first = np.flatnonzero(np.append(True, np.diff(pages) != 0)[:len(pages)])
+        spans = list(zip(first.tolist(), [*first[1:].tolist(), len(slots)]))
+        within = (slots % PAGE_SLOTS).astype(np.uint16)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(pages[first], pa.int64()), pa.array([within[a:b].tobytes() for a, b in spans], pa.binary()),
+             pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["page", "slots", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holds, found, held = frequent.opened(), [], 0
+        for *_, words, _, pieces in _steps(batches):
+            found.append((_candidates(2, words, pieces, holds)[0] & np.uint64(frequent.bits - 1)).astype(np.uint32))
+            held += len(found[-1])
+            if held > HELD_PLACES:
+                yield packed(found)
+                found, held = [], 0
+        if held:
+            yield packed(found)
+
+    return run
+
+
+def _full_slots(min_count: int):
+    """The slots that at least ``min_count`` pairs fell on; all rows of a page are in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, slots, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                total, at = totals.setdefault(page, np.zeros(PAGE_SLOTS, dtype=np.uint32)), np.frombuffer(slots, dtype=np.uint16)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts, dtype=np.min_scalar_type(min_count)), min_count)
+        for page, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(page * PAGE_SLOTS + np.flatnonzero(total >= min_count), pa.int64())], ["id"])
+
+    return run
+
+
+def _stripes(size: int, frequent: FrequentIds, likely: FrequentIds | None, hot: np.ndarray, shards: int):
+    """Stripes of the prefixes of ``size - 1`` words, of ``likely`` phrases only if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holds, found, held = frequent.opened(), [], 0
+        may_do = likely.opened() if likely else None
         for *_, words, _, pieces in _steps(batches):
-            ids = words
-            for _ in range(size - 2):
-                ids = _joined_ids(ids[:-1], ids[1:])
-            if len(ids) < 2:
-                continue
-            known = holds(ids)
-            at = np.flatnonzero(known[:-1] & known[1:] & (pieces[:len(ids) - 1] == pieces[size - 1:]))
-            phrases, where, counts = np.unique(_joined_ids(ids[at], ids[at + 1]), return_index=True, return_counts=True)
+            ids, prefixes, suffixes = _candidates(size, words, pieces, holds)
+            if may_do:
+                ids, prefixes, suffixes = (x[may_do(ids)] for x in (ids, prefixes, suffixes))
+            phrases, where, counts = np.unique(ids, return_index=True, return_counts=True)
             if len(phrases):
-                found.append((phrases, ids[at[where]], ids[at[where] + 1], counts))
+                found.append((phrases, prefixes[where], suffixes[where], counts))
                 held += len(phrases)
             if held > HELD_PHRASES:
                 found = [_added_up(found)]
@@ -177,12 +232,33 @@ def _stripes(size: int, frequent: FrequentIds, hot: np.ndarray, shards: int):
     return run
 
 
+def _frequent_phrases(min_count: int):
+    """Phrases that the stripes count at least ``min_count`` times; all stripes of a shard are in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held, distinct = [], 0, 0
+        for batch in batches:
+            prefixes, suffixes, counts = batch.column("stripes").flatten().flatten()
+            prefixes = np.repeat(prefixes.to_numpy().view(np.uint64), suffixes.value_lengths().to_numpy())
+            suffixes = suffixes.flatten().to_numpy().view(np.uint64)
+            found.append((_joined_ids(prefixes, suffixes), prefixes, suffixes, counts.flatten().to_numpy().astype(np.int64)))
+            held += len(prefixes)
+            if held > HELD_PHRASES + 2 * distinct:
+                found = [_added_up(found)]
+                held = distinct = len(found[0][0])
+        if found:
+            ids, prefixes, suffixes, counts = _added_up(found)
+            often = counts >= min_count
+            yield pa.RecordBatch.from_arrays([pa.array(x[often].view(np.int64)) for x in (prefixes, suffixes, counts, ids)],
+                                             ["prefix", "suffix", "n", "id"])
+
+    return run
+
+
 def _extended(stripes: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
     """The frequent phrases in ``stripes``, spelled and counted with all their beginnings and endings."""
-    # A prefix (or the slice of a hot one) is in one shard, so where its stripes meet they are added up without another shuffle.
-    entries = stripes.repartition("shard").select("shard", F.inline("stripes")).select("shard", "prefix", F.inline(F.arrays_zip("suffixes", "counts")))
-    merged = entries.groupBy("shard", "prefix", F.col("suffixes").alias("suffix")).agg(F.sum("counts").alias("n")).where(F.col("n") >= min_count)
-    merged = merged.select("prefix", "suffix", "n").mapInArrow(_phrase_ids, "prefix long, suffix long, n long, id long")
+    # A prefix (or the slice of a hot one) is in one shard, so its stripes are added up where they meet.
+    merged = stripes.repartition("shard").mapInArrow(_frequent_phrases(min_count), "prefix long, suffix long, n long, id long")
     begin = shorter.select("lang", F.col("id").alias("prefix"), F.col("phrase").alias("begin"), "heads")
     end = shorter.select(F.col("id").alias("suffix"), F.col("phrase").alias("end"), "tails")
     return merged.join(begin, "prefix").join(end, "suffix").select(
@@ -226,11 +302,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words = totals.agg(F.sum("total")).first()[0] or 0
     frequent = counted.where(F.col("n") >= min_count).mapInArrow(_word_ids, "lang string, phrase string, n long, id long")
     shorter = checkpointed(frequent.withColumn("heads", F.array("n")).withColumn("tails", F.array("n")))
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kept = None
     for size in range(2, max_words + 1):
         hot = shorter.where(F.col("n") > HOT_SHARE * words).select("id").toArrow().column("id").to_numpy().view(np.uint64)
-        stripes = texts.mapInArrow(_stripes(size, FrequentIds(shorter.select("id")), hot, shards),
+        parts, likely = FrequentIds(shorter.select("id")), None
+        if size == 2:
+            slots = texts.mapInArrow(_slot_counts(parts, min_count), "page long, slots binary, counts binary")
+            likely = FrequentIds(slots.repartition(partitions, "page").mapInArrow(_full_slots(min_count), "id long"))
+        stripes = texts.mapInArrow(_stripes(size, parts, likely, hot, 4 * partitions),
                                    "shard long, stripes array<struct<prefix: long, suffixes: array<long>, counts: array<int>>>")
         longer = checkpointed(_extended(stripes, shorter, min_count))
         if size > 2:

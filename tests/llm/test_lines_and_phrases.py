@@ -138,6 +138,22 @@ def test_phrases_match_a_plain_version(spark):
     assert [t for _, t in found.dtypes] == ["string", "bigint", "string"] + ["bigint"] * 5
 
 
+def test_rare_pairs_of_frequent_words_stay_out_of_stripes(spark, monkeypatch):
+    """Made-up text: each of 60 words is frequent, and one pair of them; thousands of other pairs occur a few times."""
+    text = " ".join(random.Random(5).choices([f"w{k}" for k in range(60)], k=6000)) + " . w1 w2" * 50
+    counted, extended = [], collocations._extended
+
+    def spied(stripes, *rest):
+        entries = F.aggregate("stripes", F.lit(0), lambda n, stripe: n + F.size(stripe["suffixes"]))
+        counted.append(stripes.agg(F.sum(entries)).first()[0])
+        return extended(stripes, *rest)
+
+    monkeypatch.setattr(collocations, "_extended", spied)
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string")
+    assert [r.phrase for r in collocations.collocations(docs, min_count=30, max_words=2).collect()] == ["w1 w2"]
+    assert counted == [1]
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     n, total, l, r = 123_456_789_012_345, 98_765_432_109_876_543, 223_456_789_012_345, 323_456_789_012_345
     row = spark.createDataFrame([(n, total, [l, n], [r, n])], "n long, total long, heads array<long>, tails array<long>")
